@@ -1,0 +1,246 @@
+"""Bloom filter operators over DataFrames.
+
+A filter is a sparse table of 32-bit words ``(word long, bits long)``: bit ``p``
+of the filter is bit ``p mod 32`` of word ``p div 32``, and absent words are
+zero.  Building explodes every key into its ``k`` positions and ORs them per
+word, which Spark combines map-side before the shuffle; the result never
+depends on key order, repeats or partitioning.
+
+Probing has two physical strategies:
+
+* ``broadcast`` - when the packed filter (``m / 8`` bytes) is below a checked
+  limit it is assembled once from its non-zero 4 KiB blocks, broadcast, and
+  every probe row is tested map-side by a vectorized Arrow UDF: no shuffle and
+  no skew, whatever the probes repeat.
+* ``join`` - beyond the limit the distinct probe keys are exploded into
+  ``(key, word)`` pairs, shuffle-joined with the word table, reduced with
+  ``bool_and`` and joined back to the probe rows.  De-duplicating keys first
+  keeps popular probes from skewing the word join.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from keyspace.functions.hashing import positions as hash_positions
+from keyspace.functions.sizing import FilterParams
+from keyspace.functions.text import usable_key
+
+BLOCK_BYTES = 4096
+BLOCK_BITS = BLOCK_BYTES * 8
+WORDS_PER_BLOCK = BLOCK_BYTES // 4
+# Largest packed filter probed by broadcast (bytes); larger filters are joined.
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
+
+@dataclass
+class BloomFilter:
+    """A filter: its parameters and its word table."""
+
+    params: FilterParams
+    words: DataFrame
+
+
+def with_positions(df: DataFrame, key: str, params: FilterParams, out: str = "positions"
+                   ) -> DataFrame:
+    """Add the ``k`` bit positions of ``key`` (null for a null key)."""
+    return df.withColumn(out, hash_positions(key, params.m, params.k, params.family,
+                                             params.seed_multiplier))
+
+
+def positions_to_words(pos: DataFrame, pos_col: str = "pos") -> DataFrame:
+    """OR single bit positions into the word table."""
+    p = F.col(pos_col)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (p % 32).cast("int"))
+    return (pos.select(F.shiftright(p, 5).alias("word"), bit.alias("bit"))
+            .groupBy("word")
+            .agg(F.bit_or("bit").alias("bits")))
+
+
+def build_words(keys: DataFrame, key: str, params: FilterParams) -> DataFrame:
+    """Word table of the filter holding every non-null key of ``keys``."""
+    pos = (keys.where(F.col(key).isNotNull())
+           .select(F.explode(hash_positions(key, params.m, params.k, params.family,
+                                            params.seed_multiplier)).alias("pos")))
+    return positions_to_words(pos)
+
+
+def build_filter(keys: DataFrame, key: str, params: FilterParams) -> BloomFilter:
+    return BloomFilter(params, build_words(keys, key, params))
+
+
+def union_words(*tables: DataFrame) -> DataFrame:
+    """Bitwise OR of word tables of the same ``m`` and ``k``."""
+    out = tables[0].select("word", "bits")
+    for t in tables[1:]:
+        out = out.unionByName(t.select("word", "bits"))
+    return out.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+
+
+def bits_set(words: DataFrame) -> Column:
+    """Aggregate: number of set bits in a word table."""
+    return F.coalesce(F.sum(F.bit_count("bits")), F.lit(0)).cast("long")
+
+
+def filter_stats(words: DataFrame, m: int) -> DataFrame:
+    """One row: ``bits_set`` and ``fill = bits_set / m``."""
+    return (words.agg(bits_set(words).alias("bits_set"))
+            .withColumn("fill", F.col("bits_set") / F.lit(m)))
+
+
+def cardinality_estimate(bits: Column, m: int, k: int) -> Column:
+    """Distinct keys implied by ``bits`` set bits: ``-(m / k) ln(1 - X / m)``."""
+    return -(F.lit(float(m)) / F.lit(float(k))) * F.log(1 - bits / F.lit(float(m)))
+
+
+# ---------------------------------------------------------------- byte blocks
+
+def set_bit_positions(words: DataFrame) -> DataFrame:
+    """One row per set bit: ``pos``."""
+    set_bits = F.filter(F.sequence(F.lit(0), F.lit(31)),
+                        lambda b: F.call_function("shiftright", F.col("bits"), b)
+                        .bitwiseAND(F.lit(1)) == 1)
+    return words.select(F.explode(F.transform(set_bits, lambda b: F.col("word") * 32 + b))
+                        .alias("pos"))
+
+
+def nonzero_blocks(words: DataFrame) -> DataFrame:
+    """``(block, bytes)`` for blocks holding a set bit, each a full 4,096 bytes."""
+    pos = set_bit_positions(words)
+    return (pos.groupBy(F.floor(F.col("pos") / BLOCK_BITS).cast("long").alias("block"))
+            .agg(F.expr(f"bitmap_construct_agg(pos % {BLOCK_BITS})").alias("bytes")))
+
+
+def export_blocks(spark: SparkSession, words: DataFrame, m: int) -> DataFrame:
+    """The filter as ``m / 8`` little-endian bytes cut into 4,096-byte blocks.
+
+    Position ``p`` is bit ``p mod 8`` of byte ``p div 8``.  Every block from 0 to
+    ``ceil(m / 8 / 4096) - 1`` is present, zero blocks included; only the last
+    one may be shorter.
+    """
+    total = m // 8
+    n_blocks = -(-total // BLOCK_BYTES)
+    zero = F.lit(bytes(BLOCK_BYTES))
+    blocks = spark.range(0, n_blocks).select(F.col("id").alias("block"))
+    joined = blocks.join(nonzero_blocks(words), "block", "left")
+    length = F.least(F.lit(BLOCK_BYTES),
+                     F.lit(total) - F.col("block") * BLOCK_BYTES).cast("int")
+    return joined.select(
+        "block",
+        F.substring(F.coalesce(F.col("bytes"), zero), 1, length).alias("bytes"))
+
+
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _block_words(arr: pa.Array) -> pa.Array:
+    out = []
+    for value in arr.to_pylist():
+        raw = value + bytes(-len(value) % 4)
+        out.append(np.frombuffer(raw, dtype="<u4").astype(np.int64).tolist())
+    return pa.array(out, pa.list_(pa.int64()))
+
+
+def blocks_to_words(blocks: DataFrame, m: int) -> DataFrame:
+    """Turn byte blocks back into the non-zero word table.
+
+    Every block must be present with the length its place implies; a missing,
+    repeated or misplaced block raises ``ValueError`` before any row is returned.
+    """
+    total = m // 8
+    n_blocks = -(-total // BLOCK_BYTES)
+    expected = F.least(F.lit(BLOCK_BYTES),
+                       F.lit(total) - F.col("block") * BLOCK_BYTES).cast("int")
+    check = blocks.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("block").alias("distinct"),
+        F.min("block").alias("lo"),
+        F.max("block").alias("hi"),
+        F.count_if((F.length("bytes") != expected) | F.col("bytes").isNull()).alias("bad_len"),
+    ).first()
+    if (check["rows"] != n_blocks or check["distinct"] != n_blocks or check["lo"] != 0
+            or check["hi"] != n_blocks - 1 or check["bad_len"]):
+        raise ValueError(
+            f"filter blocks do not cover m={m} bits: {check['rows']} rows, "
+            f"{check['distinct']} distinct, range {check['lo']}..{check['hi']}, "
+            f"{check['bad_len']} of wrong length; expected {n_blocks} blocks")
+    exploded = blocks.select("block", F.posexplode(_block_words("bytes")).alias("i", "bits"))
+    return (exploded.where(F.col("bits") != 0)
+            .select((F.col("block") * WORDS_PER_BLOCK + F.col("i")).alias("word"), "bits"))
+
+
+def packed_filter(words: DataFrame, m: int, limit: int = DEFAULT_BROADCAST_LIMIT) -> np.ndarray:
+    """The packed ``m / 8``-byte filter as a NumPy array, for broadcasting.
+
+    Only filters whose packed size is at most ``limit`` bytes may be packed:
+    the size is known from ``m`` before anything is collected, and only the
+    non-zero blocks (at most ``ceil(m / 32768)`` rows) travel.
+    """
+    total = m // 8
+    if total > limit:
+        raise ValueError(f"packed filter of {total} bytes exceeds the broadcast limit {limit}")
+    out = np.zeros(-(-total // BLOCK_BYTES) * BLOCK_BYTES, dtype=np.uint8)
+    for row in nonzero_blocks(words).toLocalIterator():
+        start = row["block"] * BLOCK_BYTES
+        out[start:start + BLOCK_BYTES] = np.frombuffer(row["bytes"], dtype=np.uint8)
+    return out[:total]
+
+
+def _broadcast_check(spark: SparkSession, packed: np.ndarray):
+    bc = spark.sparkContext.broadcast(packed)
+
+    @F.arrow_udf(T.BooleanType())
+    def all_set(arr: pa.Array) -> pa.Array:
+        bits = bc.value
+        if isinstance(arr, pa.ChunkedArray):
+            arr = arr.combine_chunks()
+        n = len(arr)
+        result = np.zeros(n, dtype=bool)
+        valid = ~np.asarray(arr.is_null().to_numpy(zero_copy_only=False))
+        if valid.any():
+            lists = arr.filter(pa.array(valid))
+            flat = np.asarray(lists.flatten().to_numpy(zero_copy_only=False), dtype=np.int64)
+            hit = ((bits[flat >> 3] >> (flat & 7).astype(np.uint8)) & 1).astype(bool)
+            lens = np.diff(np.asarray(lists.offsets.to_numpy(zero_copy_only=False)))
+            starts = np.concatenate([[0], np.cumsum(lens)[:-1]]).astype(np.int64)
+            ok = np.logical_and.reduceat(hit, starts) if len(hit) else np.ones(len(lens), bool)
+            ok[lens == 0] = True
+            result[valid] = ok
+        return pa.array(result, pa.bool_(), mask=~valid)
+
+    return all_set
+
+
+def might_contain(df: DataFrame, key: str, bloom: BloomFilter, out: str = "maybe_taken",
+                  strategy: str = "auto", limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """Add ``out``: true when every position of ``key`` is set, false on a definite miss.
+
+    Null or empty keys give null.  Repeated keys give repeated, equal rows.
+    """
+    params = bloom.params
+    if strategy == "auto":
+        strategy = "broadcast" if params.m // 8 <= limit else "join"
+    valid = usable_key(key)
+    if strategy == "broadcast":
+        spark = df.sparkSession
+        check = _broadcast_check(spark, packed_filter(bloom.words, params.m, limit))
+        pos = hash_positions(key, params.m, params.k, params.family, params.seed_multiplier)
+        return df.withColumn(out, F.when(valid, check(pos)))
+    if strategy != "join":
+        raise ValueError(f"unknown probe strategy {strategy!r}")
+    keys = df.select(F.col(key).alias("_k")).where(usable_key("_k")).distinct()
+    exploded = (keys.select("_k", F.explode(hash_positions(
+        "_k", params.m, params.k, params.family, params.seed_multiplier)).alias("pos"))
+        .withColumn("word", F.shiftright("pos", 5)))
+    hit = F.call_function("shiftright", F.col("bits"), (F.col("pos") % 32).cast("int")) \
+        .bitwiseAND(F.lit(1)) == 1
+    verdict = (exploded.join(bloom.words, "word", "left")
+               .groupBy("_k")
+               .agg(F.bool_and(F.coalesce(hit, F.lit(False))).alias("_maybe")))
+    joined = df.join(verdict, df[key] == verdict["_k"], "left")
+    return joined.withColumn(out, F.when(valid, F.coalesce("_maybe", F.lit(False)))) \
+        .drop("_k", "_maybe")
