@@ -20,12 +20,17 @@ LATE_AFTER_US = 10 * 60 * 1_000_000
 
 
 def clean_events(keystrokes: DataFrame) -> DataFrame:
-    """One row per event: its first arrival, copy count and lateness flag."""
-    first = F.min(F.struct("received_at", "session_id", "ts", "text"))
+    """One row per event: its first arrival, copy count and lateness flag.
+
+    Copies agree on session, time and text; should a copy lack the text, the
+    earliest copy that has one supplies it.
+    """
+    first = F.min(F.struct("received_at", "session_id", "ts"))
+    text = F.min(F.struct(F.col("text").isNull().alias("_missing"), "received_at", "text"))
     ev = (keystrokes.groupBy("event_id")
-          .agg(first.alias("_f"), F.count(F.lit(1)).alias("copies"))
+          .agg(first.alias("_f"), text.alias("_t"), F.count(F.lit(1)).alias("copies"))
           .select(F.col("_f.session_id").alias("session_id"), "event_id",
-                  F.col("_f.ts").alias("ts"), F.col("_f.text").alias("text"),
+                  F.col("_f.ts").alias("ts"), F.col("_t.text").alias("text"),
                   F.col("_f.received_at").alias("received_at"), "copies"))
     delay = F.unix_micros("received_at") - F.unix_micros("ts")
     return ev.withColumn("late", delay > LATE_AFTER_US)

@@ -32,6 +32,25 @@ INCREMENTAL_CUTOFF = "2026-01-01 00:00:00"
 STALE_CUTOFF = "2026-06-01 00:00:00"
 SHARDS = 16
 
+# Reference statement (DuckDB) of the sizing rule for every capacity plan.
+FILTER_SIZING_SQL = """
+WITH p AS (
+  SELECT plan_id, n_keys AS n, target_fpr AS r,
+         coalesce(n_keys >= 1 AND target_fpr > 0 AND target_fpr < 1, false) AS valid
+  FROM capacity_plans),
+s AS (
+  SELECT *, CASE WHEN valid THEN
+              CAST(ceil(floor(-n * ln(r) / pow(ln(2), 2)) / 8) AS BIGINT) * 8 END AS m
+  FROM p)
+SELECT plan_id, valid, m,
+       CASE WHEN valid THEN CAST(greatest(1, round_even(m / n * ln(2), 0)) AS INTEGER) END AS k,
+       CASE WHEN valid THEN m // 8 END AS bytes,
+       CASE WHEN valid THEN pow(1 - exp(-greatest(1, round_even(m / n * ln(2), 0)) * n / m),
+                                greatest(1, round_even(m / n * ln(2), 0))) END AS fpr,
+       CASE WHEN valid THEN m <= 4294967296 END AS fits_32bit
+FROM s
+"""
+
 
 def registry_index(spark: SparkSession, folder: str):
     return index_keys(registry(spark, folder).select("key"))

@@ -17,11 +17,17 @@ from keyspace.session import run_folder
 from keyspace.sources import index_store
 from keyspace.sources.tables import read_table, split_quarantine, write_quarantine
 
-# Relative standard deviation of the cardinality sketch (0.4% keeps the
-# estimate within 2% at about five standard deviations).
-CARDINALITY_RSD = 0.004
+# log2 of the HLL sketch's buckets: a relative standard error of about 0.2%,
+# so the 2% bound holds at about ten standard errors.
+CARDINALITY_LG_K = 18
 SAMPLE_SIZE = 1_000
 
+# Reference statement (DuckDB) of the usable seed rows.
+SEED_TERMS_INTAKE_SQL = """
+SELECT term_id, kind, locale, term FROM seed_terms
+WHERE kind IN ('first_name', 'last_name', 'word') AND term IS NOT NULL
+"""
+
 
 def taken(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "taken_names")
@@ -72,10 +78,14 @@ def reserved_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_registry_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    """Sketch estimate of |R| without shuffling the distinct keys."""
+    """Sketch estimate of |R| without shuffling the distinct keys.
+
+    Each task builds a mergeable HLL sketch of its keys; only the sketches
+    travel, so the cost does not grow with repeated or variant usernames.
+    """
     keys = taken(spark, folder).select(normalize("username").alias("key")).where(usable_key("key"))
-    return keys.agg(F.approx_count_distinct("key", CARDINALITY_RSD).cast("double")
-                    .alias("approx_keys"))
+    sketch = F.hll_sketch_agg("key", CARDINALITY_LG_K)
+    return keys.agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_keys"))
 
 
 def sorted_registry_write(spark: SparkSession, folder: str, out: str | None = None

@@ -19,6 +19,60 @@ TOP_NAMES = 100
 SESSION_SKETCH_LG_K = 16
 
 
+# Reference statements (DuckDB) for the jobs below, over tables registered
+# under their own names.  Days and delays come from epoch microseconds, so
+# they do not depend on a time zone setting.
+CLEAN_EVENTS_SQL = """
+SELECT arg_min(session_id, received_at) AS session_id, event_id, arg_min(ts, received_at) AS ts,
+       arg_min(text, received_at) FILTER (WHERE text IS NOT NULL) AS text, min(received_at) AS received_at, count(*) AS copies,
+       epoch_us(min(received_at)) - epoch_us(arg_min(ts, received_at)) > 600000000 AS late
+FROM keystrokes GROUP BY event_id
+"""
+
+KEYSTROKE_INTAKE_SQL = CLEAN_EVENTS_SQL
+
+LATE_KEYSTROKES_SQL = f"""
+SELECT session_id, event_id, ts, text, received_at,
+       (epoch_us(received_at) - epoch_us(ts)) // 1000 AS delay_ms
+FROM ({CLEAN_EVENTS_SQL}) WHERE late
+"""
+
+KEYSTROKE_DEBOUNCE_SQL = f"""
+SELECT session_id, event_id, ts, text FROM (
+  SELECT *, lead(ts) OVER (PARTITION BY session_id ORDER BY ts, event_id) AS nxt
+  FROM ({CLEAN_EVENTS_SQL}) WHERE text IS NOT NULL)
+WHERE nxt IS NULL OR epoch_us(nxt) - epoch_us(ts) > 300000
+"""
+
+DEBOUNCE_SAVINGS_SQL = f"""
+WITH typed AS (
+  SELECT DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS day, count(*) AS events
+  FROM ({CLEAN_EVENTS_SQL}) WHERE text IS NOT NULL GROUP BY 1),
+settled AS (
+  SELECT DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS day, count(*) AS settled
+  FROM ({KEYSTROKE_DEBOUNCE_SQL}) GROUP BY 1)
+SELECT t.day, t.events, coalesce(s.settled, 0) AS settled,
+       1 - coalesce(s.settled, 0) / t.events AS saved_share
+FROM typed t LEFT JOIN settled s ON t.day = s.day
+"""
+
+EVENT_BURSTS_SHARED_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+ordered AS (
+  SELECT *, lag(ts) OVER w AS prv,
+         row_number() OVER w AS rn
+  FROM ev WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id, event_type NULLS FIRST,
+                                         value NULLS FIRST, props NULLS FIRST)),
+marked AS (
+  SELECT *, sum(CASE WHEN prv IS NULL OR epoch_us(ts) - epoch_us(prv) > 3600000000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY user_id ORDER BY rn) AS burst
+  FROM ordered)
+SELECT user_id, arg_max(event_id, rn) AS event_id, max(ts) AS ts,
+       arg_max_null(event_type, rn) AS event_type, min(ts) AS started_at, count(*) AS events
+FROM marked GROUP BY user_id, burst
+"""
+
+
 def events(spark: SparkSession, folder: str) -> DataFrame:
     """One row per keystroke event, with first arrival, copies and lateness."""
     return ks.clean_events(read_table(spark, folder, "keystrokes"))

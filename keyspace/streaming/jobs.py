@@ -17,6 +17,20 @@ from keyspace.streaming import probes as probe_stream
 from keyspace.streaming import registry as reg_stream
 
 
+# Reference statement (DuckDB): the batch debounce over events that are not late.
+KEYSTROKE_DEBOUNCE_STREAM_SQL = """
+WITH ev AS (
+  SELECT arg_min(session_id, received_at) AS session_id, event_id, arg_min(ts, received_at) AS ts,
+         arg_min(text, received_at) FILTER (WHERE text IS NOT NULL) AS text, min(received_at) AS received_at
+  FROM keystrokes GROUP BY event_id
+  HAVING epoch_us(min(received_at)) - epoch_us(arg_min(ts, received_at)) <= 600000000)
+SELECT session_id, event_id, ts, text FROM (
+  SELECT *, lead(ts) OVER (PARTITION BY session_id ORDER BY ts, event_id) AS nxt
+  FROM ev WHERE text IS NOT NULL)
+WHERE nxt IS NULL OR epoch_us(nxt) - epoch_us(ts) > 300000
+"""
+
+
 def registry_snapshot(spark: SparkSession, folder: str):
     """R and F built once from ``taken_names`` before a stream starts."""
     return index_keys(registry(spark, folder).select("key"))

@@ -71,9 +71,11 @@ def settled_values(raw: DataFrame, gap: str = GAP, watermark: str = WATERMARK) -
     watched = raw.withWatermark("ts", watermark)
     # One predicate over ts keeps this filter above the watermark, so the
     # punctuation row still moves event time before it is dropped here.
-    real = F.when(F.col("ts").isNotNull(), F.col("event_id").isNotNull() & on_time())
-    events = watched.where(real).dropDuplicatesWithinWatermark(["event_id"]) \
-        .where(F.col("text").isNotNull())
+    # Copies without text are dropped before de-duplication, so a copy that
+    # lost its text never hides the event.
+    real = F.when(F.col("ts").isNotNull(),
+                  F.col("event_id").isNotNull() & F.col("text").isNotNull() & on_time())
+    events = watched.where(real).dropDuplicatesWithinWatermark(["event_id"])
     last = F.max_by(F.struct("event_id", "ts", "text"), F.struct("ts", "event_id"))
     bursts = events.groupBy("session_id", F.session_window("ts", gap)).agg(last.alias("last"))
     return bursts.select("session_id", "last.event_id", "last.ts", "last.text")
