@@ -138,12 +138,13 @@ def seeded32_positions(key: Column | str, m: int, k: int,
     if m < 1 or k < 1:
         raise ValueError("m and k must be positive")
 
-    @F.arrow_udf(T.ArrayType(T.LongType()))
     def positions(arr: pa.Array) -> pa.Array:
         pos = seeded32_positions_np(arr, m, k, seed_multiplier)
         return _positions_list_array(pos, arr)
 
-    return positions(F.col(key) if isinstance(key, str) else key)
+    # Non-deterministic only to keep the optimizer from evaluating it twice.
+    udf = F.arrow_udf(positions, T.ArrayType(T.LongType())).asNondeterministic()
+    return udf(F.col(key) if isinstance(key, str) else key)
 
 
 def seeded32_positions_sql(key: Column | str, m: int, k: int,

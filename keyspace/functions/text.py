@@ -47,11 +47,15 @@ def norm_tokens(value: str | None, min_len: int = 0) -> list[str] | None:
     return sorted(out)
 
 
-@F.arrow_udf(T.StringType())
-def _normalize_udf(arr: pa.Array) -> pa.Array:
+def _normalize_values(arr: pa.Array) -> pa.Array:
     return pa.array([norm(v) for v in arr.to_pylist()], pa.string())
 
 
+# Marked non-deterministic only so that the optimizer never copies the call
+# into a pushed-down filter, which would normalize every value twice.
+_normalize_udf = F.arrow_udf(_normalize_values, T.StringType()).asNondeterministic()
+
+
 def normalize(col: Column | str) -> Column:
     """Column of ``norm(col)``: null stays null, empty or blank becomes ''."""
     return _normalize_udf(F.col(col) if isinstance(col, str) else col)
@@ -60,12 +64,12 @@ def normalize(col: Column | str) -> Column:
 def normalize_tokens(col: Column | str, min_len: int = 0) -> Column:
     """``array<string>`` of the distinct normalized tokens of a text column."""
 
-    @F.arrow_udf(T.ArrayType(T.StringType()))
     def tokens(arr: pa.Array) -> pa.Array:
         return pa.array([norm_tokens(v, min_len) for v in arr.to_pylist()],
                         pa.list_(pa.string()))
 
-    return tokens(F.col(col) if isinstance(col, str) else col)
+    udf = F.arrow_udf(tokens, T.ArrayType(T.StringType())).asNondeterministic()
+    return udf(F.col(col) if isinstance(col, str) else col)
 
 
 def normalize_keys(df, column: str, out: str = "key"):
