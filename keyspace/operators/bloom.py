@@ -37,14 +37,19 @@ BLOCK_BITS = BLOCK_BYTES * 8
 WORDS_PER_BLOCK = BLOCK_BYTES // 4
 # Largest packed filter probed by broadcast (bytes); larger filters are joined.
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# A task ORs its positions into 4 KiB bitmaps instead of words when it holds
+# at least this many positions per block on average: a dense bitmap is then
+# smaller than the word rows it replaces.
+DENSE_POSITIONS_PER_BLOCK = 256
 
 
 @dataclass
 class BloomFilter:
-    """A filter: its parameters and its word table."""
+    """A filter: its parameters, its word table and, when built dense, its blocks."""
 
     params: FilterParams
     words: DataFrame
+    blocks: DataFrame | None = None
 
 
 def with_positions(df: DataFrame, key: str, params: FilterParams, out: str = "positions"
@@ -63,16 +68,49 @@ def positions_to_words(pos: DataFrame, pos_col: str = "pos") -> DataFrame:
             .agg(F.bit_or("bit").alias("bits")))
 
 
-def build_words(keys: DataFrame, key: str, params: FilterParams) -> DataFrame:
-    """Word table of the filter holding every non-null key of ``keys``."""
-    pos = (keys.where(F.col(key).isNotNull())
-           .select(F.explode(hash_positions(key, params.m, params.k, params.family,
-                                            params.seed_multiplier)).alias("pos")))
-    return positions_to_words(pos)
+def key_positions(keys: DataFrame, key: str, params: FilterParams) -> DataFrame:
+    """One row ``pos`` per position of every non-null key (repeats kept)."""
+    return (keys.where(F.col(key).isNotNull())
+            .select(F.explode(hash_positions(key, params.m, params.k, params.family,
+                                             params.seed_multiplier)).alias("pos")))
+
+
+def positions_to_blocks(pos: DataFrame, pos_col: str = "pos") -> DataFrame:
+    """OR single bit positions into full 4 KiB bitmap blocks ``(block, bytes)``."""
+    p = F.col(pos_col)
+    return (pos.groupBy(F.floor(p / BLOCK_BITS).cast("long").alias("block"))
+            .agg(F.expr(f"bitmap_construct_agg({pos_col} % {BLOCK_BITS})").alias("bytes")))
+
+
+def is_dense(params: FilterParams, tasks: int) -> bool:
+    """Whether each task's positions fill bitmap blocks densely enough to OR as blocks."""
+    n_blocks = max(1, -(-params.m // BLOCK_BITS))
+    per_task = params.n * params.k / max(1, tasks)
+    return per_task / n_blocks >= DENSE_POSITIONS_PER_BLOCK
 
 
-def build_filter(keys: DataFrame, key: str, params: FilterParams) -> BloomFilter:
-    return BloomFilter(params, build_words(keys, key, params))
+def build_filter(keys: DataFrame, key: str, params: FilterParams,
+                 layout: str = "auto") -> BloomFilter:
+    """The filter holding every non-null key of ``keys``.
+
+    ``layout`` ``words`` ORs positions per 32-bit word; ``blocks`` ORs them
+    per 4 KiB bitmap, which moves far less data when every task holds many
+    positions per block (a filter that is small next to its key count), and
+    derives the word table from the blocks.  ``auto`` picks by that density.
+    """
+    pos = key_positions(keys, key, params)
+    if layout == "auto":
+        tasks = keys.rdd.getNumPartitions()
+        layout = "blocks" if is_dense(params, tasks) else "words"
+    if layout == "words":
+        return BloomFilter(params, positions_to_words(pos))
+    blocks = positions_to_blocks(pos)
+    return BloomFilter(params, words_from_blocks(blocks), blocks)
+
+
+def build_words(keys: DataFrame, key: str, params: FilterParams) -> DataFrame:
+    """Word table of the filter holding every non-null key of ``keys``."""
+    return build_filter(keys, key, params).words
 
 
 def union_words(*tables: DataFrame) -> DataFrame:
@@ -117,6 +155,23 @@ def nonzero_blocks(words: DataFrame) -> DataFrame:
             .agg(F.expr(f"bitmap_construct_agg(pos % {BLOCK_BITS})").alias("bytes")))
 
 
+def words_from_blocks(blocks: DataFrame) -> DataFrame:
+    """Non-zero words of bitmap blocks, without checking block placement."""
+    exploded = blocks.select("block", F.posexplode(_block_words("bytes")).alias("i", "bits"))
+    return (exploded.where(F.col("bits") != 0)
+            .select((F.col("block") * WORDS_PER_BLOCK + F.col("i")).alias("word"), "bits"))
+
+
+def filter_blocks(bloom: BloomFilter) -> DataFrame:
+    """Non-zero full blocks of a filter, from its blocks when built dense."""
+    return bloom.blocks if bloom.blocks is not None else nonzero_blocks(bloom.words)
+
+
+def export_filter(spark: SparkSession, bloom: BloomFilter) -> DataFrame:
+    """``export_blocks`` for a filter, reusing its blocks when it has them."""
+    return _pad_blocks(spark, filter_blocks(bloom), bloom.params.m)
+
+
 def export_blocks(spark: SparkSession, words: DataFrame, m: int) -> DataFrame:
     """The filter as ``m / 8`` little-endian bytes cut into 4,096-byte blocks.
 
@@ -124,11 +179,15 @@ def export_blocks(spark: SparkSession, words: DataFrame, m: int) -> DataFrame:
     ``ceil(m / 8 / 4096) - 1`` is present, zero blocks included; only the last
     one may be shorter.
     """
+    return _pad_blocks(spark, nonzero_blocks(words), m)
+
+
+def _pad_blocks(spark: SparkSession, nonzero: DataFrame, m: int) -> DataFrame:
     total = m // 8
     n_blocks = -(-total // BLOCK_BYTES)
     zero = F.lit(bytes(BLOCK_BYTES))
     blocks = spark.range(0, n_blocks).select(F.col("id").alias("block"))
-    joined = blocks.join(nonzero_blocks(words), "block", "left")
+    joined = blocks.join(nonzero, "block", "left")
     length = F.least(F.lit(BLOCK_BYTES),
                      F.lit(total) - F.col("block") * BLOCK_BYTES).cast("int")
     return joined.select(
@@ -168,23 +227,21 @@ def blocks_to_words(blocks: DataFrame, m: int) -> DataFrame:
             f"filter blocks do not cover m={m} bits: {check['rows']} rows, "
             f"{check['distinct']} distinct, range {check['lo']}..{check['hi']}, "
             f"{check['bad_len']} of wrong length; expected {n_blocks} blocks")
-    exploded = blocks.select("block", F.posexplode(_block_words("bytes")).alias("i", "bits"))
-    return (exploded.where(F.col("bits") != 0)
-            .select((F.col("block") * WORDS_PER_BLOCK + F.col("i")).alias("word"), "bits"))
+    return words_from_blocks(blocks)
 
 
-def packed_filter(words: DataFrame, m: int, limit: int = DEFAULT_BROADCAST_LIMIT) -> np.ndarray:
+def packed_filter(bloom: BloomFilter, limit: int = DEFAULT_BROADCAST_LIMIT) -> np.ndarray:
     """The packed ``m / 8``-byte filter as a NumPy array, for broadcasting.
 
     Only filters whose packed size is at most ``limit`` bytes may be packed:
     the size is known from ``m`` before anything is collected, and only the
     non-zero blocks (at most ``ceil(m / 32768)`` rows) travel.
     """
-    total = m // 8
+    total = bloom.params.m // 8
     if total > limit:
         raise ValueError(f"packed filter of {total} bytes exceeds the broadcast limit {limit}")
     out = np.zeros(-(-total // BLOCK_BYTES) * BLOCK_BYTES, dtype=np.uint8)
-    for row in nonzero_blocks(words).toLocalIterator():
+    for row in filter_blocks(bloom).toLocalIterator():
         start = row["block"] * BLOCK_BYTES
         out[start:start + BLOCK_BYTES] = np.frombuffer(row["bytes"], dtype=np.uint8)
     return out[:total]
@@ -227,7 +284,7 @@ def might_contain(df: DataFrame, key: str, bloom: BloomFilter, out: str = "maybe
     valid = usable_key(key)
     if strategy == "broadcast":
         spark = df.sparkSession
-        check = _broadcast_check(spark, packed_filter(bloom.words, params.m, limit))
+        check = _broadcast_check(spark, packed_filter(bloom, limit))
         pos = hash_positions(key, params.m, params.k, params.family, params.seed_multiplier)
         return df.withColumn(out, F.when(valid, check(pos)))
     if strategy != "join":

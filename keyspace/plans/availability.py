@@ -41,8 +41,15 @@ def index_keys(keys: DataFrame, fpr: float = DEFAULT_FPR, family: str | None = N
     if n is None:
         n = keys.count()
     params = size_filter(n, fpr, family)
-    words = bloom.build_words(keys, "key", params).persist(StorageLevel.MEMORY_AND_DISK)
-    return RegistryIndex(keys, bloom.BloomFilter(params, words))
+    filt = bloom.build_filter(keys, "key", params)
+    blocks = filt.blocks
+    if blocks is not None:
+        blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        words = bloom.words_from_blocks(blocks)
+    else:
+        words = filt.words
+    words = words.persist(StorageLevel.MEMORY_AND_DISK)
+    return RegistryIndex(keys, bloom.BloomFilter(params, words, blocks))
 
 
 def index_registry(taken: DataFrame, fpr: float = DEFAULT_FPR) -> RegistryIndex:

@@ -136,7 +136,6 @@ def offline_index_build(spark: SparkSession, folder: str, out: str | None = None
         .select(F.col("username").alias("key"))
     index = index_keys(keys, fpr, n=counts["final"])
     index_store.write_words(index.bloom.words, f"{out}/words")
-    index_store.write_blocks(bloom.export_blocks(spark, index.bloom.words, index.params.m),
-                             f"{out}/blocks")
+    index_store.write_blocks(bloom.export_filter(spark, index.bloom), f"{out}/blocks")
     index_store.write_meta(spark, index.params, f"{out}/meta")
     return index_record(spark, out)

@@ -85,7 +85,7 @@ def filter_membership(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_byte_export(spark: SparkSession, folder: str) -> DataFrame:
     index = registry_index(spark, folder)
-    return bloom.export_blocks(spark, index.bloom.words, index.params.m)
+    return bloom.export_filter(spark, index.bloom)
 
 
 def filter_bytes_round_trip(spark: SparkSession, folder: str, out: str | None = None
@@ -93,8 +93,7 @@ def filter_bytes_round_trip(spark: SparkSession, folder: str, out: str | None =
     """Store byte blocks and metadata, read both back and rebuild the word table."""
     out = out or run_folder(spark, "filter-bytes")
     index = registry_index(spark, folder)
-    index_store.write_blocks(bloom.export_blocks(spark, index.bloom.words, index.params.m),
-                             f"{out}/blocks")
+    index_store.write_blocks(bloom.export_filter(spark, index.bloom), f"{out}/blocks")
     index_store.write_meta(spark, index.params, f"{out}/meta")
     params = index_store.read_meta(spark, f"{out}/meta")
     return bloom.blocks_to_words(index_store.read_blocks(spark, f"{out}/blocks"), params.m)

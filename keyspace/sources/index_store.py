@@ -119,7 +119,7 @@ def write_filter(spark: SparkSession, filt: bloom.BloomFilter, folder: str,
     """Store words, optionally byte blocks, and metadata last."""
     write_words(filt.words, f"{folder}/words")
     if export_bytes:
-        write_blocks(bloom.export_blocks(spark, filt.words, filt.params.m), f"{folder}/blocks")
+        write_blocks(bloom.export_filter(spark, filt), f"{folder}/blocks")
     write_meta(spark, filt.params, f"{folder}/meta")
 
 

@@ -94,3 +94,17 @@ def test_filter_store_round_trip(spark, out_dir):
     loaded = index_store.read_filter(spark, out_dir)
     assert loaded.params == index.params
     assert sorted(loaded.words.collect()) == sorted(index.bloom.words.collect())
+
+
+def test_block_and_word_layouts_agree(spark):
+    keys = keys_df(spark, [f"user{i}" for i in range(4000)])
+    params = size_filter(4000)
+    by_words = bloom.build_filter(keys, "key", params, layout="words")
+    by_blocks = bloom.build_filter(keys, "key", params, layout="blocks")
+    assert by_words.blocks is None and by_blocks.blocks is not None
+    assert sorted(by_words.words.collect()) == sorted(by_blocks.words.collect())
+    a = bloom.export_filter(spark, by_words).orderBy("block").collect()
+    b = bloom.export_filter(spark, by_blocks).orderBy("block").collect()
+    assert a == b
+    assert bloom.is_dense(size_filter(10_000_000), 16)
+    assert not bloom.is_dense(size_filter(2_000_000_000), 10_000)
