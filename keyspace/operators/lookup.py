@@ -38,9 +38,16 @@ def exact_membership(keys: DataFrame, registry: DataFrame, out: str = "taken") -
 
 
 def confirm_exact(df: DataFrame, key: str, registry: DataFrame, out: str = "taken") -> DataFrame:
-    """Add ``out``: whether ``key`` is in ``registry``; null for null or empty keys."""
-    verdict = exact_membership(distinct_keys(df, key), registry, "_t")
-    joined = df.join(verdict.withColumnRenamed("key", "_vk"), F.col(key) == F.col("_vk"), "left")
+    """Add ``out``: whether ``key`` is in ``registry``; null for null or empty keys.
+
+    Distinct keys are looked up once; their verdicts are broadcast back to the
+    rows when there are few enough of them, so popular keys do not skew the join.
+    """
+    keys = distinct_keys(df, key).persist()
+    verdict = exact_membership(keys, registry, "_t").withColumnRenamed("key", "_vk")
+    if keys.count() <= BROADCAST_PROBE_KEYS:
+        verdict = F.broadcast(verdict)
+    joined = df.join(verdict, F.col(key) == F.col("_vk"), "left")
     return (joined.withColumn(out, F.when(usable_key(key), F.coalesce("_t", F.lit(False))))
             .drop("_vk", "_t"))
 

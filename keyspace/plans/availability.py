@@ -19,6 +19,12 @@ from keyspace.operators import bloom, lookup
 from keyspace.operators.registry import registry_dedup
 
 
+# Per-key verdicts (key, flag and up to ten suggestions) up to this many keys
+# are broadcast back to the check rows; beyond it the join is shuffled and
+# adaptive execution splits skewed partitions.
+BROADCAST_VERDICT_KEYS = 200_000
+
+
 @dataclass
 class RegistryIndex:
     """One snapshot of registry keys with the filter built from exactly those keys."""
@@ -85,6 +91,10 @@ def check_keys(df: DataFrame, index: RegistryIndex, key: str = "key", suggestion
     taken = lookup.exact_membership(passed, index.keys, "_taken")
     sugg = lookup.prefix_suggestions(passed, index.keys, suggestions, n_passed)
     per_key = taken.join(sugg, "key").withColumnRenamed("key", "_pk")
+    if n_passed <= BROADCAST_VERDICT_KEYS:
+        # A third of the checks may ask for a few popular names; a broadcast
+        # join back keeps those rows in their own tasks.
+        per_key = F.broadcast(per_key)
     joined = screened.join(per_key, screened[key] == per_key["_pk"], "left")
     maybe = F.col("maybe_taken")
     is_taken = F.when(maybe, F.coalesce("_taken", F.lit(False))).when(~maybe, F.lit(False))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from keyspace.functions.text import normalize, usable_key
 from keyspace.operators import bloom, lookup
-from keyspace.plans.availability import check_availability, check_keys, index_keys
+from keyspace.plans.availability import (BROADCAST_VERDICT_KEYS, check_availability, check_keys,
+                                         index_keys)
 from keyspace.plans.customers import customer_status_counts
 from keyspace.plans.registry import registry
 from keyspace.sources.tables import read_table
@@ -55,8 +56,11 @@ def prefix_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Every check with the first registered keys that start with its key."""
     keyed = keyed_probes(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     keys = lookup.distinct_keys(keyed, "key").persist(StorageLevel.MEMORY_AND_DISK)
-    sugg = lookup.prefix_suggestions(keys, registry_keys(spark, folder), SUGGESTIONS) \
+    n_keys = keys.count()
+    sugg = lookup.prefix_suggestions(keys, registry_keys(spark, folder), SUGGESTIONS, n_keys) \
         .withColumnRenamed("key", "_sk")
+    if n_keys <= BROADCAST_VERDICT_KEYS:
+        sugg = F.broadcast(sugg)
     joined = keyed.join(sugg, keyed["key"] == sugg["_sk"], "left")
     return joined.select("probe_id", "key",
                          F.when(usable_key("key"), F.col("suggestions")).alias("suggestions"))
