@@ -127,3 +127,19 @@ def read_filter(spark: SparkSession, folder: str) -> bloom.BloomFilter:
     """Load a stored filter: metadata first, then its words."""
     params = read_meta(spark, f"{folder}/meta")
     return bloom.BloomFilter(params, read_words(spark, f"{folder}/words"))
+
+
+def point_lookup(spark: SparkSession, path: str, key: str, column: str = "key") -> DataFrame:
+    """Rows of the stored registry equal to ``key``; the filter reaches the Parquet scan."""
+    return read_sorted_keys(spark, path, column).where(F.col(column) == F.lit(key))
+
+
+def prefix_lookup(spark: SparkSession, path: str, prefix: str, limit: int = 10,
+                  column: str = "key") -> DataFrame:
+    """The first ``limit`` stored keys starting with ``prefix`` (taken literally).
+
+    ``startswith`` is pushed to the Parquet scan, so row groups outside the
+    prefix's key range are skipped; the limit is the feature (a suggestion list).
+    """
+    keys = read_sorted_keys(spark, path, column)
+    return keys.where(F.startswith(F.col(column), F.lit(prefix))).orderBy(column).limit(limit)
