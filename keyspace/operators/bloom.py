@@ -230,6 +230,11 @@ def blocks_to_words(blocks: DataFrame, m: int) -> DataFrame:
     return words_from_blocks(blocks)
 
 
+def from_blocks(params: FilterParams, blocks: DataFrame) -> BloomFilter:
+    """A filter given by exported byte blocks (checked for placement and length)."""
+    return BloomFilter(params, blocks_to_words(blocks, params.m), blocks)
+
+
 def packed_filter(bloom: BloomFilter, limit: int = DEFAULT_BROADCAST_LIMIT) -> np.ndarray:
     """The packed ``m / 8``-byte filter as a NumPy array, for broadcasting.
 
@@ -243,7 +248,8 @@ def packed_filter(bloom: BloomFilter, limit: int = DEFAULT_BROADCAST_LIMIT) -> n
     out = np.zeros(-(-total // BLOCK_BYTES) * BLOCK_BYTES, dtype=np.uint8)
     for row in filter_blocks(bloom).toLocalIterator():
         start = row["block"] * BLOCK_BYTES
-        out[start:start + BLOCK_BYTES] = np.frombuffer(row["bytes"], dtype=np.uint8)
+        raw = np.frombuffer(row["bytes"], dtype=np.uint8)
+        out[start:start + len(raw)] = raw
     return out[:total]
 
 

@@ -242,3 +242,22 @@ def large_filter_64bit(spark: SparkSession, folder: str) -> DataFrame:
         rows, "plan_id long, m long, k int, family string, registry_keys long, "
               "bits_set long, false_negatives long, probes_checked long, "
               "probes_passed long, beyond_32bit boolean")
+
+
+def byte_filter_probe(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Probe every check against the stored byte export alone, as a light client does.
+
+    The filter of R is exported as byte blocks with its metadata; the probe
+    then reads only those blocks back, checks their placement, and tests each
+    check's positions in the packed bytes.  The verdicts equal
+    ``filter_membership``, which proves the export and its byte layout.
+    """
+    out = out or run_folder(spark, "byte-probe")
+    index = registry_index(spark, folder)
+    index_store.write_blocks(bloom.export_filter(spark, index.bloom), f"{out}/blocks")
+    index_store.write_meta(spark, index.params, f"{out}/meta")
+    params = index_store.read_meta(spark, f"{out}/meta")
+    client = bloom.from_blocks(params, index_store.read_blocks(spark, f"{out}/blocks"))
+    probes = read_table(spark, folder, "probes").withColumn("key", normalize("text"))
+    return bloom.might_contain(probes, "key", client, "maybe_taken", strategy="broadcast") \
+        .select("probe_id", "key", "maybe_taken")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyspace.functions.text import normalize, usable_key
+from keyspace.functions.timeutil import utc_date
 from keyspace.operators import keystrokes as ks
 from keyspace.operators.bursts import burst_summary
 from keyspace.session import run_folder
@@ -129,3 +130,23 @@ def event_bursts_shared(spark: SparkSession, folder: str) -> DataFrame:
              F.col("value").asc_nulls_first(), F.col("props").asc_nulls_first()]
     bursts = burst_summary(ev, "user_id", "ts", order, EVENT_GAP_US, 24 * 3600 * 1_000_000)
     return bursts.select("user_id", "event_id", "ts", "event_type", "started_at", "events")
+
+
+def late_event_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day, what leaving late events out does to the settled values.
+
+    ``settled_all`` debounces every event, ``settled_live`` only those on time
+    (what the live check sees); ``missed`` are settled values of the full log
+    the live check never sees, ``extra`` are live values that a late event
+    would have continued.  It tells how costly the lateness limit is.
+    """
+    ev = events(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    full = ks.debounce(ev).select("event_id", "ts").withColumn("_all", F.lit(True))
+    live = ks.debounce(ev.where(~F.col("late"))).select("event_id", "ts") \
+        .withColumn("_live", F.lit(True))
+    both = full.join(live, ["event_id", "ts"], "full")
+    return (both.groupBy(utc_date("ts").alias("day"))
+            .agg(F.count_if(F.col("_all")).alias("settled_all"),
+                 F.count_if(F.col("_live")).alias("settled_live"),
+                 F.count_if(F.col("_all") & F.col("_live").isNull()).alias("missed"),
+                 F.count_if(F.col("_live") & F.col("_all").isNull()).alias("extra")))

@@ -183,3 +183,21 @@ def test_most_tried(spark, folder):
     got = typing_jobs.most_tried_names(spark, folder).orderBy("rank").collect()
     assert [(r["key"], r["sessions"], r["settles"]) for r in got] == \
         list(zip(agg["key"], agg["sessions"], agg["settles"]))
+
+
+def test_byte_filter_probe_equals_word_probe(spark, folder):
+    by_bytes = filters.byte_filter_probe(spark, folder).collect()
+    by_words = filters.filter_membership(spark, folder).collect()
+    assert sorted(by_bytes, key=str) == sorted(by_words, key=str)
+
+
+def test_late_event_impact(spark, folder):
+    ev = typing_jobs.events(spark, folder)
+    from keyspace.operators import keystrokes as ks
+    full = {r["event_id"] for r in ks.debounce(ev).collect()}
+    live = {r["event_id"] for r in ks.debounce(ev.where("not late")).collect()}
+    rows = typing_jobs.late_event_impact(spark, folder).collect()
+    assert sum(r["settled_all"] for r in rows) == len(full)
+    assert sum(r["settled_live"] for r in rows) == len(live)
+    assert sum(r["missed"] for r in rows) == len(full - live)
+    assert sum(r["extra"] for r in rows) == len(live - full)
