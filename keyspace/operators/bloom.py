@@ -20,7 +20,7 @@ Probing has two physical strategies:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,8 @@ class BloomFilter:
     params: FilterParams
     words: DataFrame
     blocks: DataFrame | None = None
+    # The broadcast probe, made once per filter and reused by every probe.
+    probe: object = field(default=None, compare=False, repr=False)
 
 
 def with_positions(df: DataFrame, key: str, params: FilterParams, out: str = "positions"
@@ -289,8 +291,9 @@ def might_contain(df: DataFrame, key: str, bloom: BloomFilter, out: str = "maybe
         strategy = "broadcast" if params.m // 8 <= limit else "join"
     valid = usable_key(key)
     if strategy == "broadcast":
-        spark = df.sparkSession
-        check = _broadcast_check(spark, packed_filter(bloom, limit))
+        if bloom.probe is None:
+            bloom.probe = _broadcast_check(df.sparkSession, packed_filter(bloom, limit))
+        check = bloom.probe
         pos = hash_positions(key, params.m, params.k, params.family, params.seed_multiplier)
         return df.withColumn(out, F.when(valid, check(pos)))
     if strategy != "join":

@@ -81,8 +81,18 @@ def settled_values(raw: DataFrame, gap: str = GAP, watermark: str = WATERMARK) -
     return bursts.select("session_id", "last.event_id", "last.ts", "last.text")
 
 
+# Deliveries of one event arrive within this long of each other, so a batch
+# only needs the events first seen this recently to recognise copies.
+REDELIVERY_HORIZON_US = 60 * 60 * 1_000_000
+
+
 def quarantine_late(seen: str, out: str):
-    """``foreachBatch`` function storing late events and the events seen so far."""
+    """``foreachBatch`` function storing late events and the events seen so far.
+
+    Each batch stores the events it saw first, plus one index row with its
+    arrival range; copies are recognised against the batches whose arrivals
+    fall within the redelivery horizon, so the work per batch stays bounded.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -90,9 +100,20 @@ def quarantine_late(seen: str, out: str):
         first = (rows.groupBy("event_id")
                  .agg(F.min(F.struct("received_at", "session_id", "ts", "text")).alias("_f"))
                  .select("event_id", "_f.*"))
-        before = spark.read.parquet(seen).where(F.col("batch_id") < batch_id).select("event_id")
-        first = first.join(before, "event_id", "left_anti").persist()
-        first.select("event_id").write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
+        span = rows.agg(F.min(F.unix_micros("received_at")).alias("lo"),
+                        F.max(F.unix_micros("received_at")).alias("hi")).first()
+        index = spark.read.parquet(f"{seen}/index").where(F.col("batch_id") < batch_id)
+        if span["lo"] is not None:
+            index = index.where(F.col("hi") >= span["lo"] - REDELIVERY_HORIZON_US)
+        recent = [r["batch_id"] for r in index.select("batch_id").collect()]
+        if recent:
+            before = spark.read.parquet(*[f"{seen}/events/batch_id={b}" for b in recent])
+            first = first.join(before.select("event_id"), "event_id", "left_anti")
+        first = first.persist()
+        first.select("event_id").write.mode("overwrite") \
+            .parquet(f"{seen}/events/batch_id={batch_id}")
+        spark.createDataFrame([(span["lo"], span["hi"])], "lo long, hi long") \
+            .write.mode("overwrite").parquet(f"{seen}/index/batch_id={batch_id}")
         late = first.where(~on_time()).select(
             *[f.name for f in KEYSTROKES.fields],
             F.floor((F.unix_micros("received_at") - F.unix_micros("ts")) / 1000).cast("long")
@@ -105,8 +126,8 @@ def quarantine_late(seen: str, out: str):
 
 def start_quarantine(raw: DataFrame, folder: str):
     spark = raw.sparkSession
-    spark.createDataFrame([], "event_id long").write.mode("append") \
-        .parquet(f"{folder}/seen/batch_id=-1")
+    spark.createDataFrame([], "lo long, hi long").write.mode("append") \
+        .parquet(f"{folder}/seen/index/batch_id=-1")
     return (raw.writeStream.foreachBatch(quarantine_late(f"{folder}/seen", f"{folder}/late"))
             .option("checkpointLocation", f"{folder}/checkpoints/quarantine"))
 
