@@ -32,7 +32,7 @@ INCREMENTAL_CUTOFF = "2026-01-01 00:00:00"
 STALE_CUTOFF = "2026-06-01 00:00:00"
 SHARDS = 16
 
-# Reference statement (DuckDB) of the sizing rule for every capacity plan.
+# Equivalent DuckDB statement of the sizing rule for every capacity plan.
 FILTER_SIZING_SQL = """
 WITH p AS (
   SELECT plan_id, n_keys AS n, target_fpr AS r,

@@ -22,7 +22,7 @@ from keyspace.sources.tables import read_table, split_quarantine, write_quaranti
 CARDINALITY_LG_K = 18
 SAMPLE_SIZE = 1_000
 
-# Reference statement (DuckDB) of the usable seed rows.
+# Equivalent DuckDB statement of the usable seed rows.
 SEED_TERMS_INTAKE_SQL = """
 SELECT term_id, kind, locale, term FROM seed_terms
 WHERE kind IN ('first_name', 'last_name', 'word') AND term IS NOT NULL

@@ -20,7 +20,7 @@ TOP_NAMES = 100
 SESSION_SKETCH_LG_K = 16
 
 
-# Reference statements (DuckDB) for the jobs below, over tables registered
+# Equivalent DuckDB statements of the jobs below, over tables registered
 # under their own names.  Days and delays come from epoch microseconds, so
 # they do not depend on a time zone setting.
 CLEAN_EVENTS_SQL = """

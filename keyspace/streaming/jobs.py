@@ -17,7 +17,7 @@ from keyspace.streaming import probes as probe_stream
 from keyspace.streaming import registry as reg_stream
 
 
-# Reference statement (DuckDB): the batch debounce over events that are not late.
+# Equivalent DuckDB statement: the batch debounce over events that are not late.
 KEYSTROKE_DEBOUNCE_STREAM_SQL = """
 WITH ev AS (
   SELECT arg_min(session_id, received_at) AS session_id, event_id, arg_min(ts, received_at) AS ts,
