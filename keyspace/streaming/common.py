@@ -73,9 +73,11 @@ def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFra
     return spark.read.parquet(out).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def run_available(stream_writer) -> None:
-    """Start a writer with an ``availableNow`` trigger and wait for it to finish."""
-    query = stream_writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+def run_available(*stream_writers) -> None:
+    """Start writers with an ``availableNow`` trigger side by side and wait for all."""
+    queries = [w.trigger(availableNow=True).start() for w in stream_writers]
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception():
+            raise query.exception()

@@ -144,8 +144,7 @@ def debounce_stream(spark: SparkSession, path: str, folder: str,
     writer = (settled_values(raw).writeStream.outputMode("append")
               .foreachBatch(batch_writer(f"{folder}/settled"))
               .option("checkpointLocation", f"{folder}/checkpoints/settled"))
-    run_available(writer)
-    run_available(start_quarantine(raw, folder))
+    run_available(writer, start_quarantine(raw, folder))
     if finish:
         end_input(spark, control, KEYSTROKES, ["ts", "received_at"])
         run_available(writer)
@@ -192,8 +191,7 @@ def availability_stream(spark: SparkSession, path: str, folder: str, index: Regi
 
     writer = (settled_values(raw).writeStream.outputMode("append").foreachBatch(process)
               .option("checkpointLocation", f"{folder}/checkpoints/verdicts"))
-    run_available(writer)
-    run_available(start_quarantine(raw, folder))
+    run_available(writer, start_quarantine(raw, folder))
     if finish:
         end_input(spark, control, KEYSTROKES, ["ts", "received_at"])
         run_available(writer)
