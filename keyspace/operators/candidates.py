@@ -22,7 +22,8 @@ MIN_WORD_LEN = 3
 # Length bounds (code points, inclusive) of priority and bulk usernames.
 PRIORITY_BOUNDS = (3, 30)
 BULK_BOUNDS = (4, 30)
-# Largest side broadcast into a pattern product.
+# Largest listed table (suffixes) broadcast into a pattern product; the capped
+# vocabularies and number series are bounded by construction.
 BROADCAST_ROWS = 100_000
 
 
@@ -86,18 +87,21 @@ def number_series(spark: SparkSession, lo: int = 0, hi: int = 999, alias: str =
     return spark.range(lo, hi + 1).select(F.col("id").alias(alias))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df)
+def product(left: DataFrame, *rights: DataFrame, partitions: int | None = None,
+            bounded: bool = True) -> DataFrame:
+    """Cartesian product of size-bounded inputs, spread over ``partitions`` tasks.
 
-
-def product(left: DataFrame, *rights: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Cartesian product of size-bounded inputs, spread over ``partitions`` tasks."""
+    The right-hand inputs are broadcast when ``bounded`` (capped by
+    construction) or when a count shows they are small; otherwise Spark picks
+    the join strategy itself.
+    """
     spark = left.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = left
     for i, right in enumerate(rights):
-        out = out.crossJoin(_small(right))
+        small = bounded or right.count() <= BROADCAST_ROWS
+        out = out.crossJoin(F.broadcast(right) if small else right)
         if i == 0 and len(rights) > 1:
             out = out.repartition(partitions)
     return out
@@ -153,7 +157,7 @@ def pattern_first_suffix(vocabulary: DataFrame, suffixes: DataFrame) -> DataFram
     """Pattern 6: ``first || '_' || suffix``, one row per suffix row as listed."""
     f = vocab(vocabulary, "first_name", "first_name")
     s = suffixes.select("suffix")
-    return product(f, s).select("first_name", "suffix",
+    return product(f, s, bounded=False).select("first_name", "suffix",
                                 F.concat("first_name", F.lit("_"), "suffix").alias("username"))
 
 
