@@ -56,13 +56,18 @@ def debounce(events: DataFrame, gap_us: int = DEBOUNCE_US, by: str = "session_id
 
 
 def debounce_savings(events: DataFrame, settled: DataFrame) -> DataFrame:
-    """Per UTC day: typed events, settled values and the share of checks saved."""
-    typed = (events.where(F.col("text").isNotNull())
-             .groupBy(utc_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("events")))
+    """Per UTC day with any event: typed events, settled values and the share saved.
+
+    ``events`` counts the day's events with text; the share is null on a day
+    whose events all lack text.
+    """
+    typed = (events.groupBy(utc_date("ts").alias("day"))
+             .agg(F.count_if(F.col("text").isNotNull()).alias("events")))
     kept = settled.groupBy(utc_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("settled"))
     out = typed.join(kept, "day", "left").fillna(0, ["settled"])
+    share = 1 - F.try_divide(F.col("settled").cast("double"), F.col("events"))
     return out.select("day", "events", F.col("settled").cast("long").alias("settled"),
-                      (1 - F.col("settled") / F.col("events")).alias("saved_share"))
+                      share.alias("saved_share"))
 
 
 def settled_key_counts(settled: DataFrame) -> DataFrame:

@@ -47,13 +47,14 @@ WHERE nxt IS NULL OR epoch_us(nxt) - epoch_us(ts) > 300000
 
 DEBOUNCE_SAVINGS_SQL = f"""
 WITH typed AS (
-  SELECT DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS day, count(*) AS events
-  FROM ({CLEAN_EVENTS_SQL}) WHERE text IS NOT NULL GROUP BY 1),
+  SELECT DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS day,
+         count(*) FILTER (WHERE text IS NOT NULL) AS events
+  FROM ({CLEAN_EVENTS_SQL}) GROUP BY 1),
 settled AS (
   SELECT DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS day, count(*) AS settled
   FROM ({KEYSTROKE_DEBOUNCE_SQL}) GROUP BY 1)
 SELECT t.day, t.events, coalesce(s.settled, 0) AS settled,
-       1 - coalesce(s.settled, 0) / t.events AS saved_share
+       1 - coalesce(s.settled, 0) / nullif(t.events, 0) AS saved_share
 FROM typed t LEFT JOIN settled s ON t.day = s.day
 """
 
