@@ -8,12 +8,14 @@ import os
 import duckdb
 import pytest
 
-from keyspace.plans import filters, registry, typing_jobs
+from keyspace.plans import checks, customers, filters, registry, typing_jobs
 from keyspace.streaming import jobs as streams
 
-TABLES = ["capacity_plans", "seed_terms", "keystrokes", "events"]
+TABLES = ["capacity_plans", "seed_terms", "keystrokes", "events", "customer"]
 
 CASES = [
+    ("availability_slice_customers", checks.availability_slice_customers,
+     customers.CUSTOMER_STATUS_COUNTS_SQL),
     ("filter_sizing", filters.filter_sizing, filters.FILTER_SIZING_SQL),
     ("seed_terms_intake", registry.seed_terms_intake, registry.SEED_TERMS_INTAKE_SQL),
     ("keystroke_intake", typing_jobs.keystroke_intake, typing_jobs.KEYSTROKE_INTAKE_SQL),
