@@ -108,3 +108,15 @@ def test_block_and_word_layouts_agree(spark):
     assert a == b
     assert bloom.is_dense(size_filter(10_000_000), 16)
     assert not bloom.is_dense(size_filter(2_000_000_000), 10_000)
+
+
+def test_measured_rate_within_binomial_band(spark):
+    import math
+    n = 20_000
+    params = size_filter(n)
+    filt = bloom.build_filter(keys_df(spark, [f"member{i}" for i in range(n)]), "key", params)
+    absent = keys_df(spark, [f"other{i}" for i in range(50_000)])
+    probed = bloom.might_contain(absent, "key", filt, "maybe")
+    rate = probed.agg(F.avg(F.col("maybe").cast("double"))).first()[0]
+    t = params.theoretical_fpr
+    assert abs(rate - t) <= 3 * math.sqrt(t * (1 - t) / 50_000)
