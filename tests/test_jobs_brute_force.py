@@ -201,3 +201,15 @@ def test_late_event_impact(spark, folder):
     assert sum(r["settled_live"] for r in rows) == len(live)
     assert sum(r["missed"] for r in rows) == len(full - live)
     assert sum(r["extra"] for r in rows) == len(live - full)
+
+
+def test_large_filter_64bit(spark, folder):
+    reg = registry_rows(folder)
+    p = probe_keys(folder)
+    usable = int((p["key"].notna() & (p["key"] != "")).sum())
+    rows = filters.large_filter_64bit(spark, folder).collect()
+    assert rows, "capacity plans beyond 2^32 bits exist in the tables"
+    for r in rows:
+        assert r["beyond_32bit"] and r["m"] > 2**32 and r["family"] == "xxhash64"
+        assert r["registry_keys"] == len(reg) and r["false_negatives"] == 0
+        assert r["probes_checked"] == usable and r["probes_passed"] <= usable
