@@ -13,12 +13,15 @@ OR of all stored bits, so
 * the filter only ever gains bits, and covers every key of the table.
 
 The filter size is fixed up front from a capacity, as a serving filter must
-be; ``compact`` folds the partitions into one base snapshot when they grow
-numerous.
+be.  Every ``COMPACT_EVERY`` batches the batch also writes a base snapshot
+``base/<kind>/v=N`` merging the previous base with the batches since; readers
+take the latest base and the batches after it, so reading stays bounded.  A
+replayed batch rewrites the same delta and the same base.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,18 +40,50 @@ REGISTRY_SCHEMA = T.StructType([
     T.StructField("registrations", T.LongType()),
 ])
 DEFAULT_CAPACITY = 10_000_000
+COMPACT_EVERY = 32
+
+
+def _base_versions(spark: SparkSession, folder: str, below: int | None = None) -> list[int]:
+    """Versions of the stored base snapshots, optionally only those below ``below``."""
+    try:
+        rows = spark.read.parquet(f"{folder}/base/registry").select("v").distinct().collect()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+    return sorted(r["v"] for r in rows if below is None or r["v"] < below)
+
+
+def _parts(spark: SparkSession, folder: str, kind: str, upto: int | None = None) -> DataFrame:
+    """Rows of the latest base (before ``upto``) and of the batches after it."""
+    cols = [f.name for f in REGISTRY_SCHEMA.fields] if kind == "registry" else ["word", "bits"]
+    versions = _base_versions(spark, folder, None if upto is None else upto)
+    base_v = versions[-1] if versions else -1
+    deltas = spark.read.parquet(f"{folder}/{kind}").where(F.col("batch_id") > base_v)
+    if upto is not None:
+        deltas = deltas.where(F.col("batch_id") <= upto)
+    out = deltas.select(*cols)
+    if base_v >= 0:
+        out = out.unionByName(spark.read.parquet(f"{folder}/base/{kind}/v={base_v}").select(*cols))
+    return out
 
 
 def upsert_batch(folder: str, params: FilterParams):
     """``foreachBatch`` body: store the batch's partial registry rows and filter bits."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         keyed = with_keys(batch).select("key", "name_id", "registered_at")
         partial = dedup_keys(keyed).persist()
         partial.write.mode("overwrite").parquet(f"{folder}/registry/batch_id={batch_id}")
         words = bloom.build_words(partial, "key", params)
         words.write.mode("overwrite").parquet(f"{folder}/words/batch_id={batch_id}")
         partial.unpersist()
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            merge_registry_rows(_parts(spark, folder, "registry", batch_id)).write \
+                .mode("overwrite").parquet(f"{folder}/base/registry/v={batch_id}")
+            bloom.union_words(_parts(spark, folder, "words", batch_id)).write \
+                .mode("overwrite").parquet(f"{folder}/base/words/v={batch_id}")
 
     return process
 
@@ -71,24 +106,13 @@ def registry_stream(spark: SparkSession, path: str, folder: str,
 
 def read_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The current registry: one row per key, merged over all stored batches."""
-    parts = spark.read.parquet(f"{folder}/registry").select(
-        *[f.name for f in REGISTRY_SCHEMA.fields])
-    return merge_registry_rows(parts)
+    return merge_registry_rows(_parts(spark, folder, "registry"))
 
 
 def read_filter(spark: SparkSession, folder: str) -> bloom.BloomFilter:
     """The current filter: the OR of every stored batch's bits."""
     params = index_store.read_meta(spark, f"{folder}/meta")
-    words = spark.read.parquet(f"{folder}/words").select("word", "bits")
-    return bloom.BloomFilter(params, bloom.union_words(words))
-
-
-def compact(spark: SparkSession, folder: str, out: str) -> None:
-    """Write the merged registry and filter to ``out`` as one base snapshot."""
-    read_registry(spark, folder).write.mode("overwrite").parquet(f"{out}/registry/batch_id=0")
-    read_filter(spark, folder).words.write.mode("overwrite") \
-        .parquet(f"{out}/words/batch_id=0")
-    index_store.write_meta(spark, index_store.read_meta(spark, f"{folder}/meta"), f"{out}/meta")
+    return bloom.BloomFilter(params, bloom.union_words(_parts(spark, folder, "words")))
 
 
 def missing_from_filter(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,7 +103,8 @@ def test_probe_stream_equals_batch(spark, out_dir):
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
 
 
-def test_registry_upsert_restart(spark, out_dir):
+def test_registry_upsert_restart(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(reg_stream, "COMPACT_EVERY", 3)
     rng = random.Random(2)
     # Made-up registrations: case and whitespace variants of a few names.
     names = ["Ana", "ana", " ANA", "bia", "Bia", "caio", None, "", "dora"]
@@ -111,7 +112,7 @@ def test_registry_upsert_restart(spark, out_dir):
             for i in range(300)]
     src = f"{out_dir}/taken"
     schema = "name_id long, username string, registered_at long, origin string"
-    write_parts(spark, rows[:150], schema, src, 2, ["registered_at"])
+    write_parts(spark, rows[:150], schema, src, 4, ["registered_at"])
     reg_stream.registry_stream(spark, src, f"{out_dir}/run", capacity=1000,
                                max_files_per_trigger=1)
     write_parts(spark, rows[150:], schema, src, 2, ["registered_at"])
@@ -121,3 +122,4 @@ def test_registry_upsert_restart(spark, out_dir):
     want = registry_dedup(spark.read.schema(TAKEN_NAMES).parquet(src)).select(*got.columns)
     assert sorted(got.collect()) == sorted(want.collect())
     assert reg_stream.missing_from_filter(spark, f"{out_dir}/run").count() == 0
+    assert reg_stream._base_versions(spark, f"{out_dir}/run") == [2, 5]
