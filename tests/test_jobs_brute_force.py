@@ -213,3 +213,19 @@ def test_large_filter_64bit(spark, folder):
         assert r["beyond_32bit"] and r["m"] > 2**32 and r["family"] == "xxhash64"
         assert r["registry_keys"] == len(reg) and r["false_negatives"] == 0
         assert r["probes_checked"] == usable and r["probes_passed"] <= usable
+
+
+def test_approximate_jobs_meet_their_bounds(spark, folder):
+    true_keys = len(registry_rows(folder))
+    approx = registry.approx_registry_cardinality(spark, folder).first()["approx_keys"]
+    assert abs(approx - true_keys) <= 0.02 * true_keys
+    exact = {r["key"]: r["sessions"] for r in
+             typing_jobs.ks.settled_key_counts(typing_jobs.settled(spark, folder)).collect()}
+    ranked = sorted(exact.items(), key=lambda kv: (-kv[1], kv[0]))
+    c100 = ranked[min(99, len(ranked) - 1)][1]
+    got = {r["key"]: r["sessions_estimate"]
+           for r in typing_jobs.approx_top_tried_names(spark, folder).collect()}
+    assert len(got) <= 100
+    assert {k for k, v in exact.items() if v >= 1.1 * c100} <= set(got)
+    for key, est in got.items():
+        assert exact[key] >= 0.9 * c100 and abs(est - exact[key]) <= 0.05 * exact[key]
