@@ -229,3 +229,20 @@ def test_approximate_jobs_meet_their_bounds(spark, folder):
     assert {k for k, v in exact.items() if v >= 1.1 * c100} <= set(got)
     for key, est in got.items():
         assert exact[key] >= 0.9 * c100 and abs(est - exact[key]) <= 0.05 * exact[key]
+
+
+def test_arrival_lag_quantiles_rank_bound(spark, folder):
+    ev = typing_jobs.events(spark, folder).select("ts", "received_at").toPandas()
+    ev["lag"] = (ev["received_at"] - ev["ts"]).dt.total_seconds() * 1000.0
+    ev["day"] = ev["ts"].dt.tz_convert("UTC").dt.date if ev["ts"].dt.tz is not None \
+        else ev["ts"].dt.date
+    got = {r["day"]: r for r in typing_jobs.arrival_lag_quantiles(spark, folder).collect()}
+    for day, grp in ev.groupby("day"):
+        lags = sorted(grp["lag"])
+        n = len(lags)
+        row = got[day]
+        assert row["events"] == n
+        for q, col in ((0.5, "p50_ms"), (0.99, "p99_ms"), (0.999, "p999_ms")):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(lags) if abs(v - row[col]) < 1e-6]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.005 * n, (day, col)
