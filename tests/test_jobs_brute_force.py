@@ -246,3 +246,25 @@ def test_arrival_lag_quantiles_rank_bound(spark, folder):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(lags) if abs(v - row[col]) < 1e-6]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.005 * n, (day, col)
+
+
+def test_stale_and_holdout(spark, folder):
+    from datetime import datetime, timezone
+    reg = registry_rows(folder)
+    cut = datetime(2026, 6, 1, tzinfo=timezone.utc)
+
+    def first_at(k):
+        t = reg[k][0][0]
+        return t if t.tzinfo else t.replace(tzinfo=timezone.utc)
+
+    old = sorted(k for k in reg if first_at(k) < cut)
+    params, bits = filter_bits(old)
+    want = {k for k in reg if first_at(k) >= cut and not passes(k, params, bits)}
+    got = {r["key"] for r in filters.stale_filter_misses(spark, folder).collect()}
+    assert got == want
+    held = sorted(k for k in reg if hashlib.md5(k.encode()).hexdigest().startswith("0"))
+    kept = sorted(set(reg) - set(held))
+    params, bits = filter_bits(kept)
+    row = filters.holdout_fpr_check(spark, folder).first()
+    assert (row["kept"], row["held_out"]) == (len(kept), len(held))
+    assert row["false_positives"] == sum(passes(k, params, bits) for k in held)
