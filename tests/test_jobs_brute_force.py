@@ -268,3 +268,36 @@ def test_stale_and_holdout(spark, folder):
     row = filters.holdout_fpr_check(spark, folder).first()
     assert (row["kept"], row["held_out"]) == (len(kept), len(held))
     assert row["false_positives"] == sum(passes(k, params, bits) for k in held)
+
+
+def test_expansion_and_registry_from_seeds(spark, tiny):
+    # The small tables give small vocabularies; the full-size ones expand to
+    # 25 million candidates, too many for a plain-Python recomputation.
+    folder = tiny
+    s = table(folder, "seed_terms")
+    vocab = {}
+    for kind, cap in {"first_name": 500, "last_name": 500, "word": 300}.items():
+        terms = {norm(t) for t in s[s["kind"] == kind]["term"] if t is not None}
+        vocab[kind] = sorted(t for t in terms if t and (kind != "word" or len(t) >= 3))[:cap]
+    f, l, w = vocab["first_name"], vocab["last_name"], vocab["word"]
+    suffixes = list(table(folder, "name_suffixes")["suffix"])
+    pats = {
+        1: [a + b for a in f for b in l],
+        2: [a + "_" + b for a in f for b in l],
+        3: [a + str(n) for a in f for n in range(500)],
+        4: [a + "_" + b + str(n) for a in f for b in l for n in range(100)],
+        5: [x + str(n) for x in w for n in range(1000)],
+        6: [a + "_" + x for a in f for x in suffixes if x is not None],
+    }
+    n6 = len(f) * len(suffixes)
+    got = {r["pattern"]: tuple(r)[1:] for r in build.pattern_counts(spark, folder).collect()}
+    for p, strings in pats.items():
+        inb = [x for x in strings if 4 <= len(x) <= 30]
+        combos = n6 if p == 6 else len(strings)
+        assert got.get(p, (0, 0, 0)) == (combos, len(inb), len(set(inb))), p
+    bulk = {x for strings in pats.values() for x in strings if 4 <= len(x) <= 30}
+    assert {r[0] for r in build.bulk_keys(spark, folder).collect()} == bulk
+    reserved = set(table(folder, "reserved_names")["name"].dropna())
+    priority = {x for x in set(f) | set(l) | reserved if 3 <= len(x) <= 30}
+    built = [r[0] for r in build.registry_from_seeds(spark, folder).collect()]
+    assert len(built) == len(set(built)) and set(built) == priority | bulk
