@@ -34,6 +34,18 @@ def in_blocks(docs: DataFrame, n_blocks: int, spread: list[str]) -> DataFrame:
     return docs.withColumn("block", block).repartition(n_blocks, "block")
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """Values byte by byte, all first bytes first: sorted keys and small counts then
+    compress well in a shuffle."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def from_planes(data: list[bytes], kind) -> np.ndarray:
+    kind = np.dtype(kind)
+    parts = [np.frombuffer(d, np.uint8).reshape(kind.itemsize, -1).T for d in data]
+    return np.concatenate([*parts, np.zeros((0, kind.itemsize), np.uint8)]).view(kind).reshape(-1)
+
+
 def packed(block: int, keys: np.ndarray, told: np.ndarray, n_buckets: int) -> pa.Table:
     """Questions about sorted distinct ``keys``, one row for each bucket."""
     bucket = ((keys >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
@@ -42,8 +54,8 @@ def packed(block: int, keys: np.ndarray, told: np.ndarray, n_buckets: int) -> pa
     return pa.table({
         "bucket": pa.array(found.astype(np.int32)),
         "block": pa.array(np.full(len(found), block, np.int64)),
-        "keys": pa.array([keys[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
-        "told": pa.array([told[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
+        "keys": pa.array([to_planes(keys[a:b]) for a, b in zip(first, ends)], pa.binary()),
+        "told": pa.array([to_planes(told[a:b]) for a, b in zip(first, ends)], pa.binary()),
     })
 
 
@@ -52,8 +64,8 @@ def unpacked(table: pa.Table, told_type) -> tuple[np.ndarray, np.ndarray]:
     if table.num_rows == 0:
         return np.zeros(0, np.uint64), np.zeros(0, told_type)
     table = table.sort_by("bucket")
-    return (np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64),
-            np.frombuffer(b"".join(table["told"].to_pylist()), told_type))
+    return (from_planes(table["keys"].to_pylist(), np.uint64),
+            from_planes(table["told"].to_pylist(), told_type))
 
 
 def ask(blocks: DataFrame, question: Callable, n_buckets: int,
@@ -81,8 +93,8 @@ def answer(questions: DataFrame, reply: Callable, told_type) -> DataFrame:
     """
     def bucket_answers(key, asked):
         sizes = [len(k) // 8 for k in asked["keys"].to_pylist()]
-        keys = np.frombuffer(b"".join(asked["keys"].to_pylist()), np.uint64)
-        told = np.frombuffer(b"".join(asked["told"].to_pylist()), told_type)
+        keys = from_planes(asked["keys"].to_pylist(), np.uint64)
+        told = from_planes(asked["told"].to_pylist(), told_type)
         distinct, group = np.unique(keys, return_inverse=True)
         values, chosen = reply(group, told, len(distinct))
         ends = np.cumsum(sizes)
@@ -90,10 +102,10 @@ def answer(questions: DataFrame, reply: Callable, told_type) -> DataFrame:
         for a, b in zip(ends - sizes, ends):
             if chosen is None:
                 out_keys.append(b"")
-                out_told.append(values[a:b].tobytes())
+                out_told.append(to_planes(values[a:b]))
             else:
-                out_keys.append(keys[a:b][chosen[a:b]].tobytes())
-                out_told.append(values[a:b][chosen[a:b]].tobytes())
+                out_keys.append(to_planes(keys[a:b][chosen[a:b]]))
+                out_told.append(to_planes(values[a:b][chosen[a:b]]))
         return pa.table({
             "block": asked["block"],
             "bucket": pa.array(np.full(len(sizes), key[0].as_py(), np.int32)),

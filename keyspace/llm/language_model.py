@@ -105,9 +105,9 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2, weight: float =
     def score(_, table, answers):
         tokens, row, place = _sequences(table, order)
         histories = _histories(tokens, place, order)
-        keys = np.unique(np.concatenate(histories))
+        _, which = np.unique(np.concatenate(histories), return_inverse=True)
         totals = B.unpacked(answers, np.uint32)[1].astype(np.float64)
-        seen = [totals[np.searchsorted(keys, h)] for h in histories]
+        seen = np.split(totals[which], order)
         real = np.flatnonzero(place >= order - 1)
         count, rows = seen[0][real], table.num_rows
         base = np.log10((count + base_added) / (n_train + base_added * (n_distinct + 1)))
