@@ -42,8 +42,12 @@ def shingles(texts: pa.Array | pa.ChunkedArray, length: int) -> tuple[np.ndarray
         if len(short):
             own = W.ngram_hashes(words, size)[offsets[short]] + np.uint64(size)
             row, hashes = np.append(row, short), np.append(hashes, W.mix(own))
-    order = np.lexsort((hashes, row))
-    row, hashes = row[order], hashes[order]
+    if (np.diff(row) < 0).any():
+        order = np.argsort(row, kind="stable")
+        row, hashes = row[order], hashes[order]
+    ends = np.cumsum(np.bincount(row, minlength=rows))
+    for start, end in zip(np.append(0, ends[:-1]), ends):
+        hashes[start:end].sort()  # many short sorts are faster than one by row and hash
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])
     return row[new], hashes[new]
@@ -92,7 +96,7 @@ def similar_texts(docs: DataFrame, length: int = 5, similarity: Fraction = Fract
             known, place = B.found_in(sorted_common, hashes)
             late = np.zeros(len(row), np.int64)
             late[known] = 1 + places[place[known]]
-            order = np.lexsort((hashes, late, row))
+            order = np.argsort(row * (len(common) + 1) + late, kind="stable")
             keep = size - -(-top * size // bottom) + 1
             start = np.cumsum(size) - size
             first = np.arange(len(row)) - start[row] < keep[row]
@@ -220,10 +224,10 @@ def _verified(pairs: DataFrame, rows: DataFrame, length: int, similarity: Fracti
             sides = []
             for side in ("left", "right"):
                 row, hashes = shingles(batch.column(side), length)
-                keys = W.mix(hashes + W.mix(row.astype(np.uint64)))
-                sides.append((row, keys, np.bincount(row, minlength=batch.num_rows)))
-            (row, keys, n), (_, others, m) = sides
-            both = np.bincount(row[np.isin(keys, others)], minlength=batch.num_rows)
+                size = np.bincount(row, minlength=batch.num_rows)
+                sides.append((size, np.split(hashes, np.cumsum(size)[:-1])))
+            (n, left), (m, right) = sides
+            both = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right)])
             linked = both * similarity.denominator >= (n + m - both) * similarity.numerator
             yield pa.record_batch({"a": batch.column("p").filter(pa.array(linked)),
                                    "b": batch.column("q").filter(pa.array(linked))})
