@@ -67,20 +67,16 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: i
     ).withColumn("rules", F.expr("cast(array() as array<struct<size: double, place: bigint>>)"))
     budgets = budgets.checkpoint()
     while True:
-        named = budgets.where(F.col("left") > tolerance * F.col("target")).select(
-            F.col("source").alias("name"), "left", "rules")
-        open_docs = narrow.join(named, F.col("source").eqNullSafe(F.col("name"))).where(
-            (F.col("size") > 0) & (F.col("size") <= F.col("left")) & ~_taken()).select(
-            "source", "size", "place", "left")
-        found = _thresholds(open_docs).checkpoint()
+        found = _thresholds(_open_documents(narrow, budgets, tolerance, 1)).checkpoint()
         if found.isEmpty():
             break
-        rule = F.struct(F.col("left").alias("size"), F.col("threshold").alias("place"))
-        budgets = budgets.join(found, F.col("source").eqNullSafe(F.col("name")), "left").select(
-            *[c for c in budgets.columns if c not in ("left", "rules")],
-            F.coalesce(F.col("left") - F.col("spent"), F.lit(0.0)).alias("left"),
-            F.when(F.col("threshold").isNull(), F.col("rules"))
-            .otherwise(F.concat("rules", F.array(rule))).alias("rules")).checkpoint()
+        budgets = _with_rules(budgets, found)
+    # What no document fits is closed by one that goes over, if that is nearer.
+    closest = F.min(F.struct("size", "place", "left"))
+    last = _open_documents(narrow, budgets, tolerance, 2).groupBy("source").agg(closest.alias("doc"))
+    budgets = _with_rules(budgets, last.select(
+        F.col("source").alias("name"), F.col("doc.size").alias("spent"),
+        (F.col("doc.place") + 1).alias("threshold"), F.col("doc.size").cast("double").alias("most")))
     plan = budgets.select(F.col("source").alias("name"), "source_size", "target", "whole", "rules")
     return (docs.withColumns({"size": size, "place": place})
             .join(plan, F.col("source").eqNullSafe(F.col("name")))
@@ -88,6 +84,29 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: i
             .drop("name", "whole", "rules", "place"))
 
 
+def _open_documents(docs: DataFrame, budgets: DataFrame, tolerance: float, times: float) -> DataFrame:
+    """Documents not yet taken that are at most, or for ``times`` over 1 less than,
+    ``times`` as large as what is left of their source's budget."""
+    named = budgets.where(F.col("left") > tolerance * F.col("target")).select(
+        F.col("source").alias("name"), "left", "rules")
+    limit = F.col("left") * times
+    fits = F.col("size") <= limit if times == 1 else F.col("size") < limit
+    return docs.join(named, F.col("source").eqNullSafe(F.col("name"))).where(
+        (F.col("size") > 0) & fits & ~_taken()).select("source", "size", "place", "left")
+
+
+def _with_rules(budgets: DataFrame, found: DataFrame) -> DataFrame:
+    """Add a threshold to each source in ``found``: it takes documents up to the size ``most``
+    (by default, what was left) below it."""
+    most = F.coalesce("most", "left") if "most" in found.columns else F.col("left")
+    rule = F.struct(most.alias("size"), F.col("threshold").alias("place"))
+    return budgets.join(found, F.col("source").eqNullSafe(F.col("name")), "left").select(
+        *[c for c in budgets.columns if c not in ("left", "rules")],
+        (F.col("left") - F.coalesce("spent", F.lit(0))).alias("left"),
+        F.when(F.col("threshold").isNull(), F.col("rules"))
+        .otherwise(F.concat("rules", F.array(rule))).alias("rules")).checkpoint()
+
+
 def _taken():
     """Whether a document lies below one of its source's thresholds."""
     return F.exists("rules", lambda r: (F.col("size") <= r["size"]) & (F.col("place") < r["place"]))
