@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from keyspace.llm import blocks as B
 from keyspace.llm import tokens as W
 
+_BUCKETS = 1 << 20
 _TRIM = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 
 
-def terms(texts: pa.Array | pa.ChunkedArray, buckets: int = 1 << 20
+def terms(texts: pa.Array | pa.ChunkedArray, buckets: int = _BUCKETS
           ) -> tuple[np.ndarray, np.ndarray]:
     """The distinct terms of each text, as sorted ``(row, bucket)`` pairs."""
     words, offsets = W.split_words(texts, lower=True)
@@ -105,18 +106,19 @@ def train(labelled: DataFrame, most_rows: int = 12_000, factors: int = 4, steps:
     rows = sample.mapInArrow(gather, "toxic double, terms binary").collect()
     label = np.array([r.toxic for r in rows], float)
     lists = [np.frombuffer(bytes(r.terms), np.int32) for r in rows]
-    row = np.repeat(np.arange(len(rows)), [len(x) for x in lists])
-    bucket = np.concatenate(lists) if lists else np.zeros(0, np.int32)
-    known, term = np.unique(bucket, return_inverse=True)
     n, bad = len(label), label.sum()
-    with_term = np.bincount(term, minlength=len(known))
-    bad_with = np.bincount(term, label[row], len(known))
+    with_term, bad_with = np.zeros(_BUCKETS), np.zeros(_BUCKETS)
+    for own, toxic in zip(lists, label):  # a row's terms are distinct
+        with_term[own] += 1
+        bad_with[own] += toxic
     share = with_term / max(n, 1)
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / max(bad, 1) + 1 / max(n - bad, 1)))
     apart = np.abs(bad_with / max(bad, 1) - (with_term - bad_with) / max(n - bad, 1)) / spread
-    clear = known[(apart > 4) & (with_term >= 4)] if 0 < bad < n else known[:0]
+    clear = np.flatnonzero((apart > 4) & (with_term >= 4)) if 0 < bad < n else np.zeros(0, np.int64)
     machine = Machine(clear, float(np.log((bad + 1) / (n - bad + 1))), factors, seed)
-    row, term = machine.select(row, bucket)
+    lists = [own[B.found_in(clear, own)[0]] for own in lists]
+    row, term = machine.select(np.repeat(np.arange(n), [len(own) for own in lists]),
+                               np.concatenate([*lists, np.zeros(0, np.int32)]))
     return machine.fit(row, term, label, steps, rate, decay) if len(clear) else machine
 
 
