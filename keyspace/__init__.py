@@ -3,7 +3,7 @@
 The library turns raw vocabularies and registry exports into normalized
 username keys, expands seeds into candidate keys, caps them to an exact size
 while protecting priority keys, stores the result as sorted Parquet next to a
-seeded Bloom filter, and answers "is this key taken?" for whole tables or
+seeded membership filter, and answers "is this key taken?" for whole tables or
 keystroke streams.
 
 Subpackages:

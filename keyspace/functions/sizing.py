@@ -45,15 +45,15 @@ class FilterParams:
 
 
 def theoretical_fpr(m: int, k: int, n: int) -> float:
-    return (1.0 - math.exp(-k * n / m)) ** k
+    return (1.0 - math.exp(-k * n / m)) ** k if m else 1.0  # no bits: always "maybe"
 
 
-def size_filter(n: int, fpr: float = DEFAULT_FPR, family: str | None = None) -> FilterParams:
+def size_filter(n: int, fpr: float = DEFAULT_FPR, family: str = "seeded32") -> FilterParams:
     """Size a filter for ``n`` keys at rate ``fpr``.
 
-    ``family`` defaults to the 32-bit hash when it can address ``m`` bits and
-    to ``xxhash64`` beyond that.  Asking for the 32-bit family past 2^32 bits
-    is an error.
+    Clients compute positions themselves, so the hash family never changes by
+    size: past 2^32 bits, which the default 32-bit hash cannot address, callers
+    must name ``xxhash64``.  A plan so loose that it needs no bits is an error.
     """
     if n is None or n < 1:
         raise ValueError(f"cannot size a filter for n={n} keys; n must be at least 1")
@@ -62,10 +62,11 @@ def size_filter(n: int, fpr: float = DEFAULT_FPR, family: str | None = None) ->
     m0 = math.floor(-n * math.log(fpr) / (math.log(2) ** 2))
     m = ((m0 + 7) // 8) * 8
     k = max(1, round(m / n * math.log(2)))
-    if family is None:
-        family = "seeded32" if m <= MAX_BITS_32 else "xxhash64"
+    if m == 0:
+        raise ValueError(f"a rate of {fpr} for n={n} keys needs no bits; there is no filter to build")
     if family == "seeded32" and m > MAX_BITS_32:
-        raise ValueError(f"m={m} bits exceeds what the 32-bit hash can address")
+        raise ValueError(f"m={m} bits exceeds what the 32-bit hash can address; "
+                         "name family='xxhash64'")
     return FilterParams(m=int(m), k=int(k), n=int(n), family=family)
 
 
@@ -76,7 +77,7 @@ def sizing_columns(n: Column, p: Column) -> dict[str, Column]:
     m0 = F.floor(-nd * F.log(p) / F.pow(F.log(F.lit(2.0)), 2))
     m = F.when(valid, F.floor((m0 + 7) / 8).cast("long") * 8)
     k = F.when(valid, F.greatest(F.lit(1), F.bround(m / nd * F.log(F.lit(2.0)), 0).cast("int")))
-    fpr = F.when(valid, F.pow(1 - F.exp(-k * nd / m), k))
+    fpr = F.when(valid & (m == 0), F.lit(1.0)).when(valid, F.pow(1 - F.exp(-k * nd / m), k))
     return {
         "valid": F.coalesce(valid, F.lit(False)),
         "m": m,

@@ -1,4 +1,4 @@
-"""Bloom filter operators over DataFrames.
+"""Membership filter operators over DataFrames.
 
 A filter is a sparse table of 32-bit words ``(word long, bits long)``: bit ``p``
 of the filter is bit ``p mod 32`` of word ``p div 32``, and absent words are
@@ -44,7 +44,7 @@ DENSE_POSITIONS_PER_BLOCK = 256
 
 
 @dataclass
-class BloomFilter:
+class MembershipFilter:
     """A filter: its parameters, its word table and, when built dense, its blocks."""
 
     params: FilterParams
@@ -92,7 +92,7 @@ def is_dense(params: FilterParams, tasks: int) -> bool:
 
 
 def build_filter(keys: DataFrame, key: str, params: FilterParams,
-                 layout: str = "auto") -> BloomFilter:
+                 layout: str = "auto") -> MembershipFilter:
     """The filter holding every non-null key of ``keys``.
 
     ``layout`` ``words`` ORs positions per 32-bit word; ``blocks`` ORs them
@@ -105,9 +105,9 @@ def build_filter(keys: DataFrame, key: str, params: FilterParams,
         tasks = keys.rdd.getNumPartitions()
         layout = "blocks" if is_dense(params, tasks) else "words"
     if layout == "words":
-        return BloomFilter(params, positions_to_words(pos))
+        return MembershipFilter(params, positions_to_words(pos))
     blocks = positions_to_blocks(pos)
-    return BloomFilter(params, words_from_blocks(blocks), blocks)
+    return MembershipFilter(params, words_from_blocks(blocks), blocks)
 
 
 def build_words(keys: DataFrame, key: str, params: FilterParams) -> DataFrame:
@@ -164,14 +164,14 @@ def words_from_blocks(blocks: DataFrame) -> DataFrame:
             .select((F.col("block") * WORDS_PER_BLOCK + F.col("i")).alias("word"), "bits"))
 
 
-def filter_blocks(bloom: BloomFilter) -> DataFrame:
+def filter_blocks(membership: MembershipFilter) -> DataFrame:
     """Non-zero full blocks of a filter, from its blocks when built dense."""
-    return bloom.blocks if bloom.blocks is not None else nonzero_blocks(bloom.words)
+    return membership.blocks if membership.blocks is not None else nonzero_blocks(membership.words)
 
 
-def export_filter(spark: SparkSession, bloom: BloomFilter) -> DataFrame:
+def export_filter(spark: SparkSession, membership: MembershipFilter) -> DataFrame:
     """``export_blocks`` for a filter, reusing its blocks when it has them."""
-    return _pad_blocks(spark, filter_blocks(bloom), bloom.params.m)
+    return _pad_blocks(spark, filter_blocks(membership), membership.params.m)
 
 
 def export_blocks(spark: SparkSession, words: DataFrame, m: int) -> DataFrame:
@@ -232,23 +232,23 @@ def blocks_to_words(blocks: DataFrame, m: int) -> DataFrame:
     return words_from_blocks(blocks)
 
 
-def from_blocks(params: FilterParams, blocks: DataFrame) -> BloomFilter:
+def from_blocks(params: FilterParams, blocks: DataFrame) -> MembershipFilter:
     """A filter given by exported byte blocks (checked for placement and length)."""
-    return BloomFilter(params, blocks_to_words(blocks, params.m), blocks)
+    return MembershipFilter(params, blocks_to_words(blocks, params.m), blocks)
 
 
-def packed_filter(bloom: BloomFilter, limit: int = DEFAULT_BROADCAST_LIMIT) -> np.ndarray:
+def packed_filter(membership: MembershipFilter, limit: int = DEFAULT_BROADCAST_LIMIT) -> np.ndarray:
     """The packed ``m / 8``-byte filter as a NumPy array, for broadcasting.
 
     Only filters whose packed size is at most ``limit`` bytes may be packed:
     the size is known from ``m`` before anything is collected, and only the
     non-zero blocks (at most ``ceil(m / 32768)`` rows) travel.
     """
-    total = bloom.params.m // 8
+    total = membership.params.m // 8
     if total > limit:
         raise ValueError(f"packed filter of {total} bytes exceeds the broadcast limit {limit}")
     out = np.zeros(-(-total // BLOCK_BYTES) * BLOCK_BYTES, dtype=np.uint8)
-    for row in filter_blocks(bloom).toLocalIterator():
+    for row in filter_blocks(membership).toLocalIterator():
         start = row["block"] * BLOCK_BYTES
         raw = np.frombuffer(row["bytes"], dtype=np.uint8)
         out[start:start + len(raw)] = raw
@@ -280,20 +280,20 @@ def _broadcast_check(spark: SparkSession, packed: np.ndarray):
     return all_set
 
 
-def might_contain(df: DataFrame, key: str, bloom: BloomFilter, out: str = "maybe_taken",
+def might_contain(df: DataFrame, key: str, membership: MembershipFilter, out: str = "maybe_taken",
                   strategy: str = "auto", limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Add ``out``: true when every position of ``key`` is set, false on a definite miss.
 
     Null or empty keys give null.  Repeated keys give repeated, equal rows.
     """
-    params = bloom.params
+    params = membership.params
     if strategy == "auto":
         strategy = "broadcast" if params.m // 8 <= limit else "join"
     valid = usable_key(key)
     if strategy == "broadcast":
-        if bloom.probe is None:
-            bloom.probe = _broadcast_check(df.sparkSession, packed_filter(bloom, limit))
-        check = bloom.probe
+        if membership.probe is None:
+            membership.probe = _broadcast_check(df.sparkSession, packed_filter(membership, limit))
+        check = membership.probe
         pos = hash_positions(key, params.m, params.k, params.family, params.seed_multiplier)
         return df.withColumn(out, F.when(valid, check(pos)))
     if strategy != "join":
@@ -304,7 +304,7 @@ def might_contain(df: DataFrame, key: str, bloom: BloomFilter, out: str = "maybe
         .withColumn("word", F.shiftright("pos", 5)))
     hit = F.call_function("shiftright", F.col("bits"), (F.col("pos") % 32).cast("int")) \
         .bitwiseAND(F.lit(1)) == 1
-    verdict = (exploded.join(bloom.words, "word", "left")
+    verdict = (exploded.join(membership.words, "word", "left")
                .groupBy("_k")
                .agg(F.bool_and(F.coalesce(hit, F.lit(False))).alias("_maybe")))
     joined = df.join(verdict, df[key] == verdict["_k"], "left")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyspace.functions.sizing import DEFAULT_FPR, FilterParams, size_filter
 from keyspace.functions.text import normalize
-from keyspace.operators import bloom, lookup
+from keyspace.operators import membership, lookup
 from keyspace.operators.registry import registry_dedup
 
 
@@ -30,14 +30,14 @@ class RegistryIndex:
     """One snapshot of registry keys with the filter built from exactly those keys."""
 
     keys: DataFrame  # column ``key``, distinct, non-empty
-    bloom: bloom.BloomFilter
+    membership: membership.MembershipFilter
 
     @property
     def params(self) -> FilterParams:
-        return self.bloom.params
+        return self.membership.params
 
 
-def index_keys(keys: DataFrame, fpr: float = DEFAULT_FPR, family: str | None = None,
+def index_keys(keys: DataFrame, fpr: float = DEFAULT_FPR, family: str = "seeded32",
                n: int | None = None) -> RegistryIndex:
     """Size and build the filter for a table of distinct keys (column ``key``).
 
@@ -47,15 +47,15 @@ def index_keys(keys: DataFrame, fpr: float = DEFAULT_FPR, family: str | None = N
     if n is None:
         n = keys.count()
     params = size_filter(n, fpr, family)
-    filt = bloom.build_filter(keys, "key", params)
+    filt = membership.build_filter(keys, "key", params)
     blocks = filt.blocks
     if blocks is not None:
         blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        words = bloom.words_from_blocks(blocks)
+        words = membership.words_from_blocks(blocks)
     else:
         words = filt.words
     words = words.persist(StorageLevel.MEMORY_AND_DISK)
-    return RegistryIndex(keys, bloom.BloomFilter(params, words, blocks))
+    return RegistryIndex(keys, membership.MembershipFilter(params, words, blocks))
 
 
 def index_registry(taken: DataFrame, fpr: float = DEFAULT_FPR) -> RegistryIndex:
@@ -66,7 +66,7 @@ def index_registry(taken: DataFrame, fpr: float = DEFAULT_FPR) -> RegistryIndex:
 def screen_keys(df: DataFrame, index: RegistryIndex, key: str = "key",
                 strategy: str = "auto") -> DataFrame:
     """Add ``maybe_taken`` for an existing key column, from the filter alone."""
-    return bloom.might_contain(df, key, index.bloom, "maybe_taken", strategy)
+    return membership.might_contain(df, key, index.membership, "maybe_taken", strategy)
 
 
 def screen(probes: DataFrame, index: RegistryIndex, text: str = "text",
@@ -76,18 +76,21 @@ def screen(probes: DataFrame, index: RegistryIndex, text: str = "text",
 
 
 def check_keys(df: DataFrame, index: RegistryIndex, key: str = "key", suggestions: int = 10,
-               strategy: str = "auto") -> DataFrame:
+               strategy: str = "auto", held: list[DataFrame] | None = None) -> DataFrame:
     """Add ``maybe_taken, taken, status, suggestions`` for an existing key column.
 
     ``status`` is ``available`` (filter miss), ``false_positive`` (filter hit,
     not registered) or ``taken``; ``suggestions`` are the first registry keys
     starting with the key, for rows the filter passes, and an empty list for
-    available rows.  Null or empty keys get nulls throughout.
+    available rows.  Null or empty keys get nulls throughout.  Cached frames are added
+    to ``held``; a long-running caller frees them once the result is stored.
     """
     screened = screen_keys(df, index, key, strategy).persist(StorageLevel.MEMORY_AND_DISK)
     passed = lookup.distinct_keys(screened.where(F.col("maybe_taken")), key) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     n_passed = passed.count()
+    if held is not None:
+        held += [screened, passed]
     taken = lookup.exact_membership(passed, index.keys, "_taken")
     sugg = lookup.prefix_suggestions(passed, index.keys, suggestions, n_passed)
     per_key = taken.join(sugg, "key").withColumnRenamed("key", "_pk")
@@ -110,7 +113,8 @@ def check_keys(df: DataFrame, index: RegistryIndex, key: str = "key", suggestion
 
 
 def check_availability(probes: DataFrame, index: RegistryIndex, text: str = "text",
-                       suggestions: int = 10, strategy: str = "auto") -> DataFrame:
+                       suggestions: int = 10, strategy: str = "auto",
+                       held: list[DataFrame] | None = None) -> DataFrame:
     """Normalize ``text`` into ``key`` and give every probe row its verdict (``check_keys``)."""
     return check_keys(probes.withColumn("key", normalize(text)), index, "key", suggestions,
-                      strategy)
+                      strategy, held)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyspace.functions.sizing import DEFAULT_FPR
 from keyspace.functions.text import normalize_tokens
-from keyspace.operators import bloom, candidates as cand
+from keyspace.operators import membership, candidates as cand
 from keyspace.operators.sampling import capped_merge
 from keyspace.plans.availability import index_keys
 from keyspace.plans.filters import index_record
@@ -135,7 +135,7 @@ def offline_index_build(spark: SparkSession, folder: str, out: str | None = None
     keys = index_store.read_sorted_keys(spark, f"{out}/registry", "username") \
         .select(F.col("username").alias("key"))
     index = index_keys(keys, fpr, n=counts["final"])
-    index_store.write_words(index.bloom.words, f"{out}/words")
-    index_store.write_blocks(bloom.export_filter(spark, index.bloom), f"{out}/blocks")
+    index_store.write_words(index.membership.words, f"{out}/words")
+    index_store.write_blocks(membership.export_filter(spark, index.membership), f"{out}/blocks")
     index_store.write_meta(spark, index.params, f"{out}/meta")
     return index_record(spark, out)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyspace.functions.text import normalize, usable_key
-from keyspace.operators import bloom, lookup
+from keyspace.operators import membership, lookup
 from keyspace.plans.availability import (BROADCAST_VERDICT_KEYS, check_availability, check_keys,
                                          index_keys)
 from keyspace.plans.customers import customer_status_counts
@@ -119,7 +119,7 @@ def _absent_screen(spark: SparkSession, folder: str):
     index = index_keys(reg)
     keys = lookup.distinct_keys(keyed_probes(spark, folder), "key")
     absent = keys.join(reg, "key", "left_anti")
-    probed = bloom.might_contain(absent, "key", index.bloom, "maybe")
+    probed = membership.might_contain(absent, "key", index.membership, "maybe")
     stats = probed.agg(F.count(F.lit(1)).alias("absent_keys"),
                        F.count_if("maybe").alias("false_positives"))
     rate = F.try_divide(F.col("false_positives").cast("double"), F.col("absent_keys"))

@@ -15,7 +15,7 @@ from keyspace.functions.hashing import MAX_BITS_32, positions
 from keyspace.functions.sizing import DEFAULT_FPR, FilterParams, size_filter, sizing_columns
 from keyspace.functions.text import normalize
 from keyspace.functions.timeutil import utc_instant
-from keyspace.operators import bloom
+from keyspace.operators import membership
 from keyspace.operators.sampling import hash_order
 from keyspace.plans.availability import index_keys, screen
 from keyspace.plans.registry import registry
@@ -45,7 +45,7 @@ s AS (
 SELECT plan_id, valid, m,
        CASE WHEN valid THEN CAST(greatest(1, round_even(m / n * ln(2), 0)) AS INTEGER) END AS k,
        CASE WHEN valid THEN m // 8 END AS bytes,
-       CASE WHEN valid THEN pow(1 - exp(-greatest(1, round_even(m / n * ln(2), 0)) * n / m),
+       CASE WHEN m = 0 THEN 1.0 WHEN valid THEN pow(1 - exp(-greatest(1, round_even(m / n * ln(2), 0)) * n / m),
                                 greatest(1, round_even(m / n * ln(2), 0))) END AS fpr,
        CASE WHEN valid THEN m <= 4294967296 END AS fits_32bit
 FROM s
@@ -73,7 +73,7 @@ def filter_sizing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_words(spark: SparkSession, folder: str) -> DataFrame:
-    return registry_index(spark, folder).bloom.words
+    return registry_index(spark, folder).membership.words
 
 
 def filter_membership(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,7 @@ def filter_membership(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_byte_export(spark: SparkSession, folder: str) -> DataFrame:
     index = registry_index(spark, folder)
-    return bloom.export_filter(spark, index.bloom)
+    return membership.export_filter(spark, index.membership)
 
 
 def filter_bytes_round_trip(spark: SparkSession, folder: str, out: str | None = None
@@ -93,16 +93,16 @@ def filter_bytes_round_trip(spark: SparkSession, folder: str, out: str | None =
     """Store byte blocks and metadata, read both back and rebuild the word table."""
     out = out or run_folder(spark, "filter-bytes")
     index = registry_index(spark, folder)
-    index_store.write_blocks(bloom.export_filter(spark, index.bloom), f"{out}/blocks")
+    index_store.write_blocks(membership.export_filter(spark, index.membership), f"{out}/blocks")
     index_store.write_meta(spark, index.params, f"{out}/meta")
     params = index_store.read_meta(spark, f"{out}/meta")
-    return bloom.blocks_to_words(index_store.read_blocks(spark, f"{out}/blocks"), params.m)
+    return membership.blocks_to_words(index_store.read_blocks(spark, f"{out}/blocks"), params.m)
 
 
 def no_false_negative_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Probe every key of R against F: ``keys_checked, false_negatives`` (must be 0)."""
     index = registry_index(spark, folder)
-    probed = bloom.might_contain(index.keys, "key", index.bloom, "maybe")
+    probed = membership.might_contain(index.keys, "key", index.membership, "maybe")
     return probed.agg(F.count(F.lit(1)).alias("keys_checked"),
                       F.count_if(~F.col("maybe")).alias("false_negatives"))
 
@@ -114,35 +114,35 @@ def filter_incremental_add(spark: SparkSession, folder: str, out: str | None = N
     reg = registry(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     params = size_filter(reg.count(), DEFAULT_FPR)
     old = F.col("first_registered_at") < utc_instant(INCREMENTAL_CUTOFF)
-    base = bloom.build_words(reg.where(old), "key", params)
+    base = membership.build_words(reg.where(old), "key", params)
     index_store.write_words(base, f"{out}/base")
     index_store.write_meta(spark, params, f"{out}/meta")
     stored = index_store.read_words(spark, f"{out}/base")
-    added = bloom.build_words(reg.where(~old), "key", params)
+    added = membership.build_words(reg.where(~old), "key", params)
     return add_to_filter(stored, added)
 
 
 def add_to_filter(stored: DataFrame, added: DataFrame) -> DataFrame:
     """Set the bits of ``added`` in ``stored``; no bit is ever cleared."""
-    return bloom.union_words(stored, added)
+    return membership.union_words(stored, added)
 
 
 def filter_shard_union(spark: SparkSession, folder: str, shards: int = SHARDS) -> DataFrame:
     """Build one filter per ``name_id mod shards`` shard and OR them together."""
     reg = registry(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     params = size_filter(reg.count(), DEFAULT_FPR)
-    parts = [bloom.build_words(reg.where(F.pmod("name_id", F.lit(shards)) == s), "key", params)
+    parts = [membership.build_words(reg.where(F.pmod("name_id", F.lit(shards)) == s), "key", params)
              for s in range(shards)]
-    return bloom.union_words(*parts)
+    return membership.union_words(*parts)
 
 
 def filter_cardinality_estimate(spark: SparkSession, folder: str) -> DataFrame:
     index = registry_index(spark, folder)
     m, k = index.params.m, index.params.k
-    stats = index.bloom.words.agg(bloom.bits_set(index.bloom.words).alias("bits_set"))
+    stats = index.membership.words.agg(membership.bits_set(index.membership.words).alias("bits_set"))
     return stats.select(F.lit(m).cast("long").alias("m"), F.lit(k).cast("int").alias("k"),
                         "bits_set",
-                        bloom.cardinality_estimate(F.col("bits_set"), m, k).alias("estimated_keys"),
+                        membership.cardinality_estimate(F.col("bits_set"), m, k).alias("estimated_keys"),
                         F.lit(index.params.n).cast("long").alias("true_keys"))
 
 
@@ -150,7 +150,7 @@ def index_from_registry(spark: SparkSession, folder: str, out: str | None = None
     """Build the index of R, store words, byte blocks and metadata (last); return its record."""
     out = out or run_folder(spark, "index")
     index = registry_index(spark, folder)
-    index_store.write_filter(spark, index.bloom, out, export_bytes=True)
+    index_store.write_filter(spark, index.membership, out, export_bytes=True)
     return index_record(spark, out)
 
 
@@ -159,7 +159,7 @@ def index_record(spark: SparkSession, folder: str) -> DataFrame:
     params = index_store.read_meta(spark, f"{folder}/meta")
     words = index_store.read_words(spark, f"{folder}/words")
     meta = index_store.meta_frame(spark, params).first()
-    return words.agg(bloom.bits_set(words).alias("bits_set")).select(
+    return words.agg(membership.bits_set(words).alias("bits_set")).select(
         F.lit(meta["m"]).cast("long").alias("m"), F.lit(meta["k"]).cast("int").alias("k"),
         F.lit(meta["n"]).cast("long").alias("n"),
         F.lit(meta["seed_multiplier"]).cast("long").alias("seed_multiplier"),
@@ -170,10 +170,10 @@ def index_reload_probe(spark: SparkSession, folder: str, out: str | None = None)
     """Store the filter, then probe every check against the stored copy only."""
     out = out or run_folder(spark, "index-reload")
     index = registry_index(spark, folder)
-    index_store.write_filter(spark, index.bloom, out, export_bytes=False)
+    index_store.write_filter(spark, index.membership, out, export_bytes=False)
     loaded = index_store.read_filter(spark, out)
     probes = read_table(spark, folder, "probes").withColumn("key", normalize("text"))
-    return bloom.might_contain(probes, "key", loaded, "maybe_taken") \
+    return membership.might_contain(probes, "key", loaded, "maybe_taken") \
         .select("probe_id", "key", "maybe_taken")
 
 
@@ -183,7 +183,7 @@ def stale_filter_misses(spark: SparkSession, folder: str) -> DataFrame:
     old = F.col("first_registered_at") < utc_instant(STALE_CUTOFF)
     snapshot = index_keys(reg.where(old).select("key"))
     newer = reg.where(~old).select("key", "first_registered_at")
-    probed = bloom.might_contain(newer, "key", snapshot.bloom, "maybe")
+    probed = membership.might_contain(newer, "key", snapshot.membership, "maybe")
     return probed.where(~F.col("maybe")).select("key", "first_registered_at")
 
 
@@ -195,7 +195,7 @@ def holdout_fpr_check(spark: SparkSession, folder: str) -> DataFrame:
     kept = keys.where(~F.col("held")).select("key")
     held = keys.where("held").select("key")
     index = index_keys(kept)
-    probed = bloom.might_contain(held, "key", index.bloom, "maybe")
+    probed = membership.might_contain(held, "key", index.membership, "maybe")
     p = index.params
     t = p.theoretical_fpr
     stats = probed.agg(F.count(F.lit(1)).alias("held_out"),
@@ -226,14 +226,14 @@ def large_filter_64bit(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for row in plan_rows:
         params = FilterParams(m=row["m"], k=row["k"], n=n_keys, family="xxhash64")
-        filt = bloom.build_filter(reg, "key", params)
+        filt = membership.build_filter(reg, "key", params)
         filt.words.persist(StorageLevel.MEMORY_AND_DISK)
-        audit = bloom.might_contain(reg, "key", filt, "maybe", strategy="join") \
+        audit = membership.might_contain(reg, "key", filt, "maybe", strategy="join") \
             .agg(F.count_if(~F.col("maybe")).alias("false_negatives")).first()
-        checks = bloom.might_contain(probes, "key", filt, "maybe", strategy="join") \
+        checks = membership.might_contain(probes, "key", filt, "maybe", strategy="join") \
             .agg(F.count_if(F.col("maybe").isNotNull()).alias("checked"),
                  F.count_if("maybe").alias("passed")).first()
-        bits = filt.words.agg(bloom.bits_set(filt.words).alias("bits_set")).first()
+        bits = filt.words.agg(membership.bits_set(filt.words).alias("bits_set")).first()
         rows.append((row["plan_id"], params.m, params.k, params.family, n_keys,
                      bits["bits_set"], audit["false_negatives"], checks["checked"],
                      checks["passed"], params.m > MAX_BITS_32))
@@ -254,10 +254,10 @@ def byte_filter_probe(spark: SparkSession, folder: str, out: str | None = None)
     """
     out = out or run_folder(spark, "byte-probe")
     index = registry_index(spark, folder)
-    index_store.write_blocks(bloom.export_filter(spark, index.bloom), f"{out}/blocks")
+    index_store.write_blocks(membership.export_filter(spark, index.membership), f"{out}/blocks")
     index_store.write_meta(spark, index.params, f"{out}/meta")
     params = index_store.read_meta(spark, f"{out}/meta")
-    client = bloom.from_blocks(params, index_store.read_blocks(spark, f"{out}/blocks"))
+    client = membership.from_blocks(params, index_store.read_blocks(spark, f"{out}/blocks"))
     probes = read_table(spark, folder, "probes").withColumn("key", normalize("text"))
-    return bloom.might_contain(probes, "key", client, "maybe_taken", strategy="broadcast") \
+    return membership.might_contain(probes, "key", client, "maybe_taken", strategy="broadcast") \
         .select("probe_id", "key", "maybe_taken")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyspace.functions.sizing import FilterParams, theoretical_fpr
-from keyspace.operators import bloom
+from keyspace.operators import membership
 
 ROW_GROUP_ROWS = 50_000
 # Rows per registry file; the range partitioner cuts the keys into this many.
@@ -114,19 +114,19 @@ def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BLOCKS_SCHEMA).parquet(path)
 
 
-def write_filter(spark: SparkSession, filt: bloom.BloomFilter, folder: str,
+def write_filter(spark: SparkSession, filt: membership.MembershipFilter, folder: str,
                  export_bytes: bool = True) -> None:
     """Store words, optionally byte blocks, and metadata last."""
     write_words(filt.words, f"{folder}/words")
     if export_bytes:
-        write_blocks(bloom.export_filter(spark, filt), f"{folder}/blocks")
+        write_blocks(membership.export_filter(spark, filt), f"{folder}/blocks")
     write_meta(spark, filt.params, f"{folder}/meta")
 
 
-def read_filter(spark: SparkSession, folder: str) -> bloom.BloomFilter:
+def read_filter(spark: SparkSession, folder: str) -> membership.MembershipFilter:
     """Load a stored filter: metadata first, then its words."""
     params = read_meta(spark, f"{folder}/meta")
-    return bloom.BloomFilter(params, read_words(spark, f"{folder}/words"))
+    return membership.MembershipFilter(params, read_words(spark, f"{folder}/words"))
 
 
 def point_lookup(spark: SparkSession, path: str, key: str, column: str = "key") -> DataFrame:

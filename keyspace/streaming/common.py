@@ -56,14 +56,19 @@ def end_input(spark: SparkSession, folder: str, schema: T.StructType, ts_cols: l
     row.write.mode("append").parquet(folder)
 
 
-def batch_writer(out: str, fn: Callable[[DataFrame, int], DataFrame] | None = None
+def batch_writer(out: str, fn: Callable[[DataFrame, list], DataFrame] | None = None
                  ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing ``fn(batch)`` to ``out/batch_id=N`` idempotently."""
+    """A ``foreachBatch`` function writing ``fn(batch, held)`` to ``out/batch_id=N`` idempotently.
+
+    Frames that ``fn`` caches and adds to ``held`` are freed after the write."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        result = fn(batch, batch_id) if fn else batch
+        held: list[DataFrame] = []
+        result = fn(batch, held) if fn else batch
         result.write.mode("overwrite").option("compression", "zstd") \
             .parquet(f"{out}/batch_id={batch_id}")
+        for frame in held:
+            frame.unpersist()
 
     return write
 

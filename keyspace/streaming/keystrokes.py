@@ -8,7 +8,8 @@ left out of the live check: they neither close nor extend a burst.
 
 Settled values come from Spark's own stateful operators: a watermark on
 event time (delay above the lateness limit, so no on-time row is ever
-dropped), ``dropDuplicatesWithinWatermark`` on ``event_id`` so each event
+dropped; times far ahead of the server's clock count as their arrival, so one
+client's wrong clock cannot make others late), ``dropDuplicatesWithinWatermark`` on ``event_id`` so each event
 counts once across batches, and a ``session_window`` of the debounce gap
 whose last event is the settled value.  Each window is emitted once, when the
 watermark passes it.
@@ -32,7 +33,8 @@ from keyspace.streaming.common import (batch_writer, control_stream, end_input,
                                        read_batches, run_available)
 
 GAP = "300 milliseconds"
-WATERMARK = "15 minutes"
+# An event may be typed ten minutes before its arrival and stamped ten minutes after it.
+WATERMARK = "25 minutes"
 
 SETTLED_SCHEMA = T.StructType([
     T.StructField("session_id", T.LongType()),
@@ -68,16 +70,20 @@ def keystroke_source(spark: SparkSession, path: str, control: str,
 
 def settled_values(raw: DataFrame, gap: str = GAP, watermark: str = WATERMARK) -> DataFrame:
     """Stream of settled values ``session_id, event_id, ts, text`` of on-time events."""
-    watched = raw.withWatermark("ts", watermark)
-    # One predicate over ts keeps this filter above the watermark, so the
+    ahead = F.unix_micros("ts") - F.unix_micros("received_at") > LATE_AFTER_US
+    clock = F.when(ahead, F.col("received_at")).otherwise(F.col("ts"))
+    watched = raw.withColumn("clock", clock).withWatermark("clock", watermark)
+    # One predicate over the clock keeps this filter above the watermark, so the
     # punctuation row still moves event time before it is dropped here.
     # Copies without text are dropped before de-duplication, so a copy that
     # lost its text never hides the event.
-    real = F.when(F.col("ts").isNotNull(),
+    real = F.when(F.col("clock").isNotNull(),
                   F.col("event_id").isNotNull() & F.col("text").isNotNull() & on_time())
     events = watched.where(real).dropDuplicatesWithinWatermark(["event_id"])
     last = F.max_by(F.struct("event_id", "ts", "text"), F.struct("ts", "event_id"))
-    bursts = events.groupBy("session_id", F.session_window("ts", gap)).agg(last.alias("last"))
+    # Each event stamped far ahead is a burst of its own.
+    bursts = events.groupBy("session_id", F.when(ahead, F.col("ts")).alias("ahead"),
+                            F.session_window("clock", gap)).agg(last.alias("last"))
     return bursts.select("session_id", "last.event_id", "last.ts", "last.text")
 
 
@@ -154,9 +160,9 @@ def debounce_stream(spark: SparkSession, path: str, folder: str,
 def check_settled(index: RegistryIndex, suggestions: int = 10):
     """``foreachBatch`` body: verdicts of a batch of settled values."""
 
-    def fn(batch: DataFrame, batch_id: int) -> DataFrame:
+    def fn(batch: DataFrame, held: list[DataFrame]) -> DataFrame:
         keyed = batch.withColumn("key", normalize("text"))
-        return check_keys(keyed, index, "key", suggestions) \
+        return check_keys(keyed, index, "key", suggestions, held=held) \
             .select(*[f.name for f in VERDICT_SCHEMA.fields])
 
     return fn
@@ -183,11 +189,13 @@ def availability_stream(spark: SparkSession, path: str, folder: str, index: Regi
         part = f"{folder}/settled/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(part)
         stored = spark.read.schema(SETTLED_SCHEMA).parquet(part)
-        verdicts = check(stored, batch_id).persist()
+        held: list[DataFrame] = []
+        verdicts = check(stored, held).persist()
         verdicts.write.mode("overwrite").parquet(f"{folder}/verdicts/batch_id={batch_id}")
         hourly_counts(verdicts).write.mode("overwrite") \
             .parquet(f"{folder}/hourly/batch_id={batch_id}")
-        verdicts.unpersist()
+        for frame in (verdicts, *held):
+            frame.unpersist()
 
     writer = (settled_values(raw).writeStream.outputMode("append").foreachBatch(process)
               .option("checkpointLocation", f"{folder}/checkpoints/verdicts"))

@@ -26,8 +26,9 @@ VERDICT_SCHEMA = T.StructType([
 
 
 def check_batch(index: RegistryIndex, suggestions: int = 10):
-    def fn(batch: DataFrame, batch_id: int) -> DataFrame:
-        return check_availability(batch.persist(), index, "text", suggestions) \
+    def fn(batch: DataFrame, held: list[DataFrame]) -> DataFrame:
+        held.append(batch.persist())
+        return check_availability(batch, index, "text", suggestions, held=held) \
             .select(*[f.name for f in VERDICT_SCHEMA.fields])
 
     return fn

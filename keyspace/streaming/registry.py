@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyspace.functions.sizing import DEFAULT_FPR, FilterParams, size_filter
-from keyspace.operators import bloom
+from keyspace.operators import membership
 from keyspace.operators.registry import dedup_keys, merge_registry_rows, with_keys
 from keyspace.sources import index_store
 from keyspace.sources.tables import TAKEN_NAMES
@@ -76,13 +76,13 @@ def upsert_batch(folder: str, params: FilterParams):
         keyed = with_keys(batch).select("key", "name_id", "registered_at")
         partial = dedup_keys(keyed).persist()
         partial.write.mode("overwrite").parquet(f"{folder}/registry/batch_id={batch_id}")
-        words = bloom.build_words(partial, "key", params)
+        words = membership.build_words(partial, "key", params)
         words.write.mode("overwrite").parquet(f"{folder}/words/batch_id={batch_id}")
         partial.unpersist()
         if (batch_id + 1) % COMPACT_EVERY == 0:
             merge_registry_rows(_parts(spark, folder, "registry", batch_id)).write \
                 .mode("overwrite").parquet(f"{folder}/base/registry/v={batch_id}")
-            bloom.union_words(_parts(spark, folder, "words", batch_id)).write \
+            membership.union_words(_parts(spark, folder, "words", batch_id)).write \
                 .mode("overwrite").parquet(f"{folder}/base/words/v={batch_id}")
 
     return process
@@ -109,14 +109,14 @@ def read_registry(spark: SparkSession, folder: str) -> DataFrame:
     return merge_registry_rows(_parts(spark, folder, "registry"))
 
 
-def read_filter(spark: SparkSession, folder: str) -> bloom.BloomFilter:
+def read_filter(spark: SparkSession, folder: str) -> membership.MembershipFilter:
     """The current filter: the OR of every stored batch's bits."""
     params = index_store.read_meta(spark, f"{folder}/meta")
-    return bloom.BloomFilter(params, bloom.union_words(_parts(spark, folder, "words")))
+    return membership.MembershipFilter(params, membership.union_words(_parts(spark, folder, "words")))
 
 
 def missing_from_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Registry keys the stored filter would call available (must be empty)."""
     filt = read_filter(spark, folder)
-    probed = bloom.might_contain(read_registry(spark, folder), "key", filt, "maybe")
+    probed = membership.might_contain(read_registry(spark, folder), "key", filt, "maybe")
     return probed.where(~F.col("maybe"))

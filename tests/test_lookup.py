@@ -42,16 +42,16 @@ def test_prefix_against_brute_force(spark, monkeypatch):
 
 def test_confirm_exact(spark):
     reg = frame(spark, ["ana", "bia"])
-    probes = spark.createDataFrame([(1, "ana"), (2, "ana"), (3, "caio"), (4, ""), (5, None)],
+    probes = spark.createDataFrame([(1, "ana"), (2, "ana"), (3, "caro"), (4, ""), (5, None)],
                                    "probe_id long, key string")
     got = {r["probe_id"]: r["taken"] for r in lookup.confirm_exact(probes, "key", reg).collect()}
     assert got == {1: True, 2: True, 3: False, 4: None, 5: None}
 
 
 def test_first_free_variant(spark):
-    reg = ["ana", "ana1", "ana2", "ana3", "ana5", "ana07", "bia", "bia2", "caio", "caio1",
-           "caio10", "caio2", "123", "1231"]
-    bases = ["ana", "bia", "caio", "123"]
+    reg = ["ana", "ana1", "ana2", "ana3", "ana5", "ana07", "bia", "bia2", "caro", "caro1",
+           "caro10", "caro2", "123", "1231"]
+    bases = ["ana", "bia", "caro", "123"]
     got = {r["key"]: (r["j"], r["variant"])
            for r in lookup.first_free_variant(frame(spark, bases), frame(spark, reg)).collect()}
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyspace.functions.sizing import FilterParams, size_filter
-from keyspace.operators import bloom
+from keyspace.operators import membership
 from keyspace.plans.availability import check_keys, index_keys
 from keyspace.sources import index_store
 
@@ -19,12 +19,12 @@ def keys_df(spark, keys):
 
 
 def test_tiny_filter_word_and_bytes(spark):
-    words = bloom.build_words(keys_df(spark, ["admin", "maria", "joao_silva42"]), "key", TINY)
+    words = membership.build_words(keys_df(spark, ["admin", "maria", "joao_silva42"]), "key", TINY)
     rows = words.collect()
     assert [(r["word"], r["bits"]) for r in rows] == [(0, 0xC3985DB1)]
-    pos = sorted(r["pos"] for r in bloom.set_bit_positions(words).collect())
+    pos = sorted(r["pos"] for r in membership.set_bit_positions(words).collect())
     assert pos == TINY_BITS
-    blocks = bloom.export_blocks(spark, words, TINY.m).collect()
+    blocks = membership.export_blocks(spark, words, TINY.m).collect()
     assert [(b["block"], bytes(b["bytes"])) for b in blocks] == [(0, bytes.fromhex("B15D98C3"))]
 
 
@@ -42,10 +42,10 @@ def test_tiny_verdicts(spark):
 def test_strategies_agree_and_no_false_negatives(spark):
     keys = keys_df(spark, [f"user{i}" for i in range(3000)])
     params = size_filter(3000)
-    filt = bloom.build_filter(keys, "key", params)
+    filt = membership.build_filter(keys, "key", params)
     probes = keys_df(spark, [f"user{i}" for i in range(0, 6000, 3)] + ["", None])
-    a = bloom.might_contain(probes, "key", filt, "m", "broadcast").collect()
-    b = bloom.might_contain(probes, "key", filt, "m", "join").collect()
+    a = membership.might_contain(probes, "key", filt, "m", "broadcast").collect()
+    b = membership.might_contain(probes, "key", filt, "m", "join").collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
     hits = {r["key"]: r["m"] for r in a}
     assert all(hits[f"user{i}"] for i in range(0, 3000, 3))
@@ -55,68 +55,68 @@ def test_strategies_agree_and_no_false_negatives(spark):
 def test_build_is_order_and_repeat_independent(spark):
     keys = [f"k{i}" for i in range(500)]
     params = size_filter(500)
-    one = bloom.build_words(keys_df(spark, keys), "key", params)
-    other = bloom.build_words(keys_df(spark, list(reversed(keys)) * 3).repartition(7),
+    one = membership.build_words(keys_df(spark, keys), "key", params)
+    other = membership.build_words(keys_df(spark, list(reversed(keys)) * 3).repartition(7),
                               "key", params)
     assert sorted(one.collect()) == sorted(other.collect())
 
 
 def test_blocks_round_trip_and_errors(spark, out_dir):
     params = FilterParams(m=100_000, k=7, n=1000)
-    words = bloom.build_words(keys_df(spark, [f"n{i}" for i in range(1000)]), "key", params)
-    blocks = bloom.export_blocks(spark, words, params.m)
+    words = membership.build_words(keys_df(spark, [f"n{i}" for i in range(1000)]), "key", params)
+    blocks = membership.export_blocks(spark, words, params.m)
     rows = blocks.orderBy("block").collect()
     assert len(rows) == 4 and sum(len(r["bytes"]) for r in rows) == params.m // 8
     index_store.write_blocks(blocks, f"{out_dir}/blocks")
-    back = bloom.blocks_to_words(index_store.read_blocks(spark, f"{out_dir}/blocks"), params.m)
+    back = membership.blocks_to_words(index_store.read_blocks(spark, f"{out_dir}/blocks"), params.m)
     assert sorted(back.collect()) == sorted(words.collect())
     with pytest.raises(ValueError):
-        bloom.blocks_to_words(blocks.where(F.col("block") != 1), params.m)
+        membership.blocks_to_words(blocks.where(F.col("block") != 1), params.m)
     with pytest.raises(ValueError):
-        bloom.blocks_to_words(blocks.withColumn("bytes", F.substring("bytes", 1, 100)), params.m)
+        membership.blocks_to_words(blocks.withColumn("bytes", F.substring("bytes", 1, 100)), params.m)
 
 
 def test_union_and_estimate(spark):
     params = size_filter(2000)
     df = keys_df(spark, [f"x{i}" for i in range(2000)]).withColumn("s", F.crc32("key") % 4)
-    parts = [bloom.build_words(df.where(F.col("s") == s), "key", params) for s in range(4)]
-    merged = bloom.union_words(*parts)
-    whole = bloom.build_words(df, "key", params)
+    parts = [membership.build_words(df.where(F.col("s") == s), "key", params) for s in range(4)]
+    merged = membership.union_words(*parts)
+    whole = membership.build_words(df, "key", params)
     assert sorted(merged.collect()) == sorted(whole.collect())
-    bits = whole.agg(bloom.bits_set(whole)).first()[0]
-    est = whole.agg(bloom.cardinality_estimate(bloom.bits_set(whole), params.m, params.k)).first()[0]
+    bits = whole.agg(membership.bits_set(whole)).first()[0]
+    est = whole.agg(membership.cardinality_estimate(membership.bits_set(whole), params.m, params.k)).first()[0]
     assert abs(est - 2000) / 2000 < 0.05 and 0 < bits < params.m
 
 
 def test_filter_store_round_trip(spark, out_dir):
-    index = index_keys(keys_df(spark, ["ana", "bia", "caio"]))
-    index_store.write_filter(spark, index.bloom, out_dir)
+    index = index_keys(keys_df(spark, ["ana", "bia", "caro"]))
+    index_store.write_filter(spark, index.membership, out_dir)
     loaded = index_store.read_filter(spark, out_dir)
     assert loaded.params == index.params
-    assert sorted(loaded.words.collect()) == sorted(index.bloom.words.collect())
+    assert sorted(loaded.words.collect()) == sorted(index.membership.words.collect())
 
 
 def test_block_and_word_layouts_agree(spark):
     keys = keys_df(spark, [f"user{i}" for i in range(4000)])
     params = size_filter(4000)
-    by_words = bloom.build_filter(keys, "key", params, layout="words")
-    by_blocks = bloom.build_filter(keys, "key", params, layout="blocks")
+    by_words = membership.build_filter(keys, "key", params, layout="words")
+    by_blocks = membership.build_filter(keys, "key", params, layout="blocks")
     assert by_words.blocks is None and by_blocks.blocks is not None
     assert sorted(by_words.words.collect()) == sorted(by_blocks.words.collect())
-    a = bloom.export_filter(spark, by_words).orderBy("block").collect()
-    b = bloom.export_filter(spark, by_blocks).orderBy("block").collect()
+    a = membership.export_filter(spark, by_words).orderBy("block").collect()
+    b = membership.export_filter(spark, by_blocks).orderBy("block").collect()
     assert a == b
-    assert bloom.is_dense(size_filter(10_000_000), 16)
-    assert not bloom.is_dense(size_filter(2_000_000_000), 10_000)
+    assert membership.is_dense(size_filter(10_000_000), 16)
+    assert not membership.is_dense(size_filter(2_000_000_000, family="xxhash64"), 10_000)
 
 
 def test_measured_rate_within_binomial_band(spark):
     import math
     n = 20_000
     params = size_filter(n)
-    filt = bloom.build_filter(keys_df(spark, [f"member{i}" for i in range(n)]), "key", params)
+    filt = membership.build_filter(keys_df(spark, [f"member{i}" for i in range(n)]), "key", params)
     absent = keys_df(spark, [f"other{i}" for i in range(50_000)])
-    probed = bloom.might_contain(absent, "key", filt, "maybe")
+    probed = membership.might_contain(absent, "key", filt, "maybe")
     rate = probed.agg(F.avg(F.col("maybe").cast("double"))).first()[0]
     t = params.theoretical_fpr
     assert abs(rate - t) <= 3 * math.sqrt(t * (1 - t) / 50_000)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from keyspace.functions.sizing import size_filter
-from keyspace.operators import bloom, lookup, sampling
+from keyspace.operators import membership, lookup, sampling
 from keyspace.operators.keystrokes import debounce
 from keyspace.sources import index_store
 
@@ -73,7 +73,7 @@ def test_large_cut_avoids_single_task_sort(spark, monkeypatch):
 
 def test_filter_build_combines_map_side(spark):
     params = size_filter(100_000)
-    words = bloom.build_filter(keys(spark, 100_000), "key", params, layout="words").words
+    words = membership.build_filter(keys(spark, 100_000), "key", params, layout="words").words
     assert "partial_bit_or" in plan(words)
 
 

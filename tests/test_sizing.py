@@ -43,4 +43,15 @@ def test_column_sizing_matches(spark):
 def test_zero_keys_is_an_error():
     with pytest.raises(ValueError):
         size_filter(0)
-    assert size_filter(2_300_000_000).family == "xxhash64"
+
+
+def test_large_and_empty_filters_must_be_asked_for(spark):
+    with pytest.raises(ValueError, match="xxhash64"):
+        size_filter(2_300_000_000)
+    assert size_filter(2_300_000_000, family="xxhash64").family == "xxhash64"
+    with pytest.raises(ValueError, match="no bits"):
+        size_filter(1, 0.99)
+    df = spark.createDataFrame([(1, 0.99), (1000, 0.01)], "n long, p double")
+    cols = sizing_columns(F.col("n"), F.col("p"))
+    loose, usual = df.select(*[c.alias(name) for name, c in cols.items()]).collect()
+    assert loose["valid"] and (loose["m"], loose["fpr"]) == (0, 1.0) and usual["m"] > 0

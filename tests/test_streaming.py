@@ -23,7 +23,7 @@ def made_up_keystrokes(seed: int = 11):
     rows, eid = [], 0
     for sid in range(1, 9):
         t = BASE_MS + sid * 1000
-        for name in ["ana", "bruno_lima", "caio"][: rng.randint(1, 3)]:
+        for name in ["ana", "bruno_lima", "caro"][: rng.randint(1, 3)]:
             typed = ""
             for ch in name:
                 typed += ch
@@ -91,7 +91,7 @@ def test_keystroke_checks_and_hourly_counts(spark, out_dir):
 
 def test_probe_stream_equals_batch(spark, out_dir):
     # Made-up checks, some repeated, blank or null.
-    texts = ["Ana", " ana", "caio", "", None, "bru", "ANA", "zé"] * 5
+    texts = ["Ana", " ana", "caro", "", None, "bru", "ANA", "zé"] * 5
     rows = [(i, t, BASE_MS + i, "web") for i, t in enumerate(texts)]
     src = f"{out_dir}/probes"
     write_parts(spark, rows, "probe_id long, text string, requested_at long, channel string",
@@ -107,7 +107,7 @@ def test_registry_upsert_restart(spark, out_dir, monkeypatch):
     monkeypatch.setattr(reg_stream, "COMPACT_EVERY", 3)
     rng = random.Random(2)
     # Made-up registrations: case and whitespace variants of a few names.
-    names = ["Ana", "ana", " ANA", "bia", "Bia", "caio", None, "", "dora"]
+    names = ["Ana", "ana", " ANA", "bia", "Bia", "caro", None, "", "dora"]
     rows = [(i, rng.choice(names), BASE_MS + rng.randint(0, 10**9), "signup")
             for i in range(300)]
     src = f"{out_dir}/taken"
@@ -123,3 +123,14 @@ def test_registry_upsert_restart(spark, out_dir, monkeypatch):
     assert sorted(got.collect()) == sorted(want.collect())
     assert reg_stream.missing_from_filter(spark, f"{out_dir}/run").count() == 0
     assert reg_stream._base_versions(spark, f"{out_dir}/run") == [2, 5]
+
+
+def test_a_wrong_client_clock_makes_no_other_event_late(spark, out_dir):
+    """Made-up log: one keystroke is stamped ten hours ahead, then another session types."""
+    src, hour = f"{out_dir}/src", 3_600_000
+    rows = [(1, 1, BASE_MS + 10 * hour, "ahead", BASE_MS), (2, 2, BASE_MS + 1000, "ana", BASE_MS + 1100),
+            (3, 3, BASE_MS + hour, "bia", BASE_MS + hour + 50)]
+    for row in rows:
+        write_parts(spark, [row], KS_RAW, src, 1, ["ts", "received_at"])
+        got = live.debounce_stream(spark, src, f"{out_dir}/run", finish=row is rows[-1])
+    assert sorted(r.text for r in got.collect()) == ["ahead", "ana", "bia"]
