@@ -1,7 +1,6 @@
 """Keystroke log operators: clean events, lateness, debounce and settled names.
 
-Rows with the same ``event_id`` are deliveries of one event: they agree on
-session, time and text and differ only in ``received_at``.  Every operator
+Rows with the same ``event_id`` are deliveries of one event.  Every operator
 here first reduces deliveries to one row per event with a plain aggregation,
 which Spark combines map-side.
 """
@@ -20,18 +19,11 @@ LATE_AFTER_US = 10 * 60 * 1_000_000
 
 
 def clean_events(keystrokes: DataFrame) -> DataFrame:
-    """One row per event: its first arrival, copy count and lateness flag.
-
-    Copies agree on session, time and text; should a copy lack the text, the
-    earliest copy that has one supplies it.
-    """
-    first = F.min(F.struct("received_at", "session_id", "ts"))
-    text = F.min(F.struct(F.col("text").isNull().alias("_missing"), "received_at", "text"))
-    ev = (keystrokes.groupBy("event_id")
-          .agg(first.alias("_f"), text.alias("_t"), F.count(F.lit(1)).alias("copies"))
-          .select(F.col("_f.session_id").alias("session_id"), "event_id",
-                  F.col("_f.ts").alias("ts"), F.col("_t.text").alias("text"),
-                  F.col("_f.received_at").alias("received_at"), "copies"))
+    """One row per event, with the values of its first delivery, its copy count and
+    lateness flag.  Later deliveries change nothing, even where they differ."""
+    first = F.min(F.struct("received_at", "session_id", "ts", "text"))
+    ev = (keystrokes.groupBy("event_id").agg(first.alias("_f"), F.count(F.lit(1)).alias("copies"))
+          .select("_f.session_id", "event_id", "_f.ts", "_f.text", "_f.received_at", "copies"))
     delay = F.unix_micros("received_at") - F.unix_micros("ts")
     return ev.withColumn("late", delay > LATE_AFTER_US)
 

@@ -36,6 +36,12 @@ class RegistryIndex:
     def params(self) -> FilterParams:
         return self.membership.params
 
+    def unpersist(self) -> None:
+        """Free the cached frames of an index that ``index_keys`` built."""
+        for frame in (self.keys, self.membership.words, self.membership.blocks):
+            if frame is not None:
+                frame.unpersist()
+
 
 def index_keys(keys: DataFrame, fpr: float = DEFAULT_FPR, family: str = "seeded32",
                n: int | None = None) -> RegistryIndex:

@@ -25,7 +25,7 @@ SESSION_SKETCH_LG_K = 16
 # they do not depend on a time zone setting.
 CLEAN_EVENTS_SQL = """
 SELECT arg_min(session_id, received_at) AS session_id, event_id, arg_min(ts, received_at) AS ts,
-       arg_min(text, received_at) FILTER (WHERE text IS NOT NULL) AS text, min(received_at) AS received_at, count(*) AS copies,
+       arg_min_null(text, received_at) AS text, min(received_at) AS received_at, count(*) AS copies,
        epoch_us(min(received_at)) - epoch_us(arg_min(ts, received_at)) > 600000000 AS late
 FROM keystrokes GROUP BY event_id
 """

@@ -6,10 +6,8 @@
 * Exactly-once table sinks: ``foreachBatch`` writers put each micro-batch in
   its own ``batch_id=N`` partition and overwrite it, so a batch replayed after
   a failure replaces its own output instead of adding to it.
-* End of input: a punctuation row far in the future advances event time, so
-  a stream that has reached the end of its input emits the windows still held
-  in state.  It is written to a control folder the job owns, and it closes
-  the stream for good.
+* State: streams that remember keys keep them in RocksDB, on disk, so that their
+  number is not bounded by executor memory.
 """
 
 from __future__ import annotations
@@ -22,7 +20,8 @@ from pyspark.sql import types as T
 
 from keyspace.sources.tables import check_schema
 
-END_OF_INPUT = "9999-12-31T00:00:00Z"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def exact_glob(path: str) -> str:
@@ -41,21 +40,6 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(exact_glob(path))
 
 
-def control_stream(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Stream of punctuation rows written by ``end_input`` into ``folder``."""
-    spark.createDataFrame([], schema).write.mode("append").parquet(folder)
-    return spark.readStream.schema(schema).parquet(folder)
-
-
-def end_input(spark: SparkSession, folder: str, schema: T.StructType, ts_cols: list[str]) -> None:
-    """Append one punctuation row: ``ts_cols`` at the end of time, every other column null."""
-    row = spark.range(1).select(*[
-        (F.lit(END_OF_INPUT).cast(f.dataType) if f.name in ts_cols
-         else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields])
-    row.write.mode("append").parquet(folder)
-
-
 def batch_writer(out: str, fn: Callable[[DataFrame, list], DataFrame] | None = None
                  ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing ``fn(batch, held)`` to ``out/batch_id=N`` idempotently.
@@ -78,11 +62,13 @@ def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFra
     return spark.read.parquet(out).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def run_available(*stream_writers) -> None:
-    """Start writers with an ``availableNow`` trigger side by side and wait for all."""
-    queries = [w.trigger(availableNow=True).start() for w in stream_writers]
-    for query in queries:
-        query.awaitTermination()
-    for query in queries:
-        if query.exception():
-            raise query.exception()
+def run_available(writer) -> None:
+    """Start a writer with an ``availableNow`` trigger and wait for its end."""
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        conf.set(STATE_STORE, before)
+    query.awaitTermination()

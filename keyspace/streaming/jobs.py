@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyspace.plans.availability import index_keys
+from keyspace.plans.availability import RegistryIndex, index_keys
 from keyspace.plans.registry import registry
 from keyspace.session import run_folder
+from keyspace.sources import index_store
 from keyspace.sources.tables import table_path
 from keyspace.streaming import keystrokes as live
 from keyspace.streaming import probes as probe_stream
@@ -21,7 +22,7 @@ from keyspace.streaming import registry as reg_stream
 KEYSTROKE_DEBOUNCE_STREAM_SQL = """
 WITH ev AS (
   SELECT arg_min(session_id, received_at) AS session_id, event_id, arg_min(ts, received_at) AS ts,
-         arg_min(text, received_at) FILTER (WHERE text IS NOT NULL) AS text, min(received_at) AS received_at
+         arg_min_null(text, received_at) AS text, min(received_at) AS received_at
   FROM keystrokes GROUP BY event_id
   HAVING epoch_us(min(received_at)) - epoch_us(arg_min(ts, received_at)) <= 600000000)
 SELECT session_id, event_id, ts, text FROM (
@@ -31,9 +32,17 @@ WHERE nxt IS NULL OR epoch_us(nxt) - epoch_us(ts) > 300000
 """
 
 
-def registry_snapshot(spark: SparkSession, folder: str):
-    """R and F built once from ``taken_names`` before a stream starts."""
-    return index_keys(registry(spark, folder).select("key"))
+def registry_snapshot(spark: SparkSession, folder: str, out: str) -> RegistryIndex:
+    """R and F of one run: built from ``taken_names`` at its first start and stored with it,
+    so that a restart answers from the same snapshot."""
+    stored = f"{out}/index"
+    if index_store.read_meta_if_stored(spark, f"{stored}/meta") is None:
+        built = index_keys(registry(spark, folder).select("key"))
+        built.keys.write.mode("overwrite").parquet(f"{stored}/keys")
+        index_store.write_filter(spark, built.membership, stored, export_bytes=False)
+        built.unpersist()
+    keys = spark.read.schema("key string").parquet(f"{stored}/keys")
+    return RegistryIndex(keys, index_store.read_filter(spark, stored))
 
 
 def keystroke_debounce_stream(spark: SparkSession, folder: str, out: str | None = None
@@ -45,23 +54,23 @@ def keystroke_debounce_stream(spark: SparkSession, folder: str, out: str | None
 def keystroke_availability_stream(spark: SparkSession, folder: str, out: str | None = None
                                   ) -> DataFrame:
     out = out or run_folder(spark, "keystroke-check")
-    live.availability_stream(spark, table_path(folder, "keystrokes"), out,
-                             registry_snapshot(spark, folder))
-    return live.read_verdicts(spark, out)
+    index = registry_snapshot(spark, folder, out)
+    live.availability_stream(spark, table_path(folder, "keystrokes"), out, index)
+    return live.read_verdicts(spark, out, index)
 
 
 def hourly_check_status_stream(spark: SparkSession, folder: str, out: str | None = None
                                ) -> DataFrame:
     out = out or run_folder(spark, "hourly-status")
-    live.availability_stream(spark, table_path(folder, "keystrokes"), out,
-                             registry_snapshot(spark, folder))
-    return live.read_hourly(spark, out)
+    index = registry_snapshot(spark, folder, out)
+    live.availability_stream(spark, table_path(folder, "keystrokes"), out, index)
+    return live.read_hourly(spark, out, index)
 
 
 def probe_stream_check(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or run_folder(spark, "probe-stream")
     return probe_stream.probe_stream(spark, table_path(folder, "probes"), out,
-                                     registry_snapshot(spark, folder))
+                                     registry_snapshot(spark, folder, out))
 
 
 def registry_stream_upsert(spark: SparkSession, folder: str, out: str | None = None

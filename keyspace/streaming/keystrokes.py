@@ -1,40 +1,39 @@
 """Live keystroke processing with Structured Streaming.
 
-The keystroke log arrives in arrival order.  An event (all deliveries of one
-``event_id``) is late when its first delivery comes more than ten minutes
-after it was typed; since deliveries arrive in ``received_at`` order, an
-event is on time exactly when one of its delivered rows is.  Late events are
-left out of the live check: they neither close nor extend a burst.
-
-Settled values come from Spark's own stateful operators: a watermark on
-event time (delay above the lateness limit, so no on-time row is ever
-dropped; times far ahead of the server's clock count as their arrival, so one
-client's wrong clock cannot make others late), ``dropDuplicatesWithinWatermark`` on ``event_id`` so each event
-counts once across batches, and a ``session_window`` of the debounce gap
-whose last event is the settled value.  Each window is emitted once, when the
-watermark passes it.
-
-Late events go to a quarantine table through a second query that remembers,
-per batch, which events it has seen; an event's first batch holds its first
-delivery, so its lateness is decided there.
+The keystroke log arrives in the order of the server's clock, ``received_at``.
+An event is all deliveries of one ``event_id`` and has the values of its first
+delivery; it is late when that came more than ten minutes after it was typed.
+Late events go to a quarantine table: they neither close nor extend a burst.
+
+Spark's state holds the first delivery of every event, so a delivery is known
+as a repeat however much later it comes.  RocksDB keeps that state on disk.
+Progress is the newest ``received_at`` of the log, never a client's clock: an
+on-time event still to come was typed at most ten minutes before it.  An older
+event has seen its successor or never will, and is decided.  The others are
+stored as the open events that the next micro-batch starts from; one stamped in
+the future stays open until the server's clock passes it.
+
+Nothing closes the stream.  Readers add the values on which open bursts stand at
+present, and a later run goes on from the same checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyspace.operators.keystrokes import LATE_AFTER_US
-from keyspace.plans.availability import RegistryIndex, check_keys
 from keyspace.functions.text import normalize
+from keyspace.operators.keystrokes import LATE_AFTER_US, debounce, late_events
+from keyspace.plans.availability import RegistryIndex, check_keys
 from keyspace.sources.tables import KEYSTROKES
-from keyspace.streaming.common import (batch_writer, control_stream, end_input, file_stream,
-                                       read_batches, run_available)
+from keyspace.streaming.common import file_stream, read_batches, run_available
 
-GAP = "300 milliseconds"
-# An event may be typed ten minutes before its arrival and stamped ten minutes after it.
-WATERMARK = "25 minutes"
+DEBOUNCE_US = 300_000
+# Files may reach the log this much out of order.
+DISORDER_US = 15 * 60 * 1_000_000
 
 SETTLED_SCHEMA = T.StructType([
     T.StructField("session_id", T.LongType()),
@@ -57,115 +56,118 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-def on_time(ts: str = "ts", received: str = "received_at") -> F.Column:
-    return F.unix_micros(received) - F.unix_micros(ts) <= LATE_AFTER_US
+def first_deliveries(raw: DataFrame) -> DataFrame:
+    """Stream of events with a new delivery: the values of the first one, and ``newest``
+    as the arrival of the last."""
+    first = F.min(F.struct("received_at", "session_id", "ts", "text")).alias("first")
+    return (raw.where("event_id is not null").groupBy("event_id")
+            .agg(first, F.max("received_at").alias("newest"))
+            .select("first.session_id", "event_id", "first.ts", "first.text",
+                    "first.received_at", "newest"))
 
 
-def keystroke_source(spark: SparkSession, path: str, control: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """The keystroke stream plus the job's own punctuation rows."""
-    raw = file_stream(spark, path, KEYSTROKES, max_files_per_trigger)
-    return raw.unionByName(control_stream(spark, control, KEYSTROKES))
-
-
-def settled_values(raw: DataFrame, gap: str = GAP, watermark: str = WATERMARK) -> DataFrame:
-    """Stream of settled values ``session_id, event_id, ts, text`` of on-time events."""
-    ahead = F.unix_micros("ts") - F.unix_micros("received_at") > LATE_AFTER_US
-    clock = F.when(ahead, F.col("received_at")).otherwise(F.col("ts"))
-    watched = raw.withColumn("clock", clock).withWatermark("clock", watermark)
-    # One predicate over the clock keeps this filter above the watermark, so the
-    # punctuation row still moves event time before it is dropped here.
-    # Copies without text are dropped before de-duplication, so a copy that
-    # lost its text never hides the event.
-    real = F.when(F.col("clock").isNotNull(),
-                  F.col("event_id").isNotNull() & F.col("text").isNotNull() & on_time())
-    events = watched.where(real).dropDuplicatesWithinWatermark(["event_id"])
-    last = F.max_by(F.struct("event_id", "ts", "text"), F.struct("ts", "event_id"))
-    # Each event stamped far ahead is a burst of its own.
-    bursts = events.groupBy("session_id", F.when(ahead, F.col("ts")).alias("ahead"),
-                            F.session_window("clock", gap)).agg(last.alias("last"))
-    return bursts.select("session_id", "last.event_id", "last.ts", "last.text")
-
-
-# Deliveries of one event arrive within this long of each other, so a batch
-# only needs the events first seen this recently to recognise copies.
-REDELIVERY_HORIZON_US = 60 * 60 * 1_000_000
-
-
-def quarantine_late(seen: str, out: str):
-    """``foreachBatch`` function storing late events and the events seen so far.
-
-    Each batch stores the events it saw first, plus one index row with its
-    arrival range; copies are recognised against the batches whose arrivals
-    fall within the redelivery horizon, so the work per batch stays bounded.
+def _reached(spark: SparkSession, folder: str, batch_id: int) -> int | None:
+    """Newest arrival, in microseconds, up to a finished batch."""
+    if batch_id < 0:
+        return None
+    return spark.read.schema("us long").parquet(f"{folder}/reached/batch_id={batch_id}").first()["us"]
+
+
+def _decided(reached: int | None) -> F.Column:
+    """Whether no later on-time event can follow an event within its gap."""
+    if reached is None:
+        return F.lit(False)
+    return F.col("ts") < F.timestamp_micros(
+        F.lit(reached - DISORDER_US - LATE_AFTER_US - DEBOUNCE_US))
+
+
+def _new_events(events: DataFrame, known: DataFrame) -> DataFrame:
+    return events.join(known.select("event_id"), "event_id", "left_anti").select(KEYSTROKES.names)
+
+
+def settle_batch(folder: str, publish: Callable[[DataFrame, int], None] | None = None
+                 ) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that decides all events no later one can change.
+
+    It stores the batch's new late events, the typed events it had to look at and
+    the settled values among them in partitions of its own, and its progress last; a repeated batch starts from the
+    same predecessor and replaces them.  ``publish`` is given the settled values.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(F.col("event_id").isNotNull())
-        first = (rows.groupBy("event_id")
-                 .agg(F.min(F.struct("received_at", "session_id", "ts", "text")).alias("_f"))
-                 .select("event_id", "_f.*"))
-        span = rows.agg(F.min(F.unix_micros("received_at")).alias("lo"),
-                        F.max(F.unix_micros("received_at")).alias("hi")).first()
-        index = spark.read.parquet(f"{seen}/index").where(F.col("batch_id") < batch_id)
-        if span["lo"] is not None:
-            index = index.where(F.col("hi") >= span["lo"] - REDELIVERY_HORIZON_US)
-        recent = [r["batch_id"] for r in index.select("batch_id").collect()]
-        if recent:
-            before = spark.read.parquet(*[f"{seen}/events/batch_id={b}" for b in recent])
-            first = first.join(before.select("event_id"), "event_id", "left_anti")
-        first = first.persist()
-        first.select("event_id").write.mode("overwrite") \
-            .parquet(f"{seen}/events/batch_id={batch_id}")
-        spark.createDataFrame([(span["lo"], span["hi"])], "lo long, hi long") \
-            .write.mode("overwrite").parquet(f"{seen}/index/batch_id={batch_id}")
-        late = first.where(~on_time()).select(
-            *[f.name for f in KEYSTROKES.fields],
-            F.floor((F.unix_micros("received_at") - F.unix_micros("ts")) / 1000).cast("long")
-            .alias("delay_ms"))
-        late.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        first.unpersist()
+        # Read the state once: the steps below would each evaluate the batch again.
+        batch.write.mode("overwrite").parquet(f"{folder}/delivered/batch_id={batch_id}")
+        touched = spark.read.schema(batch.schema).parquet(f"{folder}/delivered/batch_id={batch_id}")
+        before = _reached(spark, folder, batch_id - 1)
+        newest = touched.agg(F.max(F.unix_micros("newest")).alias("us")).first()["us"]
+        reached = max((us for us in (before, newest) if us is not None), default=None)
+        late = F.unix_micros("received_at") - F.unix_micros("ts") > LATE_AFTER_US
+        typed = touched.where(~late & F.col("text").isNotNull()).select(KEYSTROKES.names)
+        passed = touched.where(late)
+        if before is not None:
+            # Events that first arrived before this were decided or are still open.
+            recent = F.unix_micros("received_at") >= before - DISORDER_US
+            known = spark.read.schema(LATE_SCHEMA).parquet(f"{folder}/late") \
+                .where((F.col("batch_id") < batch_id) & (F.col("received_at") >= F.timestamp_micros(
+                    F.lit(before - DISORDER_US))))
+            passed = _new_events(passed.where(recent), known)
+            still_open = read_open(spark, folder, batch_id - 1)
+            typed = still_open.unionByName(_new_events(typed.where(recent), still_open))
+        late_events(passed.withColumn("late", F.lit(True))).select(LATE_SCHEMA.names) \
+            .write.mode("overwrite").parquet(f"{folder}/late/batch_id={batch_id}")
+
+        typed.write.mode("overwrite").parquet(f"{folder}/typed/batch_id={batch_id}")
+        typed = spark.read.schema(KEYSTROKES).parquet(f"{folder}/typed/batch_id={batch_id}")
+        part = f"{folder}/settled/batch_id={batch_id}"
+        debounce(typed, DEBOUNCE_US).where(_decided(reached)).select(SETTLED_SCHEMA.names) \
+            .write.mode("overwrite").parquet(part)
+        if publish:
+            publish(spark.read.schema(SETTLED_SCHEMA).parquet(part), batch_id)
+        spark.createDataFrame([(reached,)], "us long").coalesce(1) \
+            .write.mode("overwrite").parquet(f"{folder}/reached/batch_id={batch_id}")
 
     return process
 
 
-def start_quarantine(raw: DataFrame, folder: str):
-    spark = raw.sparkSession
-    spark.createDataFrame([], "lo long, hi long").write.mode("append") \
-        .parquet(f"{folder}/seen/index/batch_id=-1")
-    return (raw.writeStream.foreachBatch(quarantine_late(f"{folder}/seen", f"{folder}/late"))
-            .option("checkpointLocation", f"{folder}/checkpoints/quarantine"))
+def run_settling(spark: SparkSession, path: str, folder: str, max_files_per_trigger: int | None,
+                 publish: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Process what the log at ``path`` holds beyond the checkpoint in ``folder``."""
+    raw = file_stream(spark, path, KEYSTROKES, max_files_per_trigger)
+    run_available(first_deliveries(raw).writeStream.outputMode("update")
+                  .foreachBatch(settle_batch(folder, publish))
+                  .option("checkpointLocation", f"{folder}/checkpoints/settled"))
+
+
+def read_open(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """The events that were undecided after a batch."""
+    typed = spark.read.schema(KEYSTROKES).parquet(f"{folder}/typed/batch_id={batch_id}")
+    return typed.where(~_decided(_reached(spark, folder, batch_id)))
+
+
+def open_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Values on which the bursts stand that later keystrokes may still change."""
+    last = spark.read.parquet(f"{folder}/reached").agg(F.max("batch_id").alias("n")).first()["n"]
+    return debounce(read_open(spark, folder, last), DEBOUNCE_US).select(SETTLED_SCHEMA.names)
 
 
 def debounce_stream(spark: SparkSession, path: str, folder: str,
                     max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
     """Run the settled-value stream over ``path`` into ``folder``; return the settled rows.
 
-    With ``finish`` the input is closed afterwards, so the last bursts are
-    emitted as well.  Rerunning resumes from the checkpoints in ``folder``.
+    With ``finish`` they include the present values of bursts that are still open.
+    Rerunning resumes from the checkpoint in ``folder``.
     """
-    control = f"{folder}/control"
-    raw = keystroke_source(spark, path, control, max_files_per_trigger)
-    writer = (settled_values(raw).writeStream.outputMode("append")
-              .foreachBatch(batch_writer(f"{folder}/settled"))
-              .option("checkpointLocation", f"{folder}/checkpoints/settled"))
-    run_available(writer, start_quarantine(raw, folder))
-    if finish:
-        end_input(spark, control, KEYSTROKES, ["ts", "received_at"])
-        run_available(writer)
-    return read_batches(spark, f"{folder}/settled", SETTLED_SCHEMA)
+    run_settling(spark, path, folder, max_files_per_trigger)
+    settled = read_batches(spark, f"{folder}/settled", SETTLED_SCHEMA)
+    return settled.unionByName(open_values(spark, folder)) if finish else settled
 
 
-def check_settled(index: RegistryIndex, suggestions: int = 10):
-    """``foreachBatch`` body: verdicts of a batch of settled values."""
-
-    def fn(batch: DataFrame, held: list[DataFrame]) -> DataFrame:
-        keyed = batch.withColumn("key", normalize("text"))
-        return check_keys(keyed, index, "key", suggestions, held=held) \
-            .select(*[f.name for f in VERDICT_SCHEMA.fields])
-
-    return fn
+def check_settled(settled: DataFrame, index: RegistryIndex, suggestions: int = 10,
+                  held: list[DataFrame] | None = None) -> DataFrame:
+    """Verdicts of settled values; frames it caches are added to ``held``."""
+    keyed = settled.withColumn("key", normalize("text"))
+    return check_keys(keyed, index, "key", suggestions, held=held).select(VERDICT_SCHEMA.names)
 
 
 def hourly_counts(verdicts: DataFrame) -> DataFrame:
@@ -174,44 +176,35 @@ def hourly_counts(verdicts: DataFrame) -> DataFrame:
 
 
 def availability_stream(spark: SparkSession, path: str, folder: str, index: RegistryIndex,
-                        max_files_per_trigger: int | None = None, finish: bool = True) -> None:
+                        max_files_per_trigger: int | None = None) -> None:
     """Debounce the keystroke stream and check every settled value against ``index``.
 
     Each micro-batch writes its verdicts and its hourly status counts to its
     own batch partition, so a replayed batch overwrites instead of counting twice.
     """
-    control = f"{folder}/control"
-    raw = keystroke_source(spark, path, control, max_files_per_trigger)
-    check = check_settled(index)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        part = f"{folder}/settled/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(part)
-        stored = spark.read.schema(SETTLED_SCHEMA).parquet(part)
+    def publish(settled: DataFrame, batch_id: int) -> None:
         held: list[DataFrame] = []
-        verdicts = check(stored, held).persist()
+        verdicts = check_settled(settled, index, held=held).persist()
         verdicts.write.mode("overwrite").parquet(f"{folder}/verdicts/batch_id={batch_id}")
         hourly_counts(verdicts).write.mode("overwrite") \
             .parquet(f"{folder}/hourly/batch_id={batch_id}")
         for frame in (verdicts, *held):
             frame.unpersist()
 
-    writer = (settled_values(raw).writeStream.outputMode("append").foreachBatch(process)
-              .option("checkpointLocation", f"{folder}/checkpoints/verdicts"))
-    run_available(writer, start_quarantine(raw, folder))
-    if finish:
-        end_input(spark, control, KEYSTROKES, ["ts", "received_at"])
-        run_available(writer)
+    run_settling(spark, path, folder, max_files_per_trigger, publish)
 
 
-def read_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_batches(spark, f"{folder}/verdicts", VERDICT_SCHEMA)
+def read_verdicts(spark: SparkSession, folder: str, index: RegistryIndex) -> DataFrame:
+    """Stored verdicts, and those of the values on which open bursts stand."""
+    return read_batches(spark, f"{folder}/verdicts", VERDICT_SCHEMA).unionByName(
+        check_settled(open_values(spark, folder), index))
 
 
-def read_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly status counts: the per-batch partial counts summed."""
-    parts = read_batches(spark, f"{folder}/hourly", HOURLY_SCHEMA)
+def read_hourly(spark: SparkSession, folder: str, index: RegistryIndex) -> DataFrame:
+    """Hourly status counts: the per-batch counts, and those of open bursts, summed."""
+    parts = read_batches(spark, f"{folder}/hourly", HOURLY_SCHEMA).unionByName(
+        hourly_counts(check_settled(open_values(spark, folder), index)))
     return parts.groupBy("window_start", "status").agg(F.sum("checks").cast("long")
                                                        .alias("checks"))
 

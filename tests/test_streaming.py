@@ -10,6 +10,7 @@ from keyspace.operators import keystrokes as ks
 from keyspace.operators.registry import registry_dedup
 from keyspace.plans.availability import check_availability, index_keys
 from keyspace.sources.tables import KEYSTROKES, PROBES, TAKEN_NAMES
+from keyspace.streaming import jobs
 from keyspace.streaming import keystrokes as live
 from keyspace.streaming import probes as probe_stream
 from keyspace.streaming import registry as reg_stream
@@ -80,11 +81,11 @@ def test_keystroke_checks_and_hourly_counts(spark, out_dir):
     registry = spark.createDataFrame([("ana",), ("bruno",), ("bruno_lima",)], "key string")
     index = index_keys(registry)
     live.availability_stream(spark, src, f"{out_dir}/run", index, max_files_per_trigger=1)
-    verdicts = live.read_verdicts(spark, f"{out_dir}/run")
+    verdicts = live.read_verdicts(spark, f"{out_dir}/run", index)
     settled = ks.debounce(ks.clean_events(spark.read.schema(KEYSTROKES).parquet(src))
                           .where(~F.col("late")))
     assert verdicts.count() == settled.count() == verdicts.select("event_id").distinct().count()
-    hourly = live.read_hourly(spark, f"{out_dir}/run")
+    hourly = live.read_hourly(spark, f"{out_dir}/run", index)
     want = live.hourly_counts(verdicts)
     assert sorted(hourly.collect()) == sorted(want.collect())
 
@@ -125,12 +126,37 @@ def test_registry_upsert_restart(spark, out_dir, monkeypatch):
     assert reg_stream._base_versions(spark, f"{out_dir}/run") == [2, 5]
 
 
-def test_a_wrong_client_clock_makes_no_other_event_late(spark, out_dir):
-    """Made-up log: one keystroke is stamped ten hours ahead, then another session types."""
+def test_wrong_clocks_old_copies_and_new_files_lose_no_event(spark, out_dir):
+    """Made-up log, one file a run: a keystroke stamped ten hours ahead, a copy delivered
+    90 minutes later with another text, events after a finished run, one of them late."""
     src, hour = f"{out_dir}/src", 3_600_000
-    rows = [(1, 1, BASE_MS + 10 * hour, "ahead", BASE_MS), (2, 2, BASE_MS + 1000, "ana", BASE_MS + 1100),
-            (3, 3, BASE_MS + hour, "bia", BASE_MS + hour + 50)]
-    for row in rows:
-        write_parts(spark, [row], KS_RAW, src, 1, ["ts", "received_at"])
-        got = live.debounce_stream(spark, src, f"{out_dir}/run", finish=row is rows[-1])
-    assert sorted(r.text for r in got.collect()) == ["ahead", "ana", "bia"]
+    files = [
+        [(1, 1, BASE_MS + 10 * hour, "ahead", BASE_MS), (2, 2, BASE_MS + 1000, "ana", BASE_MS + 1100)],
+        [(2, 3, BASE_MS + 1200, "anab", BASE_MS + 2000), (4, 4, BASE_MS + 1200, None, BASE_MS + 2000)],
+        [(2, 2, BASE_MS + 1000, "other", BASE_MS + 3 * hour // 2), (4, 4, BASE_MS + 1200, "late text", BASE_MS + 3 * hour // 2)],
+        [(3, 5, BASE_MS + 2 * hour, "bia", BASE_MS + 2 * hour + 50), (3, 6, BASE_MS, "slow", BASE_MS + 2 * hour + 60)],
+        [(3, 6, BASE_MS, "slow", BASE_MS + 5 * hour), (1, 7, BASE_MS + 10 * hour + 200, "joined", BASE_MS + 10 * hour + 300)],
+    ]
+    for rows in files:
+        write_parts(spark, rows, KS_RAW, src, 1, ["ts", "received_at"])
+        got = live.debounce_stream(spark, src, f"{out_dir}/run")
+        events = ks.clean_events(spark.read.schema(KEYSTROKES).parquet(src))
+        want = ks.debounce(events.where("not late")).select(*got.columns)
+        assert sorted(got.collect()) == sorted(want.collect())
+    # The stamp ten hours ahead was waited for, and the next keystroke continued its burst.
+    assert sorted(r.text for r in got.collect()) == ["anab", "bia", "joined"]
+    assert [r.event_id for r in live.read_late(spark, f"{out_dir}/run").collect()] == [6]
+
+
+def test_restart_keeps_the_registry_snapshot(spark, out_dir):
+    """Made-up names and checks; a name registered between two runs stays available."""
+    tables, run = f"{out_dir}/tables", f"{out_dir}/run"
+    names = "name_id long, username string, registered_at long, origin string"
+    checks = "probe_id long, text string, requested_at long, channel string"
+    for number, name in enumerate(["ana", "bia"]):
+        write_parts(spark, [(number, name, BASE_MS, "signup")], names,
+                    f"{tables}/taken_names.parquet", 1, ["registered_at"])
+        write_parts(spark, [(number, "bia", BASE_MS, "web")], checks,
+                    f"{tables}/probes.parquet", 1, ["requested_at"])
+        got = jobs.probe_stream_check(spark, tables, run)
+    assert [r.taken for r in got.collect()] == [False, False]
