@@ -2,8 +2,9 @@
 
 A filter is a sparse table of 32-bit words ``(word long, bits long)``: bit ``p``
 of the filter is bit ``p mod 32`` of word ``p div 32``, and absent words are
-zero.  Building explodes every key into its ``k`` positions and ORs them per
-word, which Spark combines map-side before the shuffle; the result never
+zero.  Sparse filters explode every key into its ``k`` positions and OR them per
+word, which Spark combines map-side; for dense ones each task ORs its
+positions into 4 KiB blocks, and only those are shuffled.  The result never
 depends on key order, repeats or partitioning.
 
 Probing has two physical strategies:
@@ -20,6 +21,7 @@ Probing has two physical strategies:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyspace.functions.hashing import positions as hash_positions
+from keyspace.functions.hashing import seeded32_positions_np
 from keyspace.functions.sizing import FilterParams
 from keyspace.functions.text import usable_key
 
@@ -41,6 +44,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # at least this many positions per block on average: a dense bitmap is then
 # smaller than the word rows it replaces.
 DENSE_POSITIONS_PER_BLOCK = 256
+# Positions (8 bytes each) that a task gathers before it turns them into blocks.
+HELD_POSITIONS = 4_000_000
 
 
 @dataclass
@@ -77,11 +82,42 @@ def key_positions(keys: DataFrame, key: str, params: FilterParams) -> DataFrame:
                                              params.seed_multiplier)).alias("pos")))
 
 
-def positions_to_blocks(pos: DataFrame, pos_col: str = "pos") -> DataFrame:
-    """OR single bit positions into full 4 KiB bitmap blocks ``(block, bytes)``."""
-    p = F.col(pos_col)
-    return (pos.groupBy(F.floor(p / BLOCK_BITS).cast("long").alias("block"))
-            .agg(F.expr(f"bitmap_construct_agg({pos_col} % {BLOCK_BITS})").alias("bytes")))
+def _or_into_blocks(pos: np.ndarray) -> pa.RecordBatch:
+    """Positions as full bitmap blocks, one row per block with a set bit."""
+    pos = np.sort(pos)
+    byte, first = np.unique(pos >> 3, return_index=True)
+    bits = np.bitwise_or.reduceat((1 << (pos & 7)).astype(np.uint8), first)
+    ids, row = np.unique(byte // BLOCK_BYTES, return_inverse=True)
+    out = np.zeros((len(ids), BLOCK_BYTES), np.uint8)
+    out[row, byte % BLOCK_BYTES] = bits
+    return pa.record_batch([pa.array(ids, pa.int64()), pa.array([b.tobytes() for b in out], pa.binary())],
+                           ["block", "bytes"])
+
+
+def task_blocks(keys: DataFrame, key: str, params: FilterParams) -> DataFrame:
+    """Positions of all non-null keys, ORed by each task into blocks ``(block, bytes)``.
+
+    A task holds at most ``HELD_POSITIONS`` positions and then passes their blocks on,
+    so one block may come several times.
+    """
+    m, k, seed, seeded = params.m, params.k, params.seed_multiplier, params.family == "seeded32"
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            column = batch.column(0)
+            held.append(seeded32_positions_np(column, m, k, seed).ravel() if seeded
+                        else column.flatten().to_numpy())
+            n += len(held[-1])
+            if n >= HELD_POSITIONS:
+                yield _or_into_blocks(np.concatenate(held))
+                held, n = [], 0
+        if n:
+            yield _or_into_blocks(np.concatenate(held))
+
+    column = F.col(key) if seeded else hash_positions(key, m, k, params.family)
+    return keys.where(F.col(key).isNotNull()).select(column.alias("key")) \
+        .mapInArrow(build, "block long, bytes binary")
 
 
 def is_dense(params: FilterParams, tasks: int) -> bool:
@@ -100,13 +136,12 @@ def build_filter(keys: DataFrame, key: str, params: FilterParams,
     positions per block (a filter that is small next to its key count), and
     derives the word table from the blocks.  ``auto`` picks by that density.
     """
-    pos = key_positions(keys, key, params)
     if layout == "auto":
         tasks = keys.rdd.getNumPartitions()
         layout = "blocks" if is_dense(params, tasks) else "words"
     if layout == "words":
-        return MembershipFilter(params, positions_to_words(pos))
-    blocks = positions_to_blocks(pos)
+        return MembershipFilter(params, positions_to_words(key_positions(keys, key, params)))
+    blocks = task_blocks(keys, key, params).groupBy("block").agg(F.expr("bitmap_or_agg(bytes)").alias("bytes"))
     return MembershipFilter(params, words_from_blocks(blocks), blocks)
 
 

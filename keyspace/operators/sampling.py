@@ -13,6 +13,7 @@ bucket is ranked.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,7 +88,8 @@ def capped_merge(priority: DataFrame, bulk: DataFrame, target: int, column: str
     """
     n_priority = priority.count()
     n_bulk = bulk.count()
-    rest = exclude_keys(bulk, priority, column)
+    # Counted, ranked by hash and written: kept so that it is joined once.
+    rest = exclude_keys(bulk, priority, column).persist(StorageLevel.MEMORY_AND_DISK)
     n_rest = rest.count()
     room = max(0, target - n_priority)
     sampled = hash_cut(rest, column, room, n_rest)

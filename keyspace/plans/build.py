@@ -101,7 +101,9 @@ def capped_registry(spark: SparkSession, folder: str, target: int = TARGET_KEYS
     priority = cand.priority_keys(vocab, reserved(spark, folder)) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     bulk = cand.bulk_keys(vocab, suffixes(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
-    return capped_merge(priority, bulk, target)
+    merged = capped_merge(priority, bulk, target)
+    bulk.unpersist()
+    return merged
 
 
 def build_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
