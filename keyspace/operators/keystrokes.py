@@ -91,3 +91,22 @@ def arrival_lag_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFram
             .select("day", "events", F.col("_q")[0].cast("double").alias("p50_ms"),
                     F.col("_q")[1].cast("double").alias("p99_ms"),
                     F.col("_q")[2].cast("double").alias("p999_ms")))
+
+
+def search_outcomes(tries: DataFrame) -> DataFrame:
+    """Per session, how its search for a free name went.
+
+    ``tries`` holds ``session_id, event_id, ts, key, taken``.  The place of the first
+    free try is counted with a second aggregation, so no session is sorted in one task.
+    """
+    at = F.struct("ts", "event_id", "key")
+    sessions = tries.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("tries"), F.count_if("taken").alias("taken_tries"),
+        F.min("ts").alias("_start"), F.min(F.when(~F.col("taken"), at)).alias("_free"),
+        F.max_by(~F.col("taken"), F.struct("ts", "event_id")).alias("ended_free"))
+    upto = (tries.join(sessions.select("session_id", "_free"), "session_id").where(at <= F.col("_free"))
+            .groupBy("session_id").agg(F.count(F.lit(1)).alias("tries_to_free")))
+    waited = F.unix_micros("_free.ts") - F.unix_micros("_start")
+    return sessions.join(upto, "session_id", "left").select(
+        "session_id", "tries", "taken_tries", F.col("_free.key").alias("first_free_key"),
+        "tries_to_free", F.floor(waited / 1000).cast("long").alias("ms_to_free"), "ended_free")

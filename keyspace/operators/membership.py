@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -345,3 +345,16 @@ def might_contain(df: DataFrame, key: str, membership: MembershipFilter, out: st
     joined = df.join(verdict, df[key] == verdict["_k"], "left")
     return joined.withColumn(out, F.when(valid, F.coalesce("_maybe", F.lit(False)))) \
         .drop("_k", "_maybe")
+
+
+def newly_set_bits(keys: DataFrame, key: str, day: str, params: FilterParams) -> DataFrame:
+    """``day, word, bits``: the filter bits that each day's keys set first."""
+    pos = F.explode(hash_positions(key, params.m, params.k, params.family, params.seed_multiplier))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("pos") % 32).cast("int"))
+    daily = (keys.select(F.col(day).alias("day"), pos.alias("pos"))
+             .groupBy("day", F.shiftright("pos", 5).alias("word")).agg(F.bit_or(bit).alias("bits")))
+    earlier = Window.partitionBy("word").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.coalesce(F.bit_or("bits").over(earlier), F.lit(0))
+    new = daily.withColumn("_known", known)
+    return new.select("day", "word", F.col("bits").bitwiseAND(F.bitwise_not("_known")).alias("bits")) \
+        .where("bits != 0")

@@ -87,3 +87,25 @@ def reserved_collisions(reserved: DataFrame, registry: DataFrame) -> DataFrame:
              .agg(F.sort_array(F.collect_set("category")).alias("categories")))
     return (names.join(registry, names["name"] == registry["key"], "inner")
             .select("name", "categories", "name_id", "first_registered_at", "registrations"))
+
+
+def one_slip_apart(names: DataFrame, keys: DataFrame) -> DataFrame:
+    """Pairs of ``name`` and ``key`` that one typing slip separates: a character inserted,
+    deleted or replaced, or two different neighbours swapped.
+
+    Such a pair has a string in common once at most one character is left out of either,
+    so an equality join finds all candidates.  Other columns are kept.
+    """
+
+    def with_forms(df: DataFrame, text: str) -> DataFrame:
+        shorter = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.concat(
+            F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+        forms = F.array_distinct(F.concat(F.array(text), shorter))
+        return df.where(F.length(text) > 0).withColumn("_form", F.explode(forms))
+
+    swapped = F.exists(F.sequence(F.lit(1), F.length("name")), lambda i: F.col("key") == F.concat(
+        F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.lit(1)),
+        F.substring("name", i, F.lit(1)), F.substring("name", i + 2, F.length("name"))))
+    slip = (F.levenshtein("name", "key") == 1) | ((F.col("name") != F.col("key")) & swapped)
+    return (with_forms(names, "name").join(with_forms(keys, "key"), "_form").where(slip)
+            .drop("_form").dropDuplicates(["name", "key"]))

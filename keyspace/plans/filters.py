@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyspace.functions.hashing import MAX_BITS_32, positions
 from keyspace.functions.sizing import DEFAULT_FPR, FilterParams, size_filter, sizing_columns
 from keyspace.functions.text import normalize
-from keyspace.functions.timeutil import utc_instant
+from keyspace.functions.timeutil import utc_date, utc_instant
 from keyspace.operators import membership
 from keyspace.operators.sampling import hash_order
 from keyspace.plans.availability import index_keys, screen
@@ -261,3 +261,20 @@ def byte_filter_probe(spark: SparkSession, folder: str, out: str | None = None)
     probes = read_table(spark, folder, "probes").withColumn("key", normalize("text"))
     return membership.might_contain(probes, "key", client, "maybe_taken", strategy="broadcast") \
         .select("probe_id", "key", "maybe_taken")
+
+
+def filter_update_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the bits that each day's registrations newly set in the filter of R.
+
+    The feed is stored in order of days, so a filter on the day reads that day's part
+    alone, and with the parameters that probing needs.
+    """
+    out = out or run_folder(spark, "filter-feed")
+    reg = registry(spark, folder).select("key", utc_date("first_registered_at").alias("day")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    params = size_filter(reg.count())
+    feed = membership.newly_set_bits(reg, "key", "day", params)
+    feed.repartitionByRange("day").sortWithinPartitions("day", "word").write.parquet(f"{out}/feed")
+    index_store.write_meta(spark, params, f"{out}/meta")
+    reg.unpersist()
+    return spark.read.schema("day date, word long, bits long").parquet(f"{out}/feed")

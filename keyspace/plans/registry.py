@@ -100,3 +100,14 @@ def sorted_registry_write(spark: SparkSession, folder: str, out: str | None = No
 def hash_sample_keys(spark: SparkSession, folder: str, n: int = SAMPLE_SIZE) -> DataFrame:
     """The first ``n`` keys of R in MD5 order, with their rank."""
     return hash_sample(registry(spark, folder).select("key"), "key", n)
+
+
+def reserved_lookalikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered keys one typing slip away from a reserved name, for review of accounts
+    that may pose as a service or brand."""
+    names = (read_table(spark, folder, "reserved_names")
+             .where(F.length("name").between(3, 30)).groupBy("name")
+             .agg(F.sort_array(F.collect_set("category")).alias("categories")))
+    keys = registry(spark, folder).where(F.length("key").between(2, 31))
+    return reg.one_slip_apart(names, keys).select(
+        "name", "categories", "key", "name_id", "first_registered_at")

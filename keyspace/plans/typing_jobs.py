@@ -10,6 +10,7 @@ from keyspace.functions.text import normalize, usable_key
 from keyspace.functions.timeutil import utc_date
 from keyspace.operators import keystrokes as ks
 from keyspace.operators.bursts import burst_summary
+from keyspace.plans.registry import registry
 from keyspace.session import run_folder
 from keyspace.sources.tables import read_table
 
@@ -151,3 +152,12 @@ def late_event_impact(spark: SparkSession, folder: str) -> DataFrame:
                  F.count_if(F.col("_live")).alias("settled_live"),
                  F.count_if(F.col("_all") & F.col("_live").isNull()).alias("missed"),
                  F.count_if(F.col("_live") & F.col("_all").isNull()).alias("extra")))
+
+
+def session_name_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Names each signup session tried, how many were taken, and the way to its first free one."""
+    tried = settled(spark, folder).select("session_id", "event_id", "ts", normalize("text").alias("key")) \
+        .where(usable_key("key"))
+    held = registry(spark, folder).select("key", F.lit(True).alias("_held"))
+    tries = tried.join(held, "key", "left").withColumn("taken", F.coalesce("_held", F.lit(False)))
+    return ks.search_outcomes(tries.drop("_held").persist(StorageLevel.MEMORY_AND_DISK))
