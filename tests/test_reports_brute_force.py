@@ -47,12 +47,12 @@ def test_check_reports(spark, folder):
     keys = sorted(first_registrations(folder)[0])
     params, bits = size_filter(len(keys)), {p for ps in positions(keys).values() for p in ps}
     status, by_channel, asked = Counter(), Counter(), defaultdict(list)
-    verdict = {}
+    verdict, registered = {}, set(keys)
     for r in rows(folder, "probes"):
         key = norm(r["text"])
         if key and key not in verdict:
             maybe = all(p in bits for p in seeded32_positions_np([key], params.m, params.k)[0].tolist())
-            verdict[key] = "taken" if key in set(keys) else "false_positive" if maybe else "available"
+            verdict[key] = "taken" if key in registered else "false_positive" if maybe else "available"
         value = verdict[key] if key else None
         status[value] += 1
         by_channel[r["channel"], value] += 1
