@@ -124,7 +124,7 @@ def found_in(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, n
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
-           slice_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+           slice_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``slice_bytes`` of text, or one row."""
     for batch in batches:
         sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0)

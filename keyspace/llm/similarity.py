@@ -159,7 +159,7 @@ def _postings(texts: DataFrame, similarity: Fraction) -> tuple[DataFrame, DataFr
     groups = texts.groupBy("group").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"),
                                         F.sum("copies").alias("copies"))
     n_buckets = groups.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0
-    n_buckets = n_buckets // (8 << 20) + 1
+    n_buckets = n_buckets // (4 << 20) + 1
     told = np.dtype([("group", "<i8"), ("n", "<i8"), ("copies", "<i8")])
 
     def pack(batches):
