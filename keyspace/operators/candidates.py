@@ -208,3 +208,44 @@ def priority_keys(vocabulary: DataFrame, reserved: DataFrame) -> DataFrame:
 def exclude_keys(bulk: DataFrame, priority: DataFrame, column: str = "username") -> DataFrame:
     """Rows of ``bulk`` whose ``column`` is not in ``priority`` (set difference)."""
     return bulk.join(priority.select(column), column, "left_anti")
+
+
+def matching_patterns(keys: DataFrame, vocabulary: DataFrame, suffixes: DataFrame,
+                      reserved: DataFrame) -> DataFrame:
+    """``key, patterns``: which patterns make each of the distinct ``keys``.
+
+    1 to 6 are the expansion patterns; 7, 8 and 9 the bare first names, last names and
+    reserved names.  Keys are cut into a known beginning and a rest instead of being
+    compared with all candidates, so the work follows the keys alone.
+    """
+    cuts = filter_length(keys.select("key"), "key", *BULK_BOUNDS).select(
+        "key", F.explode(F.sequence(F.lit(1), F.length("key"))).alias("at")).select(
+        "key", F.substring("key", F.lit(1), F.col("at")).alias("term"),
+        F.substring("key", F.col("at") + 1, F.length("key")).alias("rest"))
+    begun = cuts.join(F.broadcast(vocabulary.where("kind != 'last_name'").select("kind", "term")), "term")
+    first, rest = F.col("kind") == "first_name", F.col("rest")
+    number = rest.rlike("^(0|[1-9][0-9]{0,2})$")
+    counted = begun.where(number & (~first | (rest.cast("int") < 500))).select(
+        "key", F.when(first, 3).otherwise(5).alias("pattern"))
+    after = F.substring(rest, F.lit(2), F.length(rest))
+    without = lambda n: F.substring(after, F.lit(1), F.length(after) - n)
+    ending = lambda pattern, kind, term, when: F.when(when, F.struct(
+        F.lit(pattern).alias("pattern"), F.lit(kind).alias("kind"), term.alias("term")))
+    joined = rest.startswith("_")
+    endings = F.array_compact(F.array(
+        ending(1, "last_name", rest, F.lit(True)), ending(2, "last_name", after, joined),
+        ending(4, "last_name", without(1), joined & after.rlike("[0-9]$")),
+        ending(4, "last_name", without(2), joined & after.rlike("[1-9][0-9]$")),
+        ending(6, "suffix", after, joined)))
+    known = vocabulary.where("kind = 'last_name'").select("kind", "term").unionByName(
+        suffixes.select(F.lit("suffix").alias("kind"), F.col("suffix").alias("term")))
+    ended = (begun.where(first).select("key", F.inline(endings))
+             .join(known, ["kind", "term"], "left_semi").select("key", "pattern"))
+    bare = vocabulary.where("kind != 'word'").select(
+        F.col("term").alias("key"), F.when(first, 7).otherwise(8).alias("pattern")).unionByName(
+        reserved.select(F.col("name").alias("key"), F.lit(9).alias("pattern")))
+    bare = filter_length(bare, "key", *PRIORITY_BOUNDS).join(keys, "key", "left_semi")
+    found = counted.unionByName(ended).unionByName(bare).groupBy("key").agg(
+        F.sort_array(F.collect_set("pattern")).alias("patterns"))
+    return keys.select("key").join(found, "key", "left").select(
+        "key", F.coalesce("patterns", F.array().cast("array<int>")).alias("patterns"))

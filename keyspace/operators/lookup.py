@@ -14,8 +14,12 @@ therefore moves at most ``limit`` rows per task.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyspace.functions.text import usable_key
 
@@ -147,3 +151,32 @@ def first_free_variant(bases: DataFrame, registry: DataFrame) -> DataFrame:
     best = free.groupBy("base").agg(F.min("num").alias("j"))
     return best.select(F.col("base").alias("key"), "j",
                        F.concat(F.col("base"), F.col("j").cast("string")).alias("variant"))
+
+
+def with_reads(lookups: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add how many ``files`` and ``row_groups`` of a sorted registry each lookup has to read.
+
+    ``lookups`` has ``key`` and ``lookup`` ('point' or 'prefix'), ``groups`` the key range of
+    each row group.  These ranges are the registry's index, one row for 50,000 keys; they
+    travel with the tasks, and each lookup finds its place among them by bisection.
+    """
+    ranges = groups.select("file", F.encode("low", "UTF-8").alias("low"),
+                           F.encode("high", "UTF-8").alias("high")).orderBy("low").collect()
+    low, high = [bytes(r["low"]) for r in ranges], [bytes(r["high"]) for r in ranges]
+    files = {name: i for i, name in enumerate(dict.fromkeys(r["file"] for r in ranges))}
+    file_of = [files[r["file"]] for r in ranges]
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def reads(starts: pa.Array, ends: pa.Array) -> pa.Array:
+        out = []
+        for start, end in zip(starts.to_pylist(), ends.to_pylist()):
+            a, b = bisect_left(high, start), bisect_right(low, end)
+            out.append([file_of[b - 1] - file_of[a] + 1, b - a] if a < b else [0, 0])
+        return pa.array(out, pa.list_(pa.int64()))
+
+    start = F.encode("key", "UTF-8")
+    # No UTF-8 text holds the byte FF, so it sorts after all that begins with the key.
+    end = F.when(F.col("lookup") == "point", start).otherwise(F.concat(start, F.unhex(F.lit("FF"))))
+    found = lookups.withColumn("_reads", reads.asNondeterministic()(start, end))
+    return found.select(*lookups.columns, F.col("_reads")[0].alias("files"),
+                        F.col("_reads")[1].alias("row_groups"))

@@ -19,6 +19,7 @@ from keyspace.operators import membership, candidates as cand
 from keyspace.operators.sampling import capped_merge
 from keyspace.plans.availability import index_keys
 from keyspace.plans.filters import index_record
+from keyspace.plans.registry import registry
 from keyspace.session import run_folder
 from keyspace.sources import index_store
 from keyspace.sources.tables import read_table
@@ -141,3 +142,10 @@ def offline_index_build(spark: SparkSession, folder: str, out: str | None = None
     index_store.write_blocks(membership.export_filter(spark, index.membership), f"{out}/blocks")
     index_store.write_meta(spark, index.params, f"{out}/meta")
     return index_record(spark, out)
+
+
+def registry_pattern_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Which expansion patterns would make each registered name, to see how well a
+    generated registry stands in for the real one."""
+    return cand.matching_patterns(registry(spark, folder).select("key"), vocabulary(spark, folder),
+                                  suffixes(spark, folder), reserved(spark, folder))

@@ -17,6 +17,8 @@ from keyspace.plans.availability import (BROADCAST_VERDICT_KEYS, check_availabil
                                          index_keys)
 from keyspace.plans.customers import customer_status_counts
 from keyspace.plans.registry import registry
+from keyspace.session import run_folder
+from keyspace.sources import index_store
 from keyspace.sources.tables import read_table
 
 SUGGESTIONS = 10
@@ -74,6 +76,20 @@ def prefix_match_counts(spark: SparkSession, folder: str) -> DataFrame:
     return requests.join(counts, "key").select("key", "requests", "matches")
 
 
+def registry_range_lookup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Look every checked name up in the stored, sorted registry, as a whole key and as a
+    prefix: keys found, and the files and row groups that such a lookup has to read."""
+    path = out or f"{run_folder(spark, 'range-lookup')}/registry"
+    index_store.write_sorted_keys(registry(spark, folder).select("key"), path)
+    stored = index_store.read_sorted_keys(spark, path)
+    keys = lookup.distinct_keys(keyed_probes(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    points = lookup.exact_membership(keys, stored).select(
+        "key", F.lit("point").alias("lookup"), F.col("taken").cast("long").alias("matches"))
+    prefixes = lookup.prefix_match_counts(keys, stored).select(
+        "key", F.lit("prefix").alias("lookup"), "matches")
+    return lookup.with_reads(points.unionByName(prefixes), index_store.row_groups(spark, path))
+
+
 def verdict_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     v = verdicts(spark, folder)
     return v.groupBy("status").agg(F.count(F.lit(1)).alias("checks"),

@@ -17,8 +17,9 @@ from keyspace.sources.tables import read_table
 # A pause longer than this ends a burst of the shared event log.
 EVENT_GAP_US = 3600 * 1_000_000
 TOP_NAMES = 100
-# HLL sketch size (log2 of buckets) for per-key session estimates.
-SESSION_SKETCH_LG_K = 16
+# Keys that the sketch of frequent names tracks at most; the error of a count is a few
+# millionths of all counted sessions.
+SKETCH_KEYS = 1_000_000
 
 
 # Equivalent DuckDB statements of the jobs below, over tables registered
@@ -111,13 +112,16 @@ def most_tried_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_tried_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Top keys by estimated distinct sessions, from one mergeable HLL sketch per key."""
+    """Top keys by estimated distinct sessions, from one mergeable sketch of frequent keys.
+
+    Each session counts once per key; the sketch keeps at most ``SKETCH_KEYS`` keys,
+    however many names are tried.
+    """
     keyed = settled(spark, folder).select("session_id", normalize("text").alias("key")) \
-        .where(usable_key("key"))
-    est = keyed.groupBy("key").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("session_id", SESSION_SKETCH_LG_K))
-        .cast("double").alias("sessions_estimate"))
-    return est.orderBy(F.col("sessions_estimate").desc(), "key").limit(TOP_NAMES)
+        .where(usable_key("key")).distinct()
+    top = keyed.agg(F.expr(f"approx_top_k(key, {TOP_NAMES}, {SKETCH_KEYS})").alias("top"))
+    return top.select(F.inline("top").alias("key", "sessions_estimate")) \
+        .select("key", F.col("sessions_estimate").cast("double"))
 
 
 def arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:

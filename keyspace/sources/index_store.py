@@ -79,7 +79,8 @@ def write_meta(spark: SparkSession, params: FilterParams, path: str) -> None:
 
 
 def read_meta(spark: SparkSession, path: str) -> FilterParams:
-    rows = spark.read.schema(META_SCHEMA).json(path).collect()
+    """The metadata record of a filter, on one line or indented over several."""
+    rows = spark.read.schema(META_SCHEMA).option("multiLine", True).json(path).collect()
     if len(rows) != 1:
         raise ValueError(f"filter metadata at {path} has {len(rows)} records, expected 1")
     r = rows[0]
@@ -129,6 +130,28 @@ def read_filter(spark: SparkSession, folder: str) -> membership.MembershipFilter
     return membership.MembershipFilter(params, read_words(spark, f"{folder}/words"))
 
 
+def read_flat_filter(spark: SparkSession, file: str, meta: str) -> membership.MembershipFilter:
+    """Load a filter published as one flat file of ``m / 8`` bytes and a JSON record."""
+    params = read_meta(spark, meta)
+    size, step = params.m // 8, membership.BLOCK_BYTES
+    flat = spark.read.format("binaryFile").load(file).select("content", "length")
+    sizes = [r["length"] for r in flat.select("length").collect()]
+    if sizes != [size]:
+        raise ValueError(f"filter at {file} has {sizes} bytes, its metadata says {size}")
+    cut = F.transform(F.sequence(F.lit(0), F.lit((size - 1) // step)), lambda i: F.struct(
+        i.cast("long").alias("block"), F.substring("content", i * step + 1, F.lit(step)).alias("bytes")))
+    return membership.from_blocks(params, flat.select(F.inline(cut)))
+
+
+def row_groups(spark: SparkSession, path: str, column: str = "key",
+               row_group_rows: int = ROW_GROUP_ROWS) -> DataFrame:
+    """``file, part, low, high``: the key range of each row group of a stored registry."""
+    part = F.floor(F.col("_metadata.row_index") / row_group_rows)
+    return (read_sorted_keys(spark, path, column)
+            .select(F.col("_metadata.file_path").alias("file"), part.alias("part"), column)
+            .groupBy("file", "part").agg(F.min(column).alias("low"), F.max(column).alias("high")))
+
+
 def point_lookup(spark: SparkSession, path: str, key: str, column: str = "key") -> DataFrame:
     """Rows of the stored registry equal to ``key``; the filter reaches the Parquet scan."""
     return read_sorted_keys(spark, path, column).where(F.col(column) == F.lit(key))
