@@ -20,13 +20,15 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyspace.llm import blocks as B
 from keyspace.llm import tokens as W
 from keyspace.llm.components import components
 
+_BROADCAST_IDS = 1_000_000
+
 
 def shingles(texts: pa.Array | pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text as ``(row, hash)``, by row.  A text with
@@ -134,7 +136,8 @@ def similar_texts(docs: DataFrame, length: int = 5, similarity: Fraction = Fract
               .join(firsts.select(F.col("group").alias("y"), F.col("first").alias("q")), "y"))
     within = members.join(firsts, "group").where("id != first").select(
         F.col("first").alias("p"), F.col("id").alias("q"))
-    links = _verified(across.select("p", "q").union(within), rows, length, similarity)
+    first_pairs = _possible(across.select("p", "q").union(within), members, similarity)
+    links = _verified(first_pairs, rows, length, similarity)
     joined = components(links)
     placed = members.join(joined, "id", "left").select(
         "group", "id", "n", "bits", F.coalesce("component", "id").alias("component")).checkpoint()
@@ -203,20 +206,33 @@ def _candidates(texts: DataFrame, key: str, similarity: Fraction) -> DataFrame:
     sizes and signatures leave it open whether they are similar."""
     left, right = (texts.select(key, *(F.col(c).alias(c + side) for c in ("id", "n", "bits", "component")))
                    for side in ("1", "2"))
+    return left.join(right, (left[key] == right[key]) & (F.col("component1") < F.col("component2"))
+                     & _may_link(similarity)).select(F.col("id1").alias("p"), F.col("id2").alias("q"))
+
+
+def _possible(pairs: DataFrame, members: DataFrame, similarity: Fraction) -> DataFrame:
+    """The pairs of ids (``p``, ``q``) that sizes and signatures do not rule out."""
+    side = lambda key, number: members.select(
+        F.col("id").alias(key), F.col("n").alias(f"n{number}"), F.col("bits").alias(f"bits{number}"))
+    return (pairs.distinct().join(side("p", 1), "p").join(side("q", 2), "q")
+            .where(_may_link(similarity)).select("p", "q"))
+
+
+def _may_link(similarity: Fraction) -> Column:
+    """Whether texts of ``n1`` and ``n2`` shingles can be similar, by their signatures too."""
     top, bottom = similarity.numerator, similarity.denominator
     differ = F.aggregate(F.zip_with("bits1", "bits2", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                          F.lit(0), lambda total, x: total + x)
-    return left.join(right, (left[key] == right[key])
-                     & (F.col("component1") < F.col("component2"))
-                     & (F.least("n1", "n2") * bottom >= F.greatest("n1", "n2") * top)
-                     & (differ * (bottom + top) <= (F.col("n1") + F.col("n2")) * (bottom - top))
-                     ).select(F.col("id1").alias("p"), F.col("id2").alias("q"))
+    return ((F.least("n1", "n2") * bottom >= F.greatest("n1", "n2") * top)
+            & (differ * (bottom + top) <= (F.col("n1") + F.col("n2")) * (bottom - top)))
 
 
 def _verified(pairs: DataFrame, rows: DataFrame, length: int, similarity: Fraction) -> DataFrame:
     """The pairs of ids (``p``, ``q``) whose whole texts are similar, as links (``a``, ``b``)."""
     pairs = pairs.distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("p", "q")).alias("id")).distinct()
+    if wanted.count() <= _BROADCAST_IDS:  # then the other texts need not be moved
+        wanted = F.broadcast(wanted)
     texts = rows.join(wanted, "id", "left_semi").dropDuplicates(["id"])
 
     def verify(batches):
