@@ -136,7 +136,12 @@ def similar_texts(docs: DataFrame, length: int = 5, similarity: Fraction = Fract
               .join(firsts.select(F.col("group").alias("y"), F.col("first").alias("q")), "y"))
     within = members.join(firsts, "group").where("id != first").select(
         F.col("first").alias("p"), F.col("id").alias("q"))
-    first_pairs = _possible(across.select("p", "q").union(within), members, similarity)
+    # Most pairs fall to a quarter of the signature, which still differs at most as the sets do.
+    folded = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.get("bits", i).bitwiseXOR(
+        F.get("bits", i + 4)).bitwiseXOR(F.get("bits", i + 8)).bitwiseXOR(F.get("bits", i + 12)))
+    first_pairs = _possible(across.select("p", "q").union(within).distinct(),
+                            members.withColumn("bits", folded), similarity)
+    first_pairs = _possible(first_pairs, members, similarity)
     links = _verified(first_pairs, rows, length, similarity)
     joined = components(links)
     placed = members.join(joined, "id", "left").select(
@@ -214,7 +219,7 @@ def _possible(pairs: DataFrame, members: DataFrame, similarity: Fraction) -> Dat
     """The pairs of ids (``p``, ``q``) that sizes and signatures do not rule out."""
     side = lambda key, number: members.select(
         F.col("id").alias(key), F.col("n").alias(f"n{number}"), F.col("bits").alias(f"bits{number}"))
-    return (pairs.distinct().join(side("p", 1), "p").join(side("q", 2), "q")
+    return (pairs.join(side("p", 1), "p").join(side("q", 2), "q")
             .where(_may_link(similarity)).select("p", "q"))
 
 
