@@ -58,8 +58,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_into_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``piece_ids``, a sampled segmentation of each text."""
-    return pieces.sample_pieces(docs)
+    """Add ``piece_ids``, a sampled segmentation of each text, and ``restored``, whether it
+    gives back the text."""
+    return pieces.with_restored(pieces.sample_pieces(docs))
 
 
 STAGES = [

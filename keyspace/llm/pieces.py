@@ -18,7 +18,6 @@ import os
 import re
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -101,7 +100,7 @@ class _Lattice:
         self.back, self.piece = np.where(inner, start - 1, -1), piece
         counts = np.bincount(end, minlength=len(characters))
         begin = np.cumsum(counts) - counts
-        share = self._forward(np.arange(len(characters)) - first, begin, counts, chance, vocabulary.longest)
+        share = self._forward(np.arange(len(characters)) - first, begin, counts, chance)
         running = np.cumsum(share)
         before = (running - share)[begin[end]]
         self.until = end + np.clip(running - before, 0, 1)
@@ -128,25 +127,27 @@ class _Lattice:
         arcs.append((lone, lone, -1 - characters[lone], vocabulary.rare ** width))
         return [np.concatenate(x) for x in zip(*arcs)]
 
-    def _forward(self, level, begin, counts, chance, longest) -> np.ndarray:
-        """Each arc's share of the ways to reach its end; all words advance together."""
+    def _forward(self, level, begin, counts, chance) -> np.ndarray:
+        """Each arc's share of the ways to reach its end; all words advance together.
+
+        Sums are kept as logarithms, as those of long or rare words are below any float."""
         reach = np.zeros(len(level))
         share = np.empty(len(chance))
+        chance = np.log(chance)
         nodes = np.argsort(level, kind="stable")
         cuts = np.searchsorted(level[nodes], np.arange(level.max(initial=-1) + 2))
-        for depth, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        for a, b in zip(cuts, cuts[1:]):
             own = nodes[a:b]
             sizes = counts[own]
             heads = np.cumsum(sizes) - sizes
             arcs = np.arange(int(sizes.sum())) + np.repeat(begin[own] - heads, sizes)
             back = self.back[arcs]
-            ways = np.where(back >= 0, reach[back], 1.0 if depth < longest else 0.0) * chance[arcs]
+            ways = np.where(back >= 0, reach[back], 0.0) + chance[arcs]
+            most = np.maximum.reduceat(ways, heads)
+            ways = np.exp(ways - np.repeat(most, sizes))
             total = np.add.reduceat(ways, heads)
             share[arcs] = ways / np.repeat(total, sizes)
-            reach[own] = total
-            if depth % longest == longest - 1:  # only shares matter, so keep long words in range
-                recent = own[:, None] - np.arange(longest)
-                reach[recent] /= total[:, None]
+            reach[own] = most + np.log(total)
         return share
 
     def draw(self, words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -215,14 +216,19 @@ def decode_pieces(docs: DataFrame, model_file: str | None = None, name: str = "t
     spelled = Vocabulary(model_file or _default_model()).spelled
     kinds = pa.array(spelled, pa.binary())
 
-    @F.pandas_udf("string")
-    def join(lists: pd.Series) -> pd.Series:
-        column = pa.array(lists, pa.list_(pa.int32()), from_pandas=True)
+    @F.arrow_udf("string")
+    def join(column: pa.Array) -> pa.Array:
         parts = pa.ListArray.from_arrays(column.offsets, kinds.take(column.values), mask=column.is_null())
-        return pc.binary_join(parts, b"").cast(pa.string()).to_pandas()
+        return pc.binary_join(parts, b"").cast(pa.string())
 
     return docs.withColumn(name, join("piece_ids"))
 
 
+def with_restored(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """Add ``restored``: whether ``piece_ids`` spell exactly ``text``; null text counts as empty."""
+    return decode_pieces(docs, model_file, "restored").withColumn(
+        "restored", F.col("restored") == F.coalesce("text", F.lit("")))
+
+
 def _default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

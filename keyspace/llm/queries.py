@@ -44,9 +44,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """A sampled segmentation of every document, and its number of pieces."""
+    """A sampled segmentation of every document, its number of pieces, and whether they
+    give back the text."""
     docs = pieces.sample_pieces(_table(spark, folder, "documents", "doc_id", "text"))
-    return docs.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"))
+    return pieces.with_restored(docs).select(
+        "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from keyspace.llm import lattice, nearest, pages, pieces, training_order
+from keyspace.llm import lattice, nearest, pages, pieces, queries, training_order
 
 TEXTS = ["Hello there,  world", "", None, " lead and trail ", "tab\there\n\nnew ▁ line", "☃ é日本 \x00",
          "a  b", "word " * 3000, "x" * 4000, "Hello there,  world"]
@@ -27,6 +27,17 @@ def test_sampled_pieces_spell_every_text_and_repeat(spark):
     assert again == {r.doc_id: r.piece_ids for r in back}
 
 
+def test_long_words_outside_the_vocabulary_leave_all_texts_whole(spark, out_dir):
+    """Made-up texts: words of many 4-byte characters, among plain ones."""
+    texts = ["before it", "\U0001d41a" * 40 + " and after", "\U0001f973" * 500, "plain words follow here", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).write.parquet(
+        out_dir + "/documents.parquet")
+    rows = queries.sampled_pieces(spark, out_dir).collect()
+    assert len(rows) == len(texts) and all(r.restored for r in rows)
+    docs = spark.createDataFrame([("one", [5]), (None, [])], "text string, piece_ids array<int>")
+    assert [r.restored for r in pieces.with_restored(docs).collect()] == [False, True]
+
+
 def test_sampling_follows_the_probabilities():
     import pyarrow as pa
     vocabulary = pieces.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
