@@ -104,6 +104,25 @@ def test_main_text_by_markup_and_by_neighbours(spark):
     assert pages.main_text(lines[1], [lines[1]]) == "Site motto First story & more All rights"
 
 
+def test_long_menus_go_and_copied_articles_stay(spark):
+    """Made-up sites without article markup."""
+    menu = "".join(f"<div>Section {name} of this site</div>" for name in ("north", "south", "east", "west") * 5)
+    stories = ["Cats sleep", "Rain fell today", "Bread needs salt", "Ships left port"]
+    article = "".join(f"<p>Sentence about {w}" for w in ("tea", "milk", "jam", "rice", "corn", "figs") * 4)
+    bodies = [("menus", f"{menu}<p>{story}") for story in stories for _ in range(5)]
+    bodies += [("copies", f"{article}<p>Read {n // 5} times") for n in range(20)]
+    bodies += [("two", f"{menu}<p>{article}<p>Read {n} times") for n in range(2)]
+    bodies += [("two", f"{menu}<p>{story}") for story in stories]
+    rows = [(i, f"http://{host}/{i:03}", body) for i, (host, body) in enumerate(bodies)]
+    got = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1))
+    texts = {r.page_id: r.text for r in got.collect()}
+    plain = " ".join(line for line, _ in pages.page_lines(article))
+    assert [texts[i] for i in range(20)] == [story for story in stories for _ in range(5)]
+    assert all(texts[20 + n] == f"{plain} Read {n // 5} times" for n in range(20))
+    assert [texts[i] for i in (40, 41)] == [f"{plain} Read {n} times" for n in range(2)]
+    assert [texts[i] for i in range(42, 46)] == stories
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = np.random.default_rng(4)
     for _ in range(200):
