@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyspace.llm import (language_model, lattice, mixing, nearest, pages, passages, pieces,
                           similarity, toxicity, training_order)
+from keyspace.session import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -64,8 +65,12 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as token records in shuffled training order."""
-    return training_order.training_order(_table(spark, folder, "documents", "doc_id", "text"))
+    """All documents as token records in shuffled training order, and the folder that
+    holds them as shards."""
+    ordered = training_order.training_order(_table(spark, folder, "documents", "doc_id", "text"))
+    shards = run_folder(spark, "shards")
+    training_order.write_shards(ordered, shards)
+    return ordered.withColumn("folder", F.lit(shards))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,6 +76,16 @@ def test_training_records_fill_all_slots_and_decode(spark, out_dir):
     training_order.write_shards(ordered, out_dir + "/shards")
     data = b"".join(open(f, "rb").read() for f in sorted(glob.glob(out_dir + "/shards/part-*")))
     assert data == b"".join(bytes(r.record) + b"\n" for r in rows)
+    for slot in (0, 7, 20, len(rows) - 1, len(rows)):
+        rest = training_order.read_shards(spark, out_dir + "/shards", slot, length=64, shard_rows=20)
+        assert sorted(map(tuple, rest.collect())) == [(r.slot, r.record) for r in rows[slot:]]
+
+
+def test_training_sequences_are_stored_as_shards(spark, out_dir):
+    _docs(spark).write.parquet(out_dir + "/documents.parquet")
+    rows = queries.training_sequences(spark, out_dir).collect()
+    stored = training_order.read_shards(spark, rows[0].folder, slot=3).collect()
+    assert sorted(map(tuple, stored)) == sorted((r.slot, r.record) for r in rows if r.slot >= 3)
 
 
 def test_permutation_is_one_to_one():
