@@ -73,6 +73,11 @@ def vocabulary(docs: DataFrame, n_buckets: int) -> tuple[int, int]:
     return sums[0] or 0, sums[1] or 0
 
 
+def total_counts(group: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, None]:
+    """The sum of all blocks' counts of each key, for every block that asks."""
+    return np.bincount(group, counts, n).astype(np.uint64)[group], None
+
+
 def score_texts(docs: DataFrame, learn: Column, order: int = 2, weight: float = 300.0,
                 discount: float = 0.5, base_added: float = 0.1) -> DataFrame:
     """Score the ``text`` of all ``docs``, learning from rows where ``learn`` is true.
@@ -99,14 +104,11 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2, weight: float =
         counts = np.bincount(which, np.tile(learned, order), len(keys))
         return keys, counts.astype(np.uint32)
 
-    def total(group: np.ndarray, counts: np.ndarray, n: int):
-        return np.minimum(np.bincount(group, counts, n), 2**32 - 1).astype(np.uint32)[group], None
-
     def score(_, table, answers):
         tokens, row, place = _sequences(table, order)
         histories = _histories(tokens, place, order)
         _, which = np.unique(np.concatenate(histories), return_inverse=True)
-        totals = B.unpacked(answers, np.uint32)[1].astype(np.float64)
+        totals = B.unpacked(answers, np.uint64)[1].astype(np.float64)
         seen = np.split(totals[which], order)
         real = np.flatnonzero(place >= order - 1)
         count, rows = seen[0][real], table.num_rows
@@ -125,7 +127,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2, weight: float =
             "train_tokens": np.full(rows, n_train),
             "base_score": add(base), "score": add(np.log10(chance))})
 
-    totals = B.answer(B.ask(dealt, ask_counts, n_blocks), total, np.uint32)
+    totals = B.answer(B.ask(dealt, ask_counts, n_blocks), total_counts, np.uint32)
     schema = T.StructType([dealt.schema["rest"], dealt.schema["text"],
                            *(T.StructField(c, T.LongType()) for c in NEW[:3]),
                            *(T.StructField(c, T.DoubleType()) for c in NEW[3:])])

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keyspace.llm import language_model, mixing, passages, similarity, toxicity
+from keyspace.llm import blocks, language_model, mixing, passages, similarity, toxicity
 
 SCHEMA = "doc_id long, text string, source string, rest string"
 
@@ -135,6 +136,15 @@ def test_likelihood_is_normalized_and_its_base_is_exact(docs):
     assert sum(alone.values()) + end_mark == pytest.approx(1) and end < 0
 
 
+def test_counts_of_very_frequent_words_are_whole(spark):
+    """Made-up counts of one key in three blocks, whose sum takes more than 32 bits."""
+    most = np.array([2**32 - 1], np.uint32)
+    asked = [blocks.packed(b, np.array([5], np.uint64), most, 1).to_pylist()[0] for b in range(3)]
+    questions = spark.createDataFrame(asked, blocks.QUESTIONS)
+    answers = blocks.answer(questions, language_model.total_counts, np.uint32).collect()
+    assert [int(blocks.from_planes([r.told], np.uint64)[0]) for r in answers] == [3 * (2**32 - 1)] * 3
+
+
 def test_toxicity_learns_terms_that_matter_together(spark):
     """Made-up labels: only both words together are toxic, so no sum of weights can tell."""
     rng = random.Random(2)
