@@ -126,6 +126,10 @@ def test_long_menus_go_and_copied_articles_stay(spark):
     rows = [(i, f"http://{host}/{i:03}", body) for i, (host, body) in enumerate(bodies)]
     got = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1))
     texts = {r.page_id: r.text for r in got.collect()}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps all partitions, small as they are
+    many = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert many.rdd.getNumPartitions() > 4 and {r.page_id: r.text for r in many.collect()} == texts
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
     plain = " ".join(line for line, _ in pages.page_lines(article))
     assert [texts[i] for i in range(20)] == [story for story in stories for _ in range(5)]
     assert all(texts[20 + n] == f"{plain} Read {n // 5} times" for n in range(20))
