@@ -7,10 +7,18 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyspace.llm import (language_model, lattice, mixing, nearest, pages, passages, pieces,
-                          similarity, toxicity, training_order)
+from keyspace.llm import (divergence, filter_audit, language_model, lattice, mixing, nearest, pages,
+                          passages, pieces, similarity, toxicity, training_order, url_rules)
 from keyspace.session import run_folder
 
+# Blocked and allowed parts of the web: host (with all subdomains), start of the path, verdict.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet").select(*columns)
@@ -85,3 +93,22 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     held_out = toxicity.held_out("doc_id", 10)
     scored = language_model.score_texts(docs, learn=~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *language_model.NEW)
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set them apart."""
+    return divergence.source_divergence(_table(spark, folder, "documents", "lang", "source", "text"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters drop from each source, in every order."""
+    return filter_audit.filter_interactions(
+        _table(spark, folder, "documents", "doc_id", "text", "source"),
+        _table(spark, folder, "labels", "doc_id", "quality", "toxic"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages the rules for hosts and paths block."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(_table(spark, folder, "pages", "page_id", "url"), rules).select(
+        "page_id", "host", "path", "rule", "verdict")
