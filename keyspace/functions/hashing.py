@@ -189,3 +189,24 @@ def positions(key: Column | str, m: int, k: int, family: str = "seeded32",
     if family == "xxhash64":
         return xxhash64_positions(key, m, k)
     raise ValueError(f"unknown hash family {family!r}; expected one of {HASH_FAMILIES}")
+
+
+def positions_by_size(key: Column | str, m: Column, k: Column, family: str = "seeded32",
+                      seed_multiplier: int = SEED_MULTIPLIER) -> Column:
+    """As :func:`positions`, with a size of its own (columns ``m`` and ``k``) for each row."""
+    key = F.col(key) if isinstance(key, str) else key
+    if family == "xxhash64":
+        each = F.transform(F.sequence(F.lit(0), k - 1), lambda i: F.pmod(F.xxhash64(i, key), m))
+        return F.when(key.isNotNull(), each)
+    if family != "seeded32":
+        raise ValueError(f"unknown hash family {family!r}; expected one of {HASH_FAMILIES}")
+
+    def sized(keys: pa.Array, bits: pa.Array, hashes: pa.Array) -> pa.Array:
+        m, k = (a.to_numpy(zero_copy_only=False) for a in (bits, hashes))
+        most = int(k.max()) if len(k) else 0
+        states = seeded32_state(*utf8_code_points(keys), most, seed_multiplier) % m.astype(np.uint64)[:, None]
+        ends = np.cumsum(np.append(0, k)).astype(np.int32)
+        flat = states[np.arange(most) < k[:, None]].astype(np.int64)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat), mask=keys.is_null())
+
+    return F.arrow_udf(sized, T.ArrayType(T.LongType())).asNondeterministic()(key, m, k)

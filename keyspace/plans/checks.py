@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyspace.functions.text import normalize, usable_key
-from keyspace.operators import membership, lookup
+from keyspace.operators import filter_sets, lookup, membership
 from keyspace.plans.availability import (BROADCAST_VERDICT_KEYS, check_availability, check_keys,
                                          index_keys)
 from keyspace.plans.customers import customer_status_counts
@@ -164,5 +164,23 @@ def fpr_vs_theory(spark: SparkSession, folder: str) -> DataFrame:
         F.when(a > 0, (lower <= rate) & (rate <= upper)).alias("within"))
 
 
+def published_filters_lookup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Which registries may hold each checked name, from the filters that they publish.
+
+    Each origin publishes the filter of its names as a flat file with a JSON record; the
+    checks are then answered from these files alone.
+    """
+    out = out or run_folder(spark, "published-filters")
+    taken = read_table(spark, folder, "taken_names").where(F.col("origin").isNotNull())
+    keys = taken.select(F.col("origin").alias("name"), normalize("username").alias("key")).where(
+        usable_key("key")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    index_store.publish_filters(keys, out)
+    keys.unpersist()
+    filters, words = index_store.read_published(spark, out)
+    asked = keyed_probes(spark, folder)
+    found = filter_sets.holding_filters(lookup.distinct_keys(asked), filters, words)
+    return asked.join(found, "key", "left").select("probe_id", "key", "maybe_at")
+
+
 def availability_slice_customers(spark: SparkSession, folder: str) -> DataFrame:
     return customer_status_counts(read_table(spark, folder, "customer"))

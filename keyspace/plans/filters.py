@@ -15,6 +15,7 @@ from keyspace.functions.hashing import MAX_BITS_32, positions
 from keyspace.functions.sizing import DEFAULT_FPR, FilterParams, size_filter, sizing_columns
 from keyspace.functions.text import normalize
 from keyspace.functions.timeutil import utc_date, utc_instant
+from keyspace.operators import growing_filter as layered
 from keyspace.operators import membership
 from keyspace.operators.sampling import hash_order
 from keyspace.plans.availability import index_keys, screen
@@ -278,3 +279,18 @@ def filter_update_feed(spark: SparkSession, folder: str, out: str | None = None)
     index_store.write_meta(spark, params, f"{out}/meta")
     reg.unpersist()
     return spark.read.schema("day date, word long, bits long").parquet(f"{out}/feed")
+
+
+def growing_filter(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """``layer, word, bits`` of a filter that grows with the registry, in order of registration.
+
+    Names registered before ``INCREMENTAL_CUTOFF`` are stored first; later ones are then added to
+    the stored layers.
+    """
+    out = out or run_folder(spark, "growing-filter")
+    reg = registry(spark, folder).select("key", "first_registered_at").persist(StorageLevel.MEMORY_AND_DISK)
+    old = F.col("first_registered_at") < utc_instant(INCREMENTAL_CUTOFF)
+    for part in (reg.where(old), reg.where(~old)):
+        layered.add(part, out, ["first_registered_at", "key"])
+    reg.unpersist()
+    return layered.read_words(spark, out)

@@ -15,12 +15,14 @@ An index folder holds:
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyspace.functions.hashing import SEED_MULTIPLIER
 from keyspace.functions.sizing import FilterParams, theoretical_fpr
-from keyspace.operators import membership
+from keyspace.operators import filter_sets, membership
+from keyspace.sources import flat_files
 
 ROW_GROUP_ROWS = 50_000
 # Rows per registry file; the range partitioner cuts the keys into this many.
@@ -130,17 +132,61 @@ def read_filter(spark: SparkSession, folder: str) -> membership.MembershipFilter
     return membership.MembershipFilter(params, read_words(spark, f"{folder}/words"))
 
 
+def _flat_words(ranges: DataFrame, name) -> DataFrame:
+    return filter_sets.words_of_ranges(ranges.select(name.alias("name"), "start", "bytes"))
+
+
 def read_flat_filter(spark: SparkSession, file: str, meta: str) -> membership.MembershipFilter:
     """Load a filter published as one flat file of ``m / 8`` bytes and a JSON record."""
     params = read_meta(spark, meta)
-    size, step = params.m // 8, membership.BLOCK_BYTES
-    flat = spark.read.format("binaryFile").load(file).select("content", "length")
-    sizes = [r["length"] for r in flat.select("length").collect()]
-    if sizes != [size]:
-        raise ValueError(f"filter at {file} has {sizes} bytes, its metadata says {size}")
-    cut = F.transform(F.sequence(F.lit(0), F.lit((size - 1) // step)), lambda i: F.struct(
-        i.cast("long").alias("block"), F.substring("content", i * step + 1, F.lit(step)).alias("bytes")))
-    return membership.from_blocks(params, flat.select(F.inline(cut)))
+    size = spark.read.format("binaryFile").load(file).select("length").first()["length"]
+    if size != params.m // 8:
+        raise ValueError(f"filter at {file} has {size} bytes, its metadata says {params.m // 8}")
+    words = _flat_words(flat_files.read_ranges(spark, file), F.lit("")).drop("name")
+    return membership.MembershipFilter(params, words)
+
+
+def publish_filters(keys: DataFrame, folder: str) -> None:
+    """Publish one filter for each ``name`` of the distinct rows ``name, key``.
+
+    Each becomes a flat file of ``m / 8`` bytes and a JSON record of its parameters, named by the
+    name in URL encoding: ``filter-signup.bin`` and ``filter-signup.json``.  Records are written last.
+    """
+    sizes = filter_sets.size_filters(keys).checkpoint()
+    words = filter_sets.build_words(keys.join(sizes, "name"))
+    flat_files.write_ranges(filter_sets.flat_ranges(words, sizes).select(
+        F.concat(F.lit("filter-"), F.url_encode("name"), F.lit(".bin")).alias("file"), "start", "bytes"), folder)
+    record = F.struct("m", "k", "n", F.lit(SEED_MULTIPLIER).alias("seed_multiplier"), F.round("fpr", 6).alias("fpr"))
+    flat_files.write_ranges(sizes.select(
+        F.concat(F.lit("filter-"), F.url_encode("name"), F.lit(".json")).alias("file"), F.lit(0).cast("long").alias("start"),
+        F.encode(F.to_json(record, {"pretty": "true"}), "UTF-8").alias("bytes")), folder)
+
+
+def read_published(spark: SparkSession, folder: str) -> tuple[dict[str, FilterParams], DataFrame]:
+    """All filters published in a folder: parameters by name, and words ``name, word, bits``.
+
+    A filter without its record, or of another length than that says, raises ``ValueError``.
+    """
+    def files(kind: str, reader: DataFrameReader) -> DataFrame:
+        found = reader.option("pathGlobFilter", f"*.{kind}").load(folder)
+        # Spark gives addresses of files URL-encoded once more, but for the plus sign.
+        file = F.element_at(F.split("_metadata.file_path", "/"), -1)
+        return found.withColumn("name", _name_of(F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B"))), kind))
+
+    sizes = {r["name"]: r["length"] for r in files("bin", spark.read.format("binaryFile"))
+             .select("name", "length").collect()}
+    filters = {r["name"]: FilterParams(r["m"], r["k"], r["n"], r["seed_multiplier"], r["family"] or "seeded32")
+               for r in files("json", spark.read.format("json").schema(META_SCHEMA).option("multiLine", True)).collect()}
+    for name in sizes.keys() | filters.keys():
+        if name not in filters or sizes.get(name) != filters[name].m // 8:
+            raise ValueError(f"published filter {name!r} has {sizes.get(name)} bytes, its record: {filters.get(name)}")
+    ranges = flat_files.read_ranges(spark, folder).where(F.endswith("file", F.lit(".bin")))
+    return filters, _flat_words(ranges, _name_of(F.col("file"), "bin"))
+
+
+def _name_of(file: Column, kind: str) -> Column:
+    """The name of a published filter, from the name of its file."""
+    return F.url_decode(F.regexp_extract(file, rf"^filter-(.*)\.{kind}$", 1))
 
 
 def row_groups(spark: SparkSession, path: str, column: str = "key",
