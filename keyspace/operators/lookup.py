@@ -5,11 +5,9 @@ a million times is looked up once; results are joined back to the probe rows
 by key.
 
 Prefix search uses equality on prefixes instead of ``LIKE`` (keys contain
-``_`` and ``%``).  Registry keys are exploded only into prefixes whose
-lengths occur among the probe keys, and the top ``limit`` keys per prefix are
-taken with a ``row_number`` filter, which Spark evaluates partially in every
-map task before the shuffle; a short prefix matching a third of the registry
-therefore moves at most ``limit`` rows per task.
+``_`` and ``%``).  Registry keys are sorted in ranges, where all keys with one prefix
+stand side by side; each range gives one row for each prefix that is as long as some
+probe key, so a short prefix matching a third of the registry moves a few rows.
 """
 
 from __future__ import annotations
@@ -17,11 +15,12 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyspace.functions.text import usable_key
+from keyspace.operators.completions import completed_ranges
 
 # Distinct probe keys up to this count are broadcast into the prefix join.
 BROADCAST_PROBE_KEYS = 2_000_000
@@ -61,17 +60,11 @@ def _probe_lengths(keys: DataFrame) -> list[int]:
     return sorted(r[0] for r in keys.select(F.length("key")).distinct().collect())
 
 
-def _prefix_rows(keys: DataFrame, registry: DataFrame) -> DataFrame:
-    """``(prefix, rkey)`` for every registry key and probe-key length it can cover."""
-    lengths = _probe_lengths(keys)
-    if not lengths:
-        return registry.sparkSession.createDataFrame([], "prefix string, rkey string")
-    lens = F.array(*[F.lit(n) for n in lengths])
-    reg = registry.select(F.col("key").alias("rkey"))
-    return reg.select(
-        F.explode(F.transform(F.filter(lens, lambda n: n <= F.length("rkey")),
-                              lambda n: F.substring("rkey", 1, n))).alias("prefix"),
-        "rkey")
+def _completed(keys: DataFrame, registry: DataFrame, limit: int) -> DataFrame:
+    """``prefix, names, completions`` for prefixes as long as a probe key; a prefix that
+    registry keys of several ranges begin with has several rows."""
+    lengths = set(_probe_lengths(keys))
+    return completed_ranges(registry, limit, registry.count(), lengths).drop("edge")
 
 
 def _restrict(prefixes: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
@@ -89,15 +82,9 @@ def prefix_suggestions(keys: DataFrame, registry: DataFrame, limit: int = 10,
     """
     if n_keys is None:
         n_keys = keys.count()
-    prefixes = _prefix_rows(keys, registry)
-    rank = F.row_number().over(Window.partitionBy("prefix").orderBy("rkey"))
-    if n_keys <= BROADCAST_PROBE_KEYS:
-        top = _restrict(prefixes, keys, n_keys).withColumn("_rn", rank).where(F.col("_rn") <= limit)
-    else:
-        top = _restrict(prefixes.withColumn("_rn", rank).where(F.col("_rn") <= limit),
-                        keys, n_keys)
-    lists = (top.groupBy("prefix")
-             .agg(F.sort_array(F.collect_list("rkey")).alias("suggestions")))
+    found = _restrict(_completed(keys, registry, limit), keys, n_keys)
+    lists = found.groupBy("prefix").agg(
+        F.slice(F.array_sort(F.flatten(F.collect_list("completions"))), 1, limit).alias("suggestions"))
     joined = keys.join(lists, keys["key"] == lists["prefix"], "left")
     return joined.select("key", F.coalesce("suggestions", F.array().cast("array<string>"))
                          .alias("suggestions"))
@@ -108,11 +95,8 @@ def prefix_match_counts(keys: DataFrame, registry: DataFrame, n_keys: int | None
     """``key, matches``: how many registry keys start with each key (0 if none)."""
     if n_keys is None:
         n_keys = keys.count()
-    prefixes = _prefix_rows(keys, registry)
-    if n_keys <= BROADCAST_PROBE_KEYS:
-        counts = _restrict(prefixes, keys, n_keys).groupBy("prefix").count()
-    else:
-        counts = _restrict(prefixes.groupBy("prefix").count(), keys, n_keys)
+    counts = (_restrict(_completed(keys, registry, 0), keys, n_keys)
+              .groupBy("prefix").agg(F.sum("names").alias("count")))
     joined = keys.join(counts, keys["key"] == counts["prefix"], "left")
     return joined.select("key", F.coalesce("count", F.lit(0)).cast("long").alias("matches"))
 

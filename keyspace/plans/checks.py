@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyspace.functions.text import normalize, usable_key
-from keyspace.operators import filter_sets, lookup, membership
+from keyspace.operators import completions, filter_sets, lookup, membership
 from keyspace.plans.availability import (BROADCAST_VERDICT_KEYS, check_availability, check_keys,
                                          index_keys)
 from keyspace.plans.customers import customer_status_counts
@@ -68,6 +68,16 @@ def prefix_suggestions(spark: SparkSession, folder: str) -> DataFrame:
                          F.when(usable_key("key"), F.col("suggestions")).alias("suggestions"))
 
 
+def completion_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store and return the index that completes names: for every prefix of a registered
+    name, how many names begin so and the first ten of them."""
+    out = out or run_folder(spark, "completions")
+    keys = registry_keys(spark, folder)
+    completions.write_completions(keys, out, SUGGESTIONS)
+    keys.unpersist()
+    return completions.read_completions(spark, out)
+
+
 def prefix_match_counts(spark: SparkSession, folder: str) -> DataFrame:
     keyed = keyed_probes(spark, folder)
     requests = keyed.where(usable_key("key")).groupBy("key").agg(

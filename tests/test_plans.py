@@ -51,15 +51,15 @@ def test_sorted_files_are_disjoint_and_ordered(spark, out_dir):
     assert seen == sorted(set(seen)) and len(seen) == 5000
 
 
-def test_prefix_search_has_partial_limit_and_no_nested_loop(spark):
+def test_prefix_search_neither_multiplies_nor_ranks_registry_rows(spark):
     reg = keys(spark, 2000)
     probes = spark.createDataFrame([("user1",), ("user",), ("zz",)], "key string")
     out = lookup.prefix_suggestions(probes, reg, 10)
-    p = plan(out.select("key", "suggestions"))
-    out.collect()
+    got = {r.key: r.suggestions for r in out.collect()}
+    assert len(got["user"]) == len(got["user1"]) == 10 and got["zz"] == []
     final = out._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in final and "Cartesian" not in final
-    assert "WindowGroupLimit" in p or "WindowGroupLimit" in final
+    assert "Generate" not in final and "Window" not in final
 
 
 def test_large_cut_avoids_single_task_sort(spark, monkeypatch):
