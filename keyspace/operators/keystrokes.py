@@ -28,12 +28,12 @@ def clean_events(keystrokes: DataFrame) -> DataFrame:
     return ev.withColumn("late", delay > LATE_AFTER_US)
 
 
-def late_events(events: DataFrame) -> DataFrame:
-    """Events that arrived more than ten minutes after they were typed, with the delay."""
+def late_events(events: DataFrame, *more: str) -> DataFrame:
+    """Events marked ``late``, with the delay between typing and arrival, and ``more`` columns."""
     delay_ms = F.floor((F.unix_micros("received_at") - F.unix_micros("ts")) / 1000).cast("long")
     return (events.where("late")
             .select("session_id", "event_id", "ts", "text", "received_at",
-                    delay_ms.alias("delay_ms")))
+                    delay_ms.alias("delay_ms"), *more))
 
 
 def debounce(events: DataFrame, gap_us: int = DEBOUNCE_US, by: str = "session_id",

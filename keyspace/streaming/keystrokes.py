@@ -5,13 +5,16 @@ An event is all deliveries of one ``event_id`` and has the values of its first
 delivery; it is late when that came more than ten minutes after it was typed.
 Late events go to a quarantine table: they neither close nor extend a burst.
 
-Spark's state holds the first delivery of every event, so a delivery is known
-as a repeat however much later it comes.  RocksDB keeps that state on disk.
+The first delivery of every event is stored by the hour in which it was typed, and a
+batch looks its events up in their hours, so a repeat is known however much later it comes.
+Nothing else has to be remembered: the stream keeps no state that grows with the log.
+
 Progress is the newest ``received_at`` of the log, never a client's clock: an
 on-time event still to come was typed at most ten minutes before it.  An older
 event has seen its successor or never will, and is decided.  The others are
 stored as the open events that the next micro-batch starts from; one stamped in
-the future stays open until the server's clock passes it.
+the future stays open until the server's clock passes it.  Files may come 15 minutes out of
+order; what a later one brings for a time that is decided goes to the quarantine table too.
 
 Nothing closes the stream.  Readers add the values on which open bursts stand at
 present, and a later run goes on from the same checkpoint.
@@ -21,12 +24,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyspace.functions.text import normalize
-from keyspace.operators.keystrokes import LATE_AFTER_US, debounce, late_events
+from keyspace.operators.keystrokes import LATE_AFTER_US, clean_events, debounce, late_events
 from keyspace.plans.availability import RegistryIndex, check_keys
 from keyspace.sources.tables import KEYSTROKES
 from keyspace.streaming.common import file_stream, read_batches, run_available
@@ -41,7 +45,11 @@ SETTLED_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()),
     T.StructField("text", T.StringType()),
 ])
-LATE_SCHEMA = T.StructType(KEYSTROKES.fields + [T.StructField("delay_ms", T.LongType())])
+# Why an event is left out: it arrived ``late``, or its file came ``out_of_order``.
+REASON = T.StructField("reason", T.StringType())
+LATE_SCHEMA = T.StructType(KEYSTROKES.fields + [T.StructField("delay_ms", T.LongType()), REASON])
+SEEN_SCHEMA = T.StructType(KEYSTROKES.fields + [
+    REASON, T.StructField("hour", T.IntegerType()), T.StructField("batch_id", T.IntegerType())])
 VERDICT_SCHEMA = T.StructType(SETTLED_SCHEMA.fields + [
     T.StructField("key", T.StringType()),
     T.StructField("maybe_taken", T.BooleanType()),
@@ -56,14 +64,15 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-def first_deliveries(raw: DataFrame) -> DataFrame:
-    """Stream of events with a new delivery: the values of the first one, and ``newest``
-    as the arrival of the last."""
-    first = F.min(F.struct("received_at", "session_id", "ts", "text")).alias("first")
-    return (raw.where("event_id is not null").groupBy("event_id")
-            .agg(first, F.max("received_at").alias("newest"))
-            .select("first.session_id", "event_id", "first.ts", "first.text",
-                    "first.received_at", "newest"))
+def _seen(spark: SparkSession, folder: str, hours: list[int], batches: F.Column) -> DataFrame:
+    """Stored first deliveries of events typed in some ``hours``."""
+    rows = spark.read.schema(SEEN_SCHEMA).option("basePath", f"{folder}/seen")
+    try:
+        return rows.parquet(f"{folder}/seen/hour={{{','.join(map(str, hours))}}}").where(batches)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SEEN_SCHEMA)
 
 
 def _reached(spark: SparkSession, folder: str, batch_id: int) -> int | None:
@@ -73,50 +82,46 @@ def _reached(spark: SparkSession, folder: str, batch_id: int) -> int | None:
     return spark.read.schema("us long").parquet(f"{folder}/reached/batch_id={batch_id}").first()["us"]
 
 
-def _decided(reached: int | None) -> F.Column:
-    """Whether no later on-time event can follow an event within its gap."""
+def _decided(reached: int | None, gap_us: int = DEBOUNCE_US) -> F.Column:
+    """Whether no later on-time event can come within ``gap_us`` of an event."""
     if reached is None:
         return F.lit(False)
-    return F.col("ts") < F.timestamp_micros(
-        F.lit(reached - DISORDER_US - LATE_AFTER_US - DEBOUNCE_US))
-
-
-def _new_events(events: DataFrame, known: DataFrame) -> DataFrame:
-    return events.join(known.select("event_id"), "event_id", "left_anti").select(KEYSTROKES.names)
+    return F.col("ts") < F.timestamp_micros(F.lit(reached - DISORDER_US - LATE_AFTER_US - gap_us))
 
 
 def settle_batch(folder: str, publish: Callable[[DataFrame, int], None] | None = None
                  ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function that decides all events no later one can change.
 
-    It stores the batch's new late events, the typed events it had to look at and
-    the settled values among them in partitions of its own, and its progress last; a repeated batch starts from the
-    same predecessor and replaces them.  ``publish`` is given the settled values.
+    It stores the batch's new events, those of them that come too late, the typed events it had to
+    look at and the settled values among them in partitions of its own, and its progress last; a
+    repeated batch starts from the same predecessor and replaces them.  ``publish`` is given the
+    settled values.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Read the state once: the steps below would each evaluate the batch again.
-        batch.write.mode("overwrite").parquet(f"{folder}/delivered/batch_id={batch_id}")
-        touched = spark.read.schema(batch.schema).parquet(f"{folder}/delivered/batch_id={batch_id}")
         before = _reached(spark, folder, batch_id - 1)
-        newest = touched.agg(F.max(F.unix_micros("newest")).alias("us")).first()["us"]
-        reached = max((us for us in (before, newest) if us is not None), default=None)
+        hour = F.floor(F.unix_seconds("ts") / 3600).cast("int")
+        batch = batch.where("event_id is not null")
+        hours = batch.groupBy(hour.alias("hour")).agg(F.max(F.unix_micros("received_at")).alias("us")).collect()
+        reached = max((us for us in (before, *(r["us"] for r in hours)) if us is not None), default=None)
+        typed_hours = [r["hour"] for r in hours if r["hour"] is not None] or [0]
+
+        known = _seen(spark, folder, typed_hours, F.col("batch_id") < batch_id).select("event_id")
         late = F.unix_micros("received_at") - F.unix_micros("ts") > LATE_AFTER_US
-        typed = touched.where(~late & F.col("text").isNotNull()).select(KEYSTROKES.names)
-        passed = touched.where(late)
-        if before is not None:
-            # Events that first arrived before this were decided or are still open.
-            recent = F.unix_micros("received_at") >= before - DISORDER_US
-            known = spark.read.schema(LATE_SCHEMA).parquet(f"{folder}/late") \
-                .where((F.col("batch_id") < batch_id) & (F.col("received_at") >= F.timestamp_micros(
-                    F.lit(before - DISORDER_US))))
-            passed = _new_events(passed.where(recent), known)
-            still_open = read_open(spark, folder, batch_id - 1)
-            typed = still_open.unionByName(_new_events(typed.where(recent), still_open))
-        late_events(passed.withColumn("late", F.lit(True))).select(LATE_SCHEMA.names) \
+        reason = F.when(late, "late").when(_decided(before, 0), "out_of_order")
+        (clean_events(batch).join(known, "event_id", "left_anti").withColumns(
+            {"reason": reason, "hour": F.coalesce(hour, F.lit(0)), "batch_id": F.lit(batch_id)})
+         .select(SEEN_SCHEMA.names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("hour", "batch_id").parquet(f"{folder}/seen"))
+        new = _seen(spark, folder, typed_hours, F.col("batch_id") == batch_id)
+        late_events(new.withColumn("late", F.col("reason").isNotNull()), "reason").select(LATE_SCHEMA.names) \
             .write.mode("overwrite").parquet(f"{folder}/late/batch_id={batch_id}")
 
+        typed = new.where("reason is null and text is not null").select(KEYSTROKES.names)
+        if before is not None:
+            typed = read_open(spark, folder, batch_id - 1).unionByName(typed)
         typed.write.mode("overwrite").parquet(f"{folder}/typed/batch_id={batch_id}")
         typed = spark.read.schema(KEYSTROKES).parquet(f"{folder}/typed/batch_id={batch_id}")
         part = f"{folder}/settled/batch_id={batch_id}"
@@ -134,8 +139,7 @@ def run_settling(spark: SparkSession, path: str, folder: str, max_files_per_trig
                  publish: Callable[[DataFrame, int], None] | None = None) -> None:
     """Process what the log at ``path`` holds beyond the checkpoint in ``folder``."""
     raw = file_stream(spark, path, KEYSTROKES, max_files_per_trigger)
-    run_available(first_deliveries(raw).writeStream.outputMode("update")
-                  .foreachBatch(settle_batch(folder, publish))
+    run_available(raw.writeStream.foreachBatch(settle_batch(folder, publish))
                   .option("checkpointLocation", f"{folder}/checkpoints/settled"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -160,3 +161,21 @@ def test_restart_keeps_the_registry_snapshot(spark, out_dir):
                     f"{tables}/probes.parquet", 1, ["requested_at"])
         got = jobs.probe_stream_check(spark, tables, run)
     assert [r.taken for r in got.collect()] == [False, False]
+
+
+def test_files_hours_out_of_order_lose_no_event(spark, out_dir):
+    """Made-up log: a file comes three hours after it was received, with new events and a repeat."""
+    src, run, hour = f"{out_dir}/src", f"{out_dir}/run", 3_600_000
+    files = [
+        [(1, 1, BASE_MS, "ana", BASE_MS + 50)],
+        [(2, 2, BASE_MS + 3 * hour, "bia", BASE_MS + 3 * hour + 50)],
+        [(1, 3, BASE_MS + 100, "anab", BASE_MS + 150), (1, 1, BASE_MS, "ana", BASE_MS + 200),
+         (1, 4, BASE_MS + 3 * hour - 600_000, "caro", BASE_MS + 3 * hour - 599_000)],
+        [(2, 2, BASE_MS + 3 * hour, "bia", BASE_MS + 9 * hour), (2, 5, BASE_MS, "slow", BASE_MS + 9 * hour)],
+    ]
+    for rows in files:
+        write_parts(spark, rows, KS_RAW, src, 1, ["ts", "received_at"])
+        settled = live.debounce_stream(spark, src, run)
+    assert sorted(r.event_id for r in settled.collect()) == [1, 2, 4]
+    assert {(r.event_id, r.reason) for r in live.read_late(spark, run).collect()} == {(3, "out_of_order"), (5, "late")}
+    assert not os.path.exists(f"{run}/checkpoints/settled/state")  # nothing grows with the log
