@@ -13,6 +13,7 @@ from keyspace.plans.registry import registry
 from keyspace.session import run_folder
 from keyspace.sources import index_store
 from keyspace.sources.tables import table_path
+from keyspace.streaming import contested
 from keyspace.streaming import keystrokes as live
 from keyspace.streaming import probes as probe_stream
 from keyspace.streaming import registry as reg_stream
@@ -67,6 +68,13 @@ def hourly_check_status_stream(spark: SparkSession, folder: str, out: str | None
     return live.read_hourly(spark, out, index)
 
 
+def contested_free_names(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Checks that called a name free which someone else typed within the next day."""
+    out = out or run_folder(spark, "contested")
+    return contested.run_contested(spark, table_path(folder, "probes"), table_path(folder, "keystrokes"),
+                                   registry_snapshot(spark, folder, out).keys, out)
+
+
 def probe_stream_check(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or run_folder(spark, "probe-stream")
     return probe_stream.probe_stream(spark, table_path(folder, "probes"), out,
