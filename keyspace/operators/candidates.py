@@ -249,3 +249,53 @@ def matching_patterns(keys: DataFrame, vocabulary: DataFrame, suffixes: DataFram
         F.sort_array(F.collect_set("pattern")).alias("patterns"))
     return keys.select("key").join(found, "key", "left").select(
         "key", F.coalesce("patterns", F.array().cast("array<int>")).alias("patterns"))
+
+
+def heaviest_pairs(terms: DataFrame, least: int, lo: int, hi: int) -> DataFrame:
+    """``username, weight`` of all names from pairs whose weight is ``least`` or more.
+
+    ``terms`` has ``kind`` (``first_name`` or ``last_name``), ``term`` and ``weight``; names are
+    ``ana`` + ``silva`` with and without an underscore, of ``lo`` to ``hi`` code points, and a pair
+    weighs the product.  Pairs are made from classes of equal weight, so only those that are heavy
+    enough ever exist.
+    """
+    first, last = (terms.where(F.col("kind") == kind).select(F.col("weight").alias(f"{kind}_weight"), F.col("term").alias(kind))
+                   for kind in ("first_name", "last_name"))
+    heavy = F.ceil(F.lit(least) / F.col("first_name_weight"))
+    classes = last.agg(F.collect_set("last_name_weight").alias("weights"))  # few: they add up to the draws
+    weights = F.lit(sorted(classes.first()["weights"])).cast("array<bigint>")
+    pairs = first.withColumn("last_name_weight", F.explode(F.filter(weights, lambda w: w >= heavy))).join(last, "last_name_weight")
+    name = F.explode(F.array(F.concat("first_name", "last_name"), F.concat_ws("_", "first_name", "last_name")))
+    named = pairs.select(name.alias("username"), (F.col("first_name_weight") * F.col("last_name_weight")).alias("weight"))
+    return filter_length(named, "username", lo, hi).groupBy("username").agg(F.max("weight").alias("weight"))
+
+
+def likeliest_free(terms: DataFrame, taken: DataFrame, n: int, lo: int = 4, hi: int = 30) -> DataFrame:
+    """``rank, username, weight``: the ``n`` heaviest names (:func:`heaviest_pairs`) not in ``taken``.
+
+    The search starts with the heaviest pairs and admits lighter ones until enough names are
+    free; all names of equal weight are looked at together.
+    """
+    counts = {kind: {} for kind in ("first_name", "last_name")}
+    for r in terms.groupBy("kind", "weight").count().collect():  # one row for each distinct weight
+        counts[r["kind"]][r["weight"]] = r["count"]
+    products = {}
+    for a, many in counts["first_name"].items():
+        for b, more in counts["last_name"].items():
+            products[a * b] = products.get(a * b, 0) + 2 * many * more
+    order, wanted = sorted(products, reverse=True), n
+    empty = taken.sparkSession.createDataFrame([], "rank int, username string, weight long")
+    while order:
+        seen, least = 0, order[-1]
+        for least in order:
+            seen += products[least]
+            if seen >= wanted:
+                break
+        free = heaviest_pairs(terms, least, lo, hi).join(taken.select(F.col("key").alias("username")), "username", "left_anti")
+        top = free.orderBy(F.desc("weight"), "username").limit(n).persist()
+        if least == order[-1] or top.count() == n:
+            rank = F.row_number().over(Window.orderBy(F.desc("weight"), "username")).cast("int")
+            return top.select(rank.alias("rank"), "username", "weight")
+        top.unpersist()
+        wanted = 4 * seen
+    return empty

@@ -38,6 +38,20 @@ def hash_sample(keys: DataFrame, column: str, n: int) -> DataFrame:
     return top.select(column, rank.alias("rank"))
 
 
+def weighted_sample(keys: DataFrame, column: str, weight: str, n: int) -> DataFrame:
+    """``rank, column, weight, draw``: ``n`` keys drawn without replacement, by chances in proportion
+    to ``weight`` (all keys if fewer).
+
+    Each key's waiting time is exponential with its weight as rate, and the first to end are drawn.
+    Chance comes from the key's hash, so the sample is the same on every run.
+    """
+    value = F.conv(F.substring(hash_order(column), 1, 13), 16, 10).cast("long")
+    draw = -F.log((value + F.lit(0.5)) / F.lit(float(1 << 52))) / F.col(weight)
+    top = keys.select(column, weight, draw.alias("draw")).orderBy("draw", column).limit(n)
+    rank = F.row_number().over(Window.orderBy("draw", column)).cast("int")
+    return top.select(rank.alias("rank"), column, weight, "draw")
+
+
 def hash_cut(keys: DataFrame, column: str, n: int, total: int | None = None) -> DataFrame:
     """The ``n`` keys of ``keys`` with the smallest hash order, without ranks.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyspace.functions.sizing import DEFAULT_FPR
-from keyspace.functions.text import normalize_tokens
+from keyspace.functions.text import normalize, normalize_tokens, usable_key
 from keyspace.operators import membership, candidates as cand
 from keyspace.operators.sampling import capped_merge
 from keyspace.plans.availability import index_keys
@@ -26,6 +26,7 @@ from keyspace.sources.tables import read_table
 
 TARGET_KEYS = 10_000_000
 TOKEN_VOCAB_CAP = 300
+LIKELIEST_NAMES = 1_000
 
 
 def vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,3 +150,12 @@ def registry_pattern_match(spark: SparkSession, folder: str) -> DataFrame:
     generated registry stands in for the real one."""
     return cand.matching_patterns(registry(spark, folder).select("key"), vocabulary(spark, folder),
                                   suffixes(spark, folder), reserved(spark, folder))
+
+
+def likeliest_free_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The free names that newcomers are likeliest to ask for, by how common their first and
+    last names are."""
+    terms = (read_table(spark, folder, "seed_terms").where(F.col("kind").isin("first_name", "last_name"))
+             .select("kind", normalize("term").alias("term")).where(usable_key("term"))
+             .groupBy("kind", "term").agg(F.count(F.lit(1)).alias("weight")).persist(StorageLevel.MEMORY_AND_DISK))
+    return cand.likeliest_free(terms, registry(spark, folder), LIKELIEST_NAMES)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyspace.functions.text import normalize, usable_key
+from keyspace.operators import overlap
 from keyspace.operators import registry as reg
 from keyspace.operators.sampling import hash_sample
 from keyspace.session import run_folder
@@ -111,3 +112,15 @@ def reserved_lookalikes(spark: SparkSession, folder: str) -> DataFrame:
     keys = registry(spark, folder).where(F.length("key").between(2, 31))
     return reg.one_slip_apart(names, keys).select(
         "name", "categories", "key", "name_id", "first_registered_at")
+
+
+def origin_overlap(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """How many names each two origins share and hold together, estimated from one stored
+    summary of each, before their registries are merged."""
+    out = out or run_folder(spark, "origin-summaries")
+    names = taken(spark, folder).where("origin is not null").select(
+        F.col("origin").alias("name"), normalize("username").alias("key")).where(usable_key("key"))
+    overlap.write_summaries(names, out)
+    return overlap.estimated_overlap(spark, out).select(
+        F.col("a").alias("origin_a"), F.col("b").alias("origin_b"),
+        F.col("shared").alias("shared_names"), F.col("total").alias("all_names"))

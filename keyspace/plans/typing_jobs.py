@@ -10,6 +10,7 @@ from keyspace.functions.text import normalize, usable_key
 from keyspace.functions.timeutil import utc_date
 from keyspace.operators import keystrokes as ks
 from keyspace.operators.bursts import burst_summary
+from keyspace.operators.sampling import weighted_sample
 from keyspace.plans.registry import registry
 from keyspace.session import run_folder
 from keyspace.sources.tables import read_table
@@ -17,6 +18,7 @@ from keyspace.sources.tables import read_table
 # A pause longer than this ends a burst of the shared event log.
 EVENT_GAP_US = 3600 * 1_000_000
 TOP_NAMES = 100
+REVIEWED_NAMES = 1_000
 # Keys that the sketch of frequent names tracks at most; the error of a count is a few
 # millionths of all counted sessions.
 SKETCH_KEYS = 1_000_000
@@ -165,3 +167,9 @@ def session_name_search(spark: SparkSession, folder: str) -> DataFrame:
     held = registry(spark, folder).select("key", F.lit(True).alias("_held"))
     tries = tried.join(held, "key", "left").withColumn("taken", F.coalesce("_held", F.lit(False)))
     return ks.search_outcomes(tries.drop("_held").persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def weighted_name_review(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable sample of tried names for review; names that more sessions try are likelier."""
+    tried = ks.settled_key_counts(settled(spark, folder)).select("key", "sessions")
+    return weighted_sample(tried, "key", "sessions", REVIEWED_NAMES)
