@@ -181,6 +181,14 @@ def xxhash64_positions(key: Column | str, m: int, k: int) -> Column:
     )
 
 
+def spread64(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values evenly (the splitmix64 finalizer)."""
+    x = values.astype(np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(31))
+
+
 def positions(key: Column | str, m: int, k: int, family: str = "seeded32",
               seed_multiplier: int = SEED_MULTIPLIER) -> Column:
     """Bit positions of ``key`` under the named hash family."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyspace.functions.text import normalize, usable_key
-from keyspace.operators import completions, filter_sets, lookup, membership
+from keyspace.operators import compact_filter, completions, filter_sets, lookup, membership
 from keyspace.plans.availability import (BROADCAST_VERDICT_KEYS, check_availability, check_keys,
                                          index_keys)
 from keyspace.plans.customers import customer_status_counts
@@ -192,5 +192,16 @@ def published_filters_lookup(spark: SparkSession, folder: str, out: str | None =
     return asked.join(found, "key", "left").select("probe_id", "key", "maybe_at")
 
 
+def compact_client_filter(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every check's verdict from the stored read-only filter that clients load."""
+    out = out or run_folder(spark, "compact-filter")
+    keys = registry_keys(spark, folder)
+    compact_filter.write_compact(keys, out)
+    keys.unpersist()
+    asked = keyed_probes(spark, folder)
+    found = compact_filter.might_hold(spark, out, lookup.distinct_keys(asked))
+    return asked.join(found, "key", "left").select("probe_id", "key", "maybe_taken")
+
+
 def availability_slice_customers(spark: SparkSession, folder: str) -> DataFrame:
     return customer_status_counts(read_table(spark, folder, "customer"))

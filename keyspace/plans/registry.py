@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyspace.functions.text import normalize, usable_key
-from keyspace.operators import overlap
+from keyspace.operators import overlap, reconcile
 from keyspace.operators import registry as reg
-from keyspace.operators.sampling import hash_sample
+from keyspace.operators.sampling import hash_order, hash_sample
 from keyspace.session import run_folder
 from keyspace.sources import index_store
 from keyspace.sources.tables import read_table, split_quarantine, write_quarantine
@@ -124,3 +124,15 @@ def origin_overlap(spark: SparkSession, folder: str, out: str | None = None) ->
     return overlap.estimated_overlap(spark, out).select(
         F.col("a").alias("origin_a"), F.col("b").alias("origin_b"),
         F.col("shared").alias("shared_names"), F.col("total").alias("all_names"))
+
+
+def replica_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The names in which two sites' copies of the registry differ.
+
+    The table holds one registry, so each copy is made by leaving out the keys whose MD5 digest
+    ends (main) or starts (replica) with ``00``.
+    """
+    keys = registry(spark, folder).select("key", hash_order("key").alias("digest")).persist()
+    main = keys.where(~F.endswith("digest", F.lit("00"))).select("key")
+    replica = keys.where(~F.startswith("digest", F.lit("00"))).select("key")
+    return reconcile.missing_keys(main, replica, ("main", "replica"))
