@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,7 +128,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
            slice_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``slice_bytes`` of text, or one row."""
     for batch in batches:
-        sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0)
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0)
         part = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64)) // slice_bytes
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,7 +118,7 @@ def _term_arrays(kept: DataFrame, n_buckets: int) -> DataFrame:
     An id is the rank of a term in its bucket."""
     def rank(key, table):
         terms = W.one_array(table["term"]).dictionary_encode()
-        order = pa.compute.sort_indices(terms.dictionary.cast(pa.binary())).to_numpy()
+        order = pc.sort_indices(terms.dictionary.cast(pa.binary())).to_numpy()
         ids = np.empty(len(order), np.int32)
         ids[order] = np.arange(len(order))
         ids = ids[terms.indices.to_numpy()]

@@ -114,6 +114,25 @@ def test_main_text_by_markup_and_by_neighbours(spark):
     assert pages.main_text(lines[1], [lines[1]]) == "Site motto First story & more All rights"
 
 
+def test_names_and_teasers_around_an_article_do_not_hide_it(spark):
+    """Made-up pages whose markup is easily misread."""
+    story = "<p>The river rose in spring and fell in autumn, as every year"
+    made_up = [
+        f"<div class='content has-sidebar'><article>{story}</article></div>",
+        f"<article>{story}<p class='ad'>Buy<h2>Heading</h2></article>",
+        f"<article>{story}<section id='social-history'>Mills were built</section></article>",
+        f"<div class='text'>{story}</div><div><article>Next story</article></div>",
+        f"<div class='sidebar'><article>Teaser</article></div><article>{story}</article>",
+        f"<article>{story}</article><div class='comments'><article>Nice post, thanks for it</article></div>",
+    ]
+    rows = [(i, f"http://h{i}.example/", html) for i, html in enumerate(made_up)]
+    got = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    plain = story.removeprefix("<p>")
+    assert {r.page_id: r.text for r in got} == {
+        0: plain, 1: f"{plain} Heading", 2: f"{plain} Mills were built", 3: f"{plain} Next story", 4: plain, 5: plain}
+    assert pages.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_long_menus_go_and_copied_articles_stay(spark):
     """Made-up sites without article markup."""
     menu = "".join(f"<div>Section {name} of this site</div>" for name in ("north", "south", "east", "west") * 5)
