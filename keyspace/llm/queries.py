@@ -42,7 +42,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents", "doc_id", "text")
     held_out = toxicity.held_out("doc_id", 5)
     labels = _table(spark, folder, "labels", "doc_id", "toxic").where(~held_out)
-    scored = toxicity.with_toxicity(docs, toxicity.train(docs.join(labels, "doc_id")))
+    scored = toxicity.with_toxicity(docs, toxicity.train(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -56,7 +56,7 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled segmentation of every document, its number of pieces, and whether they
     give back the text."""
     docs = pieces.sample_pieces(_table(spark, folder, "documents", "doc_id", "text"))
-    return pieces.with_restored(docs).select(
+    return docs.select(
         "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")
 
 
@@ -73,12 +73,12 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as token records in shuffled training order, and the folder that
+    """All documents as token records with their place in training order, and the folder that
     holds them as shards."""
-    ordered = training_order.training_order(_table(spark, folder, "documents", "doc_id", "text"))
+    placed = training_order.training_order(_table(spark, folder, "documents", "doc_id", "text"))
     shards = run_folder(spark, "shards")
-    training_order.write_shards(ordered, shards)
-    return ordered.withColumn("folder", F.lit(shards))
+    training_order.write_shards(placed, shards)
+    return placed.withColumn("folder", F.lit(shards))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

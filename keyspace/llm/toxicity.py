@@ -9,7 +9,6 @@ can mean more together than apart.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -83,27 +82,34 @@ def _chance(raw: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(raw, -50, 50)))
 
 
-def train(labelled: DataFrame, most_rows: int = 12_000, factors: int = 4, steps: int = 150,
-          rate: float = 0.05, decay: float = 1e-5, seed: int = 3) -> Machine:
-    """Fit on ``labelled`` (``doc_id``, ``text``, ``toxic``).
+def train(docs: DataFrame, labels: DataFrame | None = None, most_rows: int = 12_000, factors: int = 4,
+          steps: int = 150, rate: float = 0.05, decay: float = 1e-5, seed: int = 3) -> Machine:
+    """Fit on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``toxic``), by default those
+    in a column of ``docs``.
 
     At most ``most_rows`` rows are used, those with the smallest hash of their id.
     Terms count if their share among toxic rows differs clearly from that among
-    others.  Rows without a label are left out.  Without any, every text scores 0.5; with one
+    others.  Rows without an id or a label are left out.  Without any, every text scores 0.5; with one
     kind of label only, all texts score alike.
     """
-    sample = (labelled.where(F.col("toxic").isNotNull())
-              .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(most_rows)
-              .select("text", F.col("toxic").cast("double").alias("toxic")))
+    labels = docs.select("doc_id", "toxic") if labels is None else labels.join(docs.select("doc_id"), "doc_id", "left_semi")
+    place = F.xxhash64(F.lit(seed), "doc_id").alias("place")
+    # Ids are chosen first, so that texts stay where they are read.
+    chosen = (labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic").distinct()
+              .select("doc_id", F.col("toxic").cast("double").alias("toxic"), place)
+              .orderBy("place", "doc_id", "toxic").limit(most_rows))
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("place", "text", "toxic")
 
     def gather(batches):
         for batch in B.slices(batches):
             row, bucket = terms(batch.column("text"))
             counts = np.bincount(row, minlength=batch.num_rows)
             lists = [b.astype(np.int32).tobytes() for b in np.split(bucket, np.cumsum(counts)[:-1])]
-            yield pa.record_batch({"toxic": batch.column("toxic"), "terms": pa.array(lists, pa.binary())})
+            yield pa.record_batch({"place": batch.column("place"), "toxic": batch.column("toxic"),
+                                   "terms": pa.array(lists, pa.binary())})
 
-    rows = sample.mapInArrow(gather, "toxic double, terms binary").collect()
+    found = sample.mapInArrow(gather, "place long, toxic double, terms binary")
+    rows = found.orderBy("place", "toxic", "terms").limit(most_rows).collect()
     label = np.array([r.toxic for r in rows], float)
     lists = [np.frombuffer(bytes(r.terms), np.int32) for r in rows]
     n, bad = len(label), label.sum()
@@ -125,10 +131,12 @@ def train(labelled: DataFrame, most_rows: int = 12_000, factors: int = 4, steps:
 def with_toxicity(docs: DataFrame, machine: Machine, name: str = "score") -> DataFrame:
     """Add the chance that each whole ``text`` is toxic (0 to 1).  Null and empty texts have no
     terms and get the model's base rate.  A column of the same name is replaced."""
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        row, term = machine.select(*terms(pa.array(texts, pa.string(), from_pandas=True)))
-        return pd.Series(_chance(machine.raw(row, term, len(texts))[0]))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        whole = pa.record_batch({"text": texts})
+        parts = [_chance(machine.raw(*machine.select(*terms(part.column("text"))), part.num_rows)[0])
+                 for part in B.slices([whole])]
+        return pa.array(np.concatenate([*parts, np.zeros(0)]))
 
     return docs.withColumn(name, score.asNondeterministic()("text"))
 
