@@ -59,7 +59,10 @@ class Vocabulary:
             keys[more] = _longer(keys[more], np.array([ord(starts[k][n]) for k in more]))
         order = np.argsort(keys)
         found = [self.pieces.get(starts[k], (-1, 0.0)) for k in order]
-        self.starts = keys[order]  # hashes of all beginnings of pieces
+        # Hashes of all beginnings of pieces, and where those with each first 18 bits start.
+        self.starts = np.append(keys[order], np.uint64(2**64 - 1))
+        self.first = np.searchsorted(self.starts[:-1], np.arange(1 << 18, dtype=np.uint64) << np.uint64(46))
+        self.most = int(np.diff(self.first, append=len(starts)).max())
         self.ids = np.array([i for i, _ in found], np.int64)  # -1: no piece by itself
         self.chances = np.array([p for _, p in found])
         self.spelled = [b""] * len(ids)
@@ -68,6 +71,13 @@ class Vocabulary:
         for b, i in enumerate(self.bytes):
             self.spelled[i] = bytes([b])
 
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are beginnings of pieces, and their place among these."""
+        place = self.first[keys >> np.uint64(46)]
+        for _ in range(self.most):
+            place += self.starts[place] < keys
+        return self.starts[place] == keys, place
+
     def decode(self, ids) -> str:
         return b"".join(self.spelled[i] for i in ids).decode()
 
@@ -112,7 +122,7 @@ class _Lattice:
         arcs, missing = [], np.ones(len(characters), bool)
         for n in range(vocabulary.longest):
             keys = _longer(keys, characters[at + n])
-            known, place = B.found_in(vocabulary.starts, keys)
+            known, place = vocabulary.find(keys)
             at, keys, place = at[known], keys[known], place[known]
             whole = vocabulary.ids[place] >= 0
             arcs.append((at[whole], at[whole] + n, vocabulary.ids[place[whole]],
@@ -179,14 +189,16 @@ class _Lattice:
 
 def sample_pieces(docs: DataFrame, model_file: str | None = None, ranked: bool = True,
                   seed: int = 7) -> DataFrame:
-    """Add ``piece_ids``, a sampled segmentation of each whole ``text``, to ``docs``.
+    """Add ``piece_ids``, a sampled segmentation of each whole ``text``, to ``docs``, and
+    ``restored``: whether the pieces, decoded, give exactly the text.
 
-    Null and empty texts have an empty list.  Rows with equal ``doc_id`` and text are
-    cut alike.  An input column named ``piece_ids`` is replaced.  ``model_file``
+    Null and empty texts have an empty list, which gives an empty text.  Rows with equal ``doc_id``
+    and text are cut alike.  Input columns of the two names are replaced.  ``model_file``
     defaults to the piece model in ``TOKENIZER_DIR``.
     """
     vocabulary = Vocabulary(model_file or _default_model(), ranked)
-    rest = [c for c in docs.columns if c not in ("text", "piece_ids")]
+    spelled = pa.array(vocabulary.spelled, pa.binary())
+    rest = [c for c in docs.columns if c not in ("text", "piece_ids", "restored")]
     rows = docs.select(F.struct(*rest).alias("rest"), "text", F.xxhash64(F.lit(seed), "doc_id").alias("seed"))
 
     def encode(batches):
@@ -203,29 +215,36 @@ def sample_pieces(docs: DataFrame, model_file: str | None = None, ranked: bool =
             ends = np.cumsum(np.bincount(row[word], minlength=len(counts)))
             lists = pa.ListArray.from_arrays(
                 pa.array(np.append(0, ends), pa.int32()), pa.array(ids.astype(np.int32)))
+            same = pc.equal(_joined(lists, spelled), pc.fill_null(batch.column("text"), ""))
             yield pa.record_batch({"rest": batch.column("rest"), "text": batch.column("text"),
-                                   "piece_ids": lists})
+                                   "piece_ids": lists, "restored": same})
 
     schema = T.StructType([rows.schema["rest"], rows.schema["text"],
-                           T.StructField("piece_ids", T.ArrayType(T.IntegerType()))])
-    return rows.mapInArrow(encode, schema).select("rest.*", "text", "piece_ids")
+                           T.StructField("piece_ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("restored", T.BooleanType())])
+    return rows.mapInArrow(encode, schema).select("rest.*", "text", "piece_ids", "restored")
+
+
+def _joined(lists: pa.Array, spelled: pa.Array) -> pa.Array:
+    """The text of each list of ids; null for a null list."""
+    parts = pa.ListArray.from_arrays(lists.offsets, spelled.take(lists.values), mask=lists.is_null())
+    return pc.binary_join(parts, b"").cast(pa.string())
 
 
 def decode_pieces(docs: DataFrame, model_file: str | None = None, name: str = "text") -> DataFrame:
     """Put the text that ``piece_ids`` spell into column ``name``; null lists give null."""
-    spelled = Vocabulary(model_file or _default_model()).spelled
-    kinds = pa.array(spelled, pa.binary())
+    spelled = pa.array(Vocabulary(model_file or _default_model()).spelled, pa.binary())
 
     @F.arrow_udf("string")
     def join(column: pa.Array) -> pa.Array:
-        parts = pa.ListArray.from_arrays(column.offsets, kinds.take(column.values), mask=column.is_null())
-        return pc.binary_join(parts, b"").cast(pa.string())
+        return _joined(column, spelled)
 
     return docs.withColumn(name, join("piece_ids"))
 
 
 def with_restored(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Add ``restored``: whether ``piece_ids`` spell exactly ``text``; null text counts as empty."""
+    """Check stored pieces: add ``restored``, whether ``piece_ids`` spell exactly ``text``; null
+    text counts as empty."""
     return decode_pieces(docs, model_file, "restored").withColumn(
         "restored", F.col("restored") == F.coalesce("text", F.lit("")))
 
