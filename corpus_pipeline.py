@@ -22,7 +22,7 @@ def _packed(docs: DataFrame, *used: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are likelier toxic than not, as ``labels`` marks them."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    machine = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    machine = toxicity.train(docs, labels)
     return toxicity.with_toxicity(_packed(docs, "text"), machine).where("score < 0.5").select("row.*")
 
 
@@ -60,7 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_into_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``piece_ids``, a sampled segmentation of each text, and ``restored``, whether it
     gives back the text."""
-    return pieces.with_restored(pieces.sample_pieces(docs))
+    return pieces.sample_pieces(docs)
 
 
 STAGES = [
