@@ -47,11 +47,6 @@ def folder(request, data_dir):
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_duckdb_sql(spark, folder, name, job, sql):
-    if name == "keystroke_debounce_stream" and folder.endswith("odd"):
-        # The odd tables break the promise that copies agree on text (an
-        # on-time copy without text, a late copy with it); a stream cannot
-        # know such a text when the event arrives.
-        pytest.skip("copies that disagree on text are outside the stream's input promise")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
