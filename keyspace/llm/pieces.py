@@ -202,7 +202,7 @@ def sample_pieces(docs: DataFrame, model_file: str | None = None, ranked: bool =
     rows = docs.select(F.struct(*rest).alias("rest"), "text", F.xxhash64(F.lit(seed), "doc_id").alias("seed"))
 
     def encode(batches):
-        for batch in B.slices(batches):
+        for batch in B.slices(batches, slice_bytes=2 << 20):  # lattices take far more than their text
             cut = [_WORDS.findall(text or "") for text in batch.column("text").to_pylist()]
             counts = np.array([len(words) for words in cut], np.int64)
             coded = pa.array([w for words in cut for w in words], pa.string()).dictionary_encode()
