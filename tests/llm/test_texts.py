@@ -136,6 +136,36 @@ def test_likelihood_is_normalized_and_its_base_is_exact(docs):
     assert sum(alone.values()) + end_mark == pytest.approx(1) and end < 0
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_likelihood_equals_a_plain_model(spark, monkeypatch, order):
+    """Made-up texts in several blocks, some longer than the stretches that are read side by side."""
+    from collections import Counter
+    from math import log10
+    rng = random.Random(order)
+    texts = [" ".join(rng.choice("abcdefgh") * rng.choice((1, 1, 2)) for _ in range(n))
+             for n in [*range(12), 255, 256, 257, 900] * 3] + [None, "only here twice only here twice"]
+    grams, tokens = Counter(), Counter()
+    padded = [["<", *(t or "").split(), ">"] for t in texts]
+    for words in (w for i, w in enumerate(padded) if i % 4):
+        tokens.update(words[1:])
+        for n in range(1, order + 1):
+            grams.update(tuple(words[i:i + n]) for i in range(len(words) - n + 1))
+    total = sum(tokens.values())
+
+    def chance(history, word):
+        if not history:
+            return (tokens[word] - 0.5) / total if tokens[word] else 0.5 * len(tokens) / total
+        shorter, count = chance(history[1:], word), grams[history]
+        return (grams[(*history, word)] + 300 * shorter) / (count + 300)
+
+    monkeypatch.setattr(blocks, "block_count", lambda docs: 5)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in language_model.score_texts(docs, F.col("doc_id") % 4 != 0, order=order).collect():
+        words = padded[r.doc_id]
+        want = sum(log10(chance(tuple(words[max(0, i - order + 1):i]), words[i])) for i in range(1, len(words)))
+        assert r.score == pytest.approx(want)
+
+
 def test_counts_of_very_frequent_words_are_whole(spark):
     """Made-up counts of one key in three blocks, whose sum takes more than 32 bits."""
     most = np.array([2**32 - 1], np.uint32)
