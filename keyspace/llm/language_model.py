@@ -76,7 +76,7 @@ def _counted(tokens: np.ndarray, place: np.ndarray, learned: np.ndarray, order:
         if number:
             at = np.zeros(len(keys), np.int64)
             at[which] = np.arange(len(tokens))
-            asked = shared[arcs[-1][at]] & shared[arcs[-1][at - 1]]
+            asked = shared[arcs[-1][at]] & shared[arcs[-1][at - 1]] & (keys > 0)
         if number == answered:
             return keys[asked], own[asked].astype(np.uint32)
         total, elsewhere = own.copy(), np.zeros(len(keys), bool)

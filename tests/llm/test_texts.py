@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,6 +168,20 @@ def test_likelihood_equals_a_plain_model(spark, monkeypatch, order):
         assert r.score == pytest.approx(want)
 
 
+def test_questions_do_not_depend_on_the_order_of_rows():
+    """Made-up texts: a retried task may read the rows of its block in another order."""
+    texts = ["a b c", "a b d", "", "c a b c", "e"]
+    asked = set()
+    for order in itertools.permutations(texts):
+        tokens, _, place = language_model._sequences(pa.table({"text": list(order)}))
+        learned = np.ones(len(tokens), bool)
+        keys, counts = language_model._counted(tokens, place, learned, 3, np.zeros(0, np.uint64), 0)
+        known = 2 * counts.astype(np.uint64) + (keys % np.uint64(4) > 0)
+        keys, counts = language_model._counted(tokens, place, learned, 3, known, 1)
+        asked.add((tuple(keys), tuple(counts)))
+    assert len(asked) == 1 and len(keys) > 0
+
+
 def test_counts_of_very_frequent_words_are_whole(spark):
     """Made-up counts of one key in three blocks, whose sum takes more than 32 bits."""
     most = np.array([2**32 - 1], np.uint32)
