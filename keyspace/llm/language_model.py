@@ -132,7 +132,7 @@ def traverse(arcs: np.ndarray, seen: np.ndarray, weights: np.ndarray, failure: n
 def vocabulary(docs: DataFrame, n_buckets: int) -> tuple[int, int]:
     """Tokens and distinct tokens of all texts, end marks included."""
     def count(batches):
-        for batch in B.slices(batches):
+        for batch in B.slices(batches, slice_bytes=12 << 20):
             tokens, _, place = _sequences(pa.Table.from_batches([batch]))
             keys, counts = np.unique(W.mix(tokens[place > 0]), return_counts=True)
             yield from B.packed(0, keys, counts, n_buckets).to_batches()
@@ -210,8 +210,10 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 3, weight: float =
     totals = None
     for number in range(len(_rounds(order))):
         asked = B.ask(dealt, question(number), n_blocks, totals)
-        found = B.answer(asked, totals_and_company, np.uint32).withColumn(
-            "bucket", F.col("bucket") + number * n_blocks).repartition(n_blocks, "block")
+        found = B.answer(asked, totals_and_company, np.uint32)
+        if number:  # answers are read in the order of their rounds
+            found = found.withColumn("bucket", F.col("bucket") + number * n_blocks)
+        found = found.repartition(n_blocks, "block")
         totals = found if totals is None else totals.union(found)
     schema = T.StructType([dealt.schema["rest"], dealt.schema["text"],
                            *(T.StructField(c, T.LongType()) for c in NEW[:3]),
