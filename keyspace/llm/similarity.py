@@ -10,8 +10,10 @@ Groups of copies do not become all their pairs.  Texts with equal shingle sets
 are one from the start.  A first round verifies, along each common shingle, only
 neighbours by size and the pair with the most copied text, and joins what links.  The second round verifies every
 remaining pair of candidates that the first left in different components, so no
-component is missed.  Before texts are fetched, 1,024-bit signatures rule out most
-pairs: bit by bit, two signatures differ at most as often as the sets do.
+component is missed.  Before texts are fetched, signatures rule out most pairs: bit
+by bit, two signatures differ at most as often as the sets do.  They have at least one bit for
+each shingle, as a full signature tells nothing.  The texts of the remaining pairs are sent once
+to each place where they meet others.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from keyspace.llm import tokens as W
 from keyspace.llm.components import components
 
 _BROADCAST_IDS = 1_000_000
+_SIGNATURE = 16  # 64-bit numbers of the shortest signature, a power of two as all lengths are
+_MET_AT_ONCE = 100  # partners that a text meets in one place, about
 
 
 def shingles(texts: pa.Array | pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,15 +113,16 @@ def similar_texts(docs: DataFrame, length: int = 5, similarity: Fraction = Fract
             prints = [np.zeros(batch.num_rows, np.uint64) for _ in range(2)]
             for i, out in enumerate(prints):
                 out[some] = np.add.reduceat(W.mix(hashes + np.uint64(i)), start[some]) if some.any() else 0
-            bits = np.zeros(batch.num_rows * 16, np.uint64)
-            at = row * 16 + (hashes >> np.uint64(60)).astype(np.int64)
+            longs = _SIGNATURE << np.ceil(np.log2(np.maximum(size / (64 * _SIGNATURE), 1))).astype(np.int64)
+            begin = np.append(0, np.cumsum(longs))
+            bits = np.zeros(begin[-1], np.uint64)
+            at = begin[row] + ((hashes >> np.uint64(32)).astype(np.int64) & (longs[row] - 1))
             by_place = np.argsort(at, kind="stable")
             spots, first_at = np.unique(at[by_place], return_index=True)
             if len(spots):
                 ones = np.uint64(1) << (hashes[by_place] & np.uint64(63))
                 bits[spots] = np.bitwise_xor.reduceat(ones, first_at)
-            signature = pa.ListArray.from_arrays(
-                np.arange(0, len(bits) + 1, 16, dtype=np.int32), pa.array(bits.astype(np.int64)))
+            signature = pa.ListArray.from_arrays(begin.astype(np.int32), pa.array(bits.astype(np.int64)))
             yield pa.record_batch({
                 "id": batch.column("id"), "bits": signature, "n": size, "a": prints[0].astype(np.int64),
                 "b": prints[1].astype(np.int64), "prefix": pa.array(lists, pa.binary())})
@@ -136,23 +141,22 @@ def similar_texts(docs: DataFrame, length: int = 5, similarity: Fraction = Fract
               .join(firsts.select(F.col("group").alias("y"), F.col("first").alias("q")), "y"))
     within = members.join(firsts, "group").where("id != first").select(
         F.col("first").alias("p"), F.col("id").alias("q"))
-    # Most pairs fall to a quarter of the signature, which still differs at most as the sets do.
-    folded = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.get("bits", i).bitwiseXOR(
-        F.get("bits", i + 4)).bitwiseXOR(F.get("bits", i + 8)).bitwiseXOR(F.get("bits", i + 12)))
+    # Most pairs fall to a folded signature, which still differs at most as the sets do.
+    short = _folded(F.col("bits"), F.lit(4))
     first_pairs = _possible(across.select("p", "q").union(within).distinct(),
-                            members.withColumn("bits", folded), similarity)
+                            members.withColumn("bits", short), similarity)
     first_pairs = _possible(first_pairs, members, similarity)
     links = _verified(first_pairs, rows, length, similarity)
     joined = components(links)
     placed = members.join(joined, "id", "left").select(
-        "group", "id", "n", "bits", F.coalesce("component", "id").alias("component")).checkpoint()
+        "group", "id", "n", short.alias("bits"), F.coalesce("component", "id").alias("component")).checkpoint()
     mixed = placed.groupBy("group").agg(F.min("component").alias("c"), F.max("component").alias("d"))
     open_shingles = (postings.join(mixed, "group").groupBy("shingle")
                      .agg(F.min("c").alias("c"), F.max("d").alias("d")).where("c != d").select("shingle"))
     listed = postings.join(open_shingles, "shingle").select("shingle", "group").join(placed, "group")
     rest = _candidates(listed, "shingle", similarity)
     apart = _candidates(placed.join(mixed.where("c != d"), "group"), "group", similarity)
-    more = _verified(rest.union(apart), rows, length, similarity)
+    more = _verified(_possible(rest.union(apart).distinct(), members, similarity), rows, length, similarity)
     joined = components(links.union(more))
     found = (texts.join(joined, "id", "left")
              .select("n", "a", "b", F.coalesce("component", "id").alias("component")))
@@ -223,36 +227,61 @@ def _possible(pairs: DataFrame, members: DataFrame, similarity: Fraction) -> Dat
             .where(_may_link(similarity)).select("p", "q"))
 
 
+def _folded(bits: Column, length: Column) -> Column:
+    """A signature folded to ``length`` numbers, which has the bits of one made so short."""
+    fold = lambda i: F.aggregate(F.sequence(i, F.size(bits) - 1, length), F.lit(0).cast("long"),
+                                 lambda x, j: x.bitwiseXOR(F.get(bits, j)))
+    return F.when(F.size(bits) == length, bits).otherwise(F.transform(F.sequence(F.lit(0), length - 1), fold))
+
+
 def _may_link(similarity: Fraction) -> Column:
     """Whether texts of ``n1`` and ``n2`` shingles can be similar, by their signatures too."""
     top, bottom = similarity.numerator, similarity.denominator
-    differ = F.aggregate(F.zip_with("bits1", "bits2", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                         F.lit(0), lambda total, x: total + x)
+    length = F.least(F.size("bits1"), F.size("bits2"))
+    both = F.zip_with(_folded(F.col("bits1"), length), _folded(F.col("bits2"), length),
+                      lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(both, F.lit(0), lambda total, x: total + x)
     return ((F.least("n1", "n2") * bottom >= F.greatest("n1", "n2") * top)
             & (differ * (bottom + top) <= (F.col("n1") + F.col("n2")) * (bottom - top)))
 
 
+def _meetings(pairs: DataFrame) -> DataFrame:
+    """Where the texts of all pairs (``p``, ``q``) meet: each ``id`` goes to ``home``, its partner with
+    more pairs.  A home of many partners has several ``part``s, and its own text goes to each."""
+    ends = pairs.select(F.explode(F.array("p", "q")).alias("id")).groupBy("id").count()
+    side = lambda key, count: ends.select(F.col("id").alias(key), F.col("count").alias(count))
+    told = pairs.join(side("p", "of_p"), "p").join(side("q", "of_q"), "q")
+    first = F.col("of_p") >= F.col("of_q")
+    told = told.select(F.when(first, F.col("p")).otherwise(F.col("q")).alias("home"),
+                       F.when(first, F.col("q")).otherwise(F.col("p")).alias("other"),
+                       F.floor(F.greatest("of_p", "of_q") / _MET_AT_ONCE + 1).alias("parts"))
+    return told.select("home", F.pmod(F.xxhash64("other"), "parts").alias("part"),
+                       F.explode(F.array("home", "other")).alias("id")).distinct()
+
+
 def _verified(pairs: DataFrame, rows: DataFrame, length: int, similarity: Fraction) -> DataFrame:
     """The pairs of ids (``p``, ``q``) whose whole texts are similar, as links (``a``, ``b``)."""
-    pairs = pairs.distinct().checkpoint()
-    wanted = pairs.select(F.explode(F.array("p", "q")).alias("id")).distinct()
-    if wanted.count() <= _BROADCAST_IDS:  # then the other texts need not be moved
-        wanted = F.broadcast(wanted)
-    texts = rows.join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    pairs = pairs.select(F.least("p", "q").alias("p"), F.greatest("p", "q").alias("q")).distinct()
+    meetings = _meetings(pairs.checkpoint()).checkpoint()
+    if meetings.count() <= _BROADCAST_IDS:  # then the other texts need not be moved
+        meetings = F.broadcast(meetings)
 
     def verify(batches):
-        for batch in B.slices(batches, "left"):
-            sides = []
-            for side in ("left", "right"):
-                row, hashes = shingles(batch.column(side), length)
-                size = np.bincount(row, minlength=batch.num_rows)
-                sides.append((size, np.split(hashes, np.cumsum(size)[:-1])))
-            (n, left), (m, right) = sides
-            both = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right)])
-            linked = both * similarity.denominator >= (n + m - both) * similarity.numerator
-            yield pa.record_batch({"a": batch.column("p").filter(pa.array(linked)),
-                                   "b": batch.column("q").filter(pa.array(linked))})
-
-    side = lambda key, name: texts.select(F.col("id").alias(key), F.col("text").alias(name))
-    return (pairs.join(side("p", "left"), "p").join(side("q", "right"), "q")
-            .select("p", "q", "left", "right").mapInArrow(verify, "a long, b long").checkpoint())
+        own = np.zeros(0, np.uint64)  # the shingles of the home, whose text comes first
+        for batch in B.slices(batches):
+            row, hashes = shingles(batch.column("text"), length)
+            sets = np.split(hashes, np.cumsum(np.bincount(row, minlength=batch.num_rows))[:-1])
+            linked = np.zeros(batch.num_rows, bool)
+            ids, homes = batch.column("id").to_pylist(), batch.column("home").to_pylist()
+            for i, (one, home, found) in enumerate(zip(ids, homes, sets)):
+                if one == home:
+                    own = found
+                    continue
+                both = len(np.intersect1d(own, found, assume_unique=True))
+                linked[i] = both * similarity.denominator >= (len(own) + len(found) - both) * similarity.numerator
+            yield pa.record_batch({"a": batch.column("home").filter(pa.array(linked)),
+                                   "b": batch.column("id").filter(pa.array(linked))})
+
+    return (rows.join(meetings, "id").select("home", "part", "id", "text").repartition("home", "part")
+            .sortWithinPartitions("home", "part", F.col("id") != F.col("home"))
+            .mapInArrow(verify, "a long, b long").checkpoint())

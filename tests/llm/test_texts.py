@@ -85,6 +85,23 @@ def test_similar_texts_equals_brute_force(docs, length, similar):
         (i, len(s), component[i]) for i, s in sets.items()}
 
 
+def test_long_texts_that_share_a_passage_are_told_apart_unread(spark, monkeypatch):
+    text = lambda name, n: [f"{name}{i}" for i in range(n)]
+    shared = text("shared", 600)
+    rows = [(i, " ".join(shared + text(f"of{i}_", 5000))) for i in range(4)]
+    rows += [(10 + i, " ".join(text("copied", n))) for i, n in enumerate((4000, 4300))]  # signatures of two lengths
+    read, verified = [], similarity._verified
+
+    def spy(pairs, *rest):
+        read.extend({r.p, r.q} for r in pairs.collect())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(similarity, "_verified", spy)
+    got = similarity.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 1, 2: 2, 3: 3, 10: 10, 11: 10}
+    assert {10, 11} in read and all(pair == {10, 11} for pair in read)
+
+
 def test_mix_reaches_targets_and_repeats_itself(docs):
     many = docs.union(docs.select(F.col("doc_id") + 1000, "text", "source", "rest"))
     many = many.where("text is null or length(text) < 5000")  # whole documents must be able to meet a target
