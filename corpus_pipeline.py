@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from keyspace.llm import mixing, passages, pieces, similarity, toxicity
 from keyspace.session import run_folder
 
+BROADCAST_IDS = 1_000_000
+
 
 def _packed(docs: DataFrame, *used: str) -> DataFrame:
     """The columns an operator uses, and all others out of reach of its own."""
@@ -30,10 +32,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest id of each component of documents that
     share 80 % of their five-word shingles.  Repeated rows of one id stay once; rows
     without an id, and documents without words, are no duplicates."""
-    groups = similarity.similar_texts(docs.select("doc_id", "text"))
-    copies = groups.where("component_id != doc_id").select("doc_id")
-    named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").select(docs.columns)
-    return named.dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    groups = similarity.similar_texts(docs.select("doc_id", "text")).where("doc_id is not null")
+    told = (groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.bool_or(
+        F.col("component_id") != F.col("doc_id")).alias("copy"))
+        .where("rows > 1 or copy").select("doc_id", "copy").checkpoint())
+    if told.count() <= BROADCAST_IDS:  # then documents stay where they are read
+        told = F.broadcast(told)
+    placed = docs.join(told, "doc_id", "left").select(*docs.columns, "copy")
+    return placed.where("copy is null").union(
+        placed.where("not copy").dropDuplicates(["doc_id"])).drop("copy")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

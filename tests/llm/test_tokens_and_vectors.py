@@ -220,3 +220,16 @@ def test_pipeline_stages_take_odd_tables(spark, out_dir):
             assert docs_after.columns == docs.columns
             assert {r.row for r in docs_after.collect()} <= {"own"}
         assert corpus_pipeline.cut_into_pieces(spark, docs, out_dir).count() == len(rows)
+
+
+def test_near_duplicates_go_and_other_documents_stay_where_they_are(spark, tmp_path):
+    text = lambda i: " ".join(f"word{i}x{j}" for j in range(40))
+    rows = [(i, text(i)) for i in range(12)] + [(20, text(3)), (21, text(4) + " more"), (5, text(5)), (None, text(6))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    docs.withColumn("part", F.spark_partition_id()).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs").withColumn("file", F.spark_partition_id())
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    found = kept.withColumn("now", F.spark_partition_id()).collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0) for r in found) == [(False, i) for i in range(12)] + [(True, 0)]
+    assert all(r.file == r.now for r in found if r.doc_id != 5)
