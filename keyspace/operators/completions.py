@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from keyspace.functions.hashing import utf8_code_points
 
-RANGE_ROWS = 100_000  # names that one task completes at once, at most
+RANGE_ROWS = 100_000  # names that one task completes, about
+HELD_ROWS = 10_000  # names that it holds before it completes them, as one range of their own
 LEAST_ROWS = 5_000  # fewer are not worth a task of their own
 ROWS = "prefix string, names long, completions array<string>"
 ROW_GROUP_ROWS = 20_000
@@ -79,16 +80,25 @@ def _cut(keys: pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(keys), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(kept))
 
 
+def complete_in_parts(batches: Iterator[pa.RecordBatch], limit: int, lengths: set[int] | None = None
+                      ) -> Iterator[pa.RecordBatch]:
+    """:func:`complete` for each ``HELD_ROWS`` or so of the sorted names, however many come."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch.column(0))
+        n += batch.num_rows
+        if n >= HELD_ROWS:
+            yield from complete(pa.concat_arrays(held), limit, lengths).to_batches(max_chunksize=50_000)
+            held, n = [], 0
+    if n:
+        yield from complete(pa.concat_arrays(held), limit, lengths).to_batches(max_chunksize=50_000)
+
+
 def completed_ranges(keys: DataFrame, limit: int, n_keys: int, lengths: set[int] | None = None) -> DataFrame:
     """:func:`complete` for each range of the distinct, non-empty ``key`` values."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [batch.column(0) for batch in batches if batch.num_rows]
-        if columns:
-            yield from complete(pa.concat_arrays(columns), limit, lengths).to_batches(max_chunksize=50_000)
-
     idle = min(keys.sparkSession.sparkContext.defaultParallelism, n_keys // LEAST_ROWS)
     return (keys.select("key").repartitionByRange(max(idle, n_keys // RANGE_ROWS) + 1, "key").sortWithinPartitions("key")
-            .mapInArrow(run, f"{ROWS}, edge boolean"))
+            .mapInArrow(lambda batches: complete_in_parts(batches, limit, lengths), f"{ROWS}, edge boolean"))
 
 
 def merged_edges(ranges: DataFrame, limit: int) -> DataFrame:

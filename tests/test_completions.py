@@ -59,3 +59,24 @@ def test_completion_index_gives_the_suggestions(spark, tiny):
     index = {r.prefix: r.completions for r in checks.completion_index(spark, tiny).collect()}
     suggested = checks.prefix_suggestions(spark, tiny).where("key != ''").collect()
     assert suggested and all(r.suggestions == index.get(r.key, []) for r in suggested)
+
+
+def test_names_are_completed_as_they_come(monkeypatch):
+    monkeypatch.setattr(completions, "HELD_ROWS", 40)
+    names, read = _names(), []
+
+    def batches():
+        for i in range(0, len(names), 25):
+            read.append(i)
+            yield pa.record_batch({"key": names[i:i + 25]})
+
+    parts = completions.complete_in_parts(batches(), 3)
+    found = [next(parts)]
+    assert len(read) == 2  # the first rows are out before the other names are held
+    rows = [r for batch in [*found, *parts] for r in batch.to_pylist()]
+    merged = {r["prefix"]: (r["names"], r["completions"]) for r in rows if not r["edge"]}
+    for prefix in {r["prefix"] for r in rows if r["edge"]}:
+        assert prefix not in merged
+        same = [r for r in rows if r["prefix"] == prefix]
+        merged[prefix] = (sum(r["names"] for r in same), [n for r in same for n in r["completions"]][:3])
+    assert merged == _index(names, 3)
