@@ -120,3 +120,19 @@ def test_measured_rate_within_binomial_band(spark):
     rate = probed.agg(F.avg(F.col("maybe").cast("double"))).first()[0]
     t = params.theoretical_fpr
     assert abs(rate - t) <= 3 * math.sqrt(t * (1 - t) / 50_000)
+
+
+def test_filters_of_all_shards_are_built_at_once(spark):
+    rows = [(i if i % 11 else None, f"name{i}") for i in range(400)]
+    keys, params = spark.createDataFrame(rows, "name_id long, key string"), size_filter(400)
+    shards = membership.shard_words(keys, "key", F.pmod("name_id", F.lit(16)), params, 400)
+    got = {(r.shard, r.word, r.bits) for r in shards.collect()}
+    for shard in (0, 7):
+        own = membership.build_filter(keys.where(F.col("name_id") % 16 == shard), "key", params, "words").words
+        assert {(w, b) for s, w, b in got if s == shard} == {(r.word, r.bits) for r in own.collect()}
+    merged = membership.merged_shards(shards)
+    whole = membership.build_filter(keys.where("name_id is not null"), "key", params, "words").words
+    assert set(map(tuple, merged.collect())) == set(map(tuple, whole.select("word", "bits").collect()))
+    # However many shards there are, a task keeps the words of one aggregation, not of each shard's.
+    plan = merged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Union") == 0 and plan.count("Exchange") == 1
