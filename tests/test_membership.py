@@ -136,3 +136,13 @@ def test_filters_of_all_shards_are_built_at_once(spark):
     # However many shards there are, a task keeps the words of one aggregation, not of each shard's.
     plan = merged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert plan.count("Union") == 0 and plan.count("Exchange") == 1
+
+
+def test_blocks_are_whole_in_parts_and_come_once(spark, monkeypatch):
+    keys, params = spark.range(3000).select(F.concat(F.lit("n"), "id").alias("key")).coalesce(1), size_filter(3000)
+    want = membership.build_filter(keys, "key", params, "words").words.select("word", "bits").collect()
+    monkeypatch.setattr(membership, "HELD_POSITIONS", 100)
+    blocks = list(membership.task_blocks(keys, "key", params).collect())
+    assert len({r.block for r in blocks}) == len(blocks)
+    found = membership.build_filter(keys, "key", params, "blocks").words.select("word", "bits").collect()
+    assert set(map(tuple, found)) == set(map(tuple, want))
