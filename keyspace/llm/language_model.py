@@ -35,9 +35,9 @@ def _sequences(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     row of each token; its position in the row."""
     words, offsets = W.word_hashes(table["text"], lower=True)
     sizes = np.diff(offsets) + 2
-    row = np.repeat(np.arange(table.num_rows), sizes)
+    row = np.repeat(np.arange(table.num_rows, dtype=np.int32), sizes)
     first = np.cumsum(sizes) - sizes
-    place = np.arange(len(row)) - first[row]
+    place = np.arange(len(row), dtype=np.int32) - np.repeat(first.astype(np.int32), sizes)
     tokens = np.full(len(row), _START)
     tokens[first + sizes - 1] = _END
     tokens[(place > 0) & (place < sizes[row] - 1)] = words
@@ -57,6 +57,19 @@ def _rounds(order: int) -> list[list[int]]:
     return [[n for n in (1, 2) if n <= order], *([n] for n in range(3, order + 1))]
 
 
+def _numbered(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all parts in order, and the number of each key; one part is sorted at a time."""
+    found = []
+    while parts:
+        found.append(W.numbered(parts.pop(0)))
+    if len(found) == 1:
+        return found[0]
+    distinct = np.sort(np.concatenate([keys for keys, _ in found]))
+    distinct = distinct[np.append(True, distinct[1:] != distinct[:-1])] if len(distinct) else distinct
+    return distinct, np.concatenate([
+        np.searchsorted(distinct, keys).astype(np.int32)[which] for keys, which in found])
+
+
 def _counted(tokens: np.ndarray, place: np.ndarray, learned: np.ndarray, order: int,
              known: np.ndarray, answered: int):
     """Number the n-grams of a block and count them in all training texts.
@@ -69,21 +82,22 @@ def _counted(tokens: np.ndarray, place: np.ndarray, learned: np.ndarray, order:
     """
     arcs, totals, shared = [], np.zeros(0), np.zeros(0, bool)
     for number, lengths in enumerate(_rounds(order)):
-        keys, which = np.unique(np.concatenate([_gram_keys(tokens, place, n) for n in lengths]),
-                                return_inverse=True)
-        own = np.bincount(which, np.tile(learned, len(lengths)), len(keys))
+        keys, which = _numbered([_gram_keys(tokens, place, n) for n in lengths])
+        own = np.bincount(which[np.tile(learned, len(lengths))], minlength=len(keys)).astype(np.uint32)
         asked = np.ones(len(keys), bool)
         if number:
-            at = np.zeros(len(keys), np.int64)
-            at[which] = np.arange(len(tokens))
+            at = np.zeros(len(keys), np.int32)
+            at[which] = np.arange(len(tokens), dtype=np.int32)
             asked = shared[arcs[-1][at]] & shared[arcs[-1][at - 1]] & (keys > 0)
         if number == answered:
-            return keys[asked], own[asked].astype(np.uint32)
-        total, elsewhere = own.copy(), np.zeros(len(keys), bool)
+            return keys[asked], own[asked]
+        total, elsewhere = own.astype(float), np.zeros(len(keys), bool)
         told, known = known[:asked.sum()], known[asked.sum():]
         total[asked], elsewhere[asked] = told >> np.uint64(1), told & np.uint64(1)
-        arcs.extend((which + len(totals)).astype(np.int32).reshape(len(lengths), -1))
+        arcs.extend((which + np.int32(len(totals))).reshape(len(lengths), -1))
         totals, shared = np.append(totals, total), np.append(shared, elsewhere & (total > 0))
+        del keys, which, own, asked, total, elsewhere, told  # large, like what the next round makes
+        B.release_memory()
     return np.stack(arcs), totals
 
 
@@ -92,8 +106,8 @@ def _weights(arcs: np.ndarray, totals: np.ndarray, weight: float, unigram: np.nd
     probabilities of single tokens."""
     chance = unigram
     for shorter, longer in zip(arcs, arcs[1:]):
-        at = np.full(len(totals), -1)
-        at[longer] = np.arange(len(longer))
+        at = np.full(len(totals), -1, np.int32)
+        at[longer] = np.arange(len(longer), dtype=np.int32)
         own = np.flatnonzero(at >= 0)
         at = at[own]
         chance[own] = (totals[own] + weight * chance[shorter[at]]) / (totals[shorter[at - 1]] + weight)
@@ -196,6 +210,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 3, weight: float =
         unigram = np.where(totals > 0, (totals - discount) / max(n_train, 1), unseen)
         weights = _weights(arcs, totals, weight, unigram)
         first, scores = traverse(arcs, totals > 0, weights, np.log10(weight / (totals + weight)), place)
+        B.release_memory()
         real, rows = place > 0, table.num_rows
         count = totals[arcs[0][real]]
         base = np.log10((count + base_added) / (n_train + base_added * (n_distinct + 1)))
@@ -218,5 +233,5 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 3, weight: float =
     schema = T.StructType([dealt.schema["rest"], dealt.schema["text"],
                            *(T.StructField(c, T.LongType()) for c in NEW[:3]),
                            *(T.StructField(c, T.DoubleType()) for c in NEW[3:])])
-    done = dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, schema)
+    done = B.with_answers(dealt, totals, score, schema)
     return done.select("rest.*", "text", *NEW)

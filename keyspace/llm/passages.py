@@ -112,7 +112,7 @@ def remove_repeats(docs: DataFrame, length: int = 13, seed_length: int = 6) -> D
                            T.StructField("kept_text", T.StringType()),
                            T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])
-    done = (dealt.groupBy("block").cogroup(windows.groupBy("block")).applyInArrow(remove, schema))
+    done = B.with_answers(dealt, windows, remove, schema)
     return done.select("rest.*", "text", "kept_text", "n_words", "n_removed")
 
 
